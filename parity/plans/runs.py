@@ -58,3 +58,107 @@ def reconcile_ledger_core(spark: SparkSession, source: DataFrame, target: DataFr
 
 def verdict_frame(stored: DataFrame) -> DataFrame:
     return stored.select("run_id", "cm_id", *CORE_COLUMNS, "error")
+
+
+# ---------------------------------------------------------------- saved mappings
+
+RUN_COLUMNS = ["run_id", "cm_id", "source_column", "target_column", "operation", "source_value",
+               "target_value", "is_match", "difference", "error"]
+
+
+def resolve_param_py(params: dict[str, str], column: str, operation: str) -> str | None:
+    """The parameter a contains/pattern rule uses in a run (see
+    :func:`parity.operators.rules.resolve_param`, the same rule as a column
+    expression)."""
+    from parity.functions.text import DEFAULT_PATTERN, DEFAULT_SUBSTRING
+    found = params.get(f"{column}:{operation}", params.get(f"__all__:{operation}"))
+    if operation == "pattern_match":
+        return found if found is not None and found.strip() else DEFAULT_PATTERN
+    if operation == "contains_check":
+        return DEFAULT_SUBSTRING if found is None else found
+    return None
+
+
+def _mapping_row(mappings: DataFrame, mapping_id: int):
+    rows = mappings.where(F.col("mapping_id") == F.lit(mapping_id)).limit(1).collect()
+    if not rows:
+        raise ValueError(f"mapping {mapping_id} not found")
+    return rows[0]
+
+
+def mapping_filters(mappings: DataFrame, mapping_id: int, run_start: str | None = None,
+                    run_end: str | None = None):
+    """The resolved (source, target) filters of one mapping for a run."""
+    from parity.functions.dates import DateFilter, resolve_filter_columns
+    m = mappings.where(F.col("mapping_id") == F.lit(mapping_id))
+    rs, re_ = F.lit(run_start).cast("string"), F.lit(run_end).cast("string")
+    row = m.select(resolve_filter_columns("source", rs, re_).alias("s"),
+                   resolve_filter_columns("target", rs, re_).alias("t")).first()
+    out = []
+    for f in (row["s"], row["t"]):
+        out.append(DateFilter(kind=f["filter_type"], column=f["filter_column"], op_start=f["op_start"],
+                              value_start=f["value_start"], op_end=f["op_end"],
+                              value_end=f["value_end"]))
+    return out[0], out[1]
+
+
+def _rule_checks(rules: list, params: dict[str, str]) -> list[PairCheck]:
+    return [PairCheck(r["source_column"], r["target_column"], r["operation"], r["cm_id"],
+                      resolve_param_py(params, r["source_column"], r["operation"]), r["rule_id"])
+            for r in rules]
+
+
+def run_mapping(spark: SparkSession, base_dir: str, mappings: DataFrame, rules: DataFrame,
+                mapping_id: int, params: dict[str, str] | None = None,
+                selected_columns: str | None = None, workflow_id: int | None = None,
+                trigger_type: str = "manual", store: str | None = None) -> DataFrame:
+    """Run one saved mapping end to end: resolve each side's date filter,
+    evaluate every active rule (one per column pair and operation) on both
+    filtered tables, store the verdicts and the run row."""
+    from parity.operators.rules import active_rules
+    from parity.sources.tables import read_table
+    params = dict(params or {})
+    m = _mapping_row(mappings, mapping_id)
+    s_filter, t_filter = mapping_filters(mappings, mapping_id, params.get("date_start"),
+                                         params.get("date_end"))
+    s_filter.validate()
+    t_filter.validate()
+    chosen = active_rules(rules.where(F.col("mapping_id") == F.lit(mapping_id)))
+    if selected_columns is not None:
+        items = [x.strip().lower() for x in selected_columns.split(",") if x.strip()]
+        if items:
+            chosen = chosen.where(F.lower(F.trim(F.col("source_column"))).isin(items))
+    rule_rows = chosen.orderBy("cm_id", "operation").collect()
+    source = read_table(spark, base_dir, m["source_table"])
+    target = read_table(spark, base_dir, m["target_table"])
+    s_cond, t_cond = s_filter.condition(source.columns), t_filter.condition(target.columns)
+    if s_cond is not None:
+        source = source.where(s_cond)
+    if t_cond is not None:
+        target = target.where(t_cond)
+    _, stored, _ = run_and_store(spark, source, target, _rule_checks(rule_rows, params), store,
+                                 mapping_id=mapping_id, workflow_id=workflow_id,
+                                 trigger_type=trigger_type, parameters=params)
+    return stored.select(*RUN_COLUMNS)
+
+
+def quick_validate(spark: SparkSession, source: DataFrame, target: DataFrame,
+                   params: dict[str, str] | None = None, selected_ops: list[str] | None = None,
+                   store: str | None = None) -> DataFrame:
+    """Pair every source column with the target column of the same name
+    (ignoring case), attach every operation applicable to the source column's
+    type (optionally only ``selected_ops``), run them and store the verdicts."""
+    from parity.functions.types import APPLICABLE_OPS, type_category_py
+    params = params or {}
+    by_lower = {f.name.lower(): f.name for f in target.schema.fields}
+    checks = []
+    for cm, f in enumerate(source.schema.fields, start=1):
+        t = by_lower.get(f.name.lower())
+        if t is None:
+            continue
+        for op in APPLICABLE_OPS[type_category_py(f.dataType.simpleString(), f.name)]:
+            if selected_ops and op not in selected_ops:
+                continue
+            checks.append(PairCheck(f.name, t, op, cm, resolve_param_py(params, f.name, op)))
+    _, stored, _ = run_and_store(spark, source, target, checks, store, parameters=params)
+    return stored.select(*RUN_COLUMNS)
