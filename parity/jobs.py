@@ -197,28 +197,31 @@ def mapping_filtered_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- triggers
 
-def latest_ready_date(flags: DataFrame) -> str:
-    """The latest ETL date with a ready flag: the day a trigger check looks at."""
-    d = flags.where(F.col("hwm_flag") == triggers.READY).agg(F.max("etl_date")).first()[0]
+def latest_ready_date(flags: DataFrame, workflows: DataFrame) -> str:
+    """The latest ETL date on which some workflow trigger name has a ready
+    flag: the day a trigger check looks at."""
+    names = workflows.where(F.col("trigger_name").isNotNull()).select("trigger_name").distinct()
+    d = (flags.where(F.col("hwm_flag") == triggers.READY).join(names, "trigger_name", "left_semi")
+         .agg(F.max("etl_date")).first()[0])
     return str(d) if d is not None else "1970-01-01"
 
 
 def trigger_ready(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ready flags per workflow trigger name on the latest ETL date."""
-    flags = _t(spark, base_dir, "hwm_flags")
-    return triggers.trigger_ready(_t(spark, base_dir, "flow_defs"), flags, latest_ready_date(flags))
+    """Ready flags per workflow trigger name on the latest ready ETL date."""
+    flags, flows = _t(spark, base_dir, "hwm_flags"), _t(spark, base_dir, "flow_defs")
+    return triggers.trigger_ready(flows, flags, latest_ready_date(flags, flows))
 
 
 def trigger_row(spark: SparkSession, base_dir: str) -> DataFrame:
     """First ready flag row per trigger name on the latest ETL date."""
-    flags = _t(spark, base_dir, "hwm_flags")
-    return triggers.trigger_row(_t(spark, base_dir, "flow_defs"), flags, latest_ready_date(flags))
+    flags, flows = _t(spark, base_dir, "hwm_flags"), _t(spark, base_dir, "flow_defs")
+    return triggers.trigger_row(flows, flags, latest_ready_date(flags, flows))
 
 
 def trigger_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Triggered or timed-out flag workflows on the latest ETL date."""
-    flags = _t(spark, base_dir, "hwm_flags")
-    return triggers.trigger_status(_t(spark, base_dir, "flow_defs"), flags, latest_ready_date(flags))
+    flags, flows = _t(spark, base_dir, "hwm_flags"), _t(spark, base_dir, "flow_defs")
+    return triggers.trigger_status(flows, flags, latest_ready_date(flags, flows))
 
 
 def flag_stream_trigger(spark: SparkSession, base_dir: str) -> DataFrame:

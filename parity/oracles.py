@@ -7,8 +7,10 @@ from __future__ import annotations
 from parity.operators import catalog, filters, history, profile, reports, rowcheck, rules, triggers
 from parity.sources import files
 
-# The ETL date trigger jobs look at: the latest date with a ready flag.
-_LATEST_READY = "(SELECT MAX(etl_date) FROM hwm_flags WHERE hwm_flag = 'Y')"
+# The ETL date trigger jobs look at: the latest date with a ready flag of a
+# workflow trigger name.
+_LATEST_READY = ("(SELECT MAX(etl_date) FROM hwm_flags WHERE hwm_flag = 'Y' AND trigger_name IN "
+                 "(SELECT trigger_name FROM flow_defs WHERE trigger_name IS NOT NULL))")
 
 
 def _on_latest_date(sql: str) -> str:

@@ -103,7 +103,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     scores = []
     for i, d in enumerate(DELIMITERS):
         counts = F.transform(judged, _counter(d))
-        first = F.element_at(counts, 1)
+        first = F.try_element_at(counts, F.lit(1))
         uniform = (first > 0) & F.forall(counts, _equals(first))
         present = F.size(F.filter(counts, lambda c: c > 0))
         scores.append(F.when(uniform, F.lit(100) + first).otherwise(present).alias(f"s{i}"))
@@ -118,7 +118,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     f = f.withColumn("delimiter", delim).drop(*[f"s{i}" for i in range(len(DELIMITERS))])
     header = F.lit(None).cast("array<string>")
     for d in DELIMITERS:
-        header = F.when(F.col("delimiter") == d, _split_fields(F.element_at("lines", 1), d)) \
+        header = F.when(F.col("delimiter") == d, _split_fields(F.try_element_at(F.col("lines"), F.lit(1)), d)) \
             .otherwise(header)
     return f.withColumn("header", header)
 
@@ -158,7 +158,7 @@ def landed_file_shapes(files: DataFrame) -> DataFrame:
     j = parsed.join(numeric, parsed["file_id"] == numeric["_f"], "left")
     names = F.transform(
         F.array_sort(F.coalesce("num_idx", F.array().cast("array<int>"))),
-        lambda i: F.element_at("header", i + 1))
+        lambda i: F.try_element_at(F.col("header"), i + 1))
     has_lines = F.size("lines") > 0
     return j.select(
         "file_id", "delimiter",
@@ -190,10 +190,10 @@ def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
     typed = (cells.join(names, cells["file_id"] == names["_f"])
              .join(numeric, cells["file_id"] == numeric["_n"])
              .select("file_id", "line_no", "col_idx",
-                     F.element_at("header", F.col("col_idx") + 1).alias("column_name"),
+                     F.try_element_at(F.col("header"), F.col("col_idx") + 1).alias("column_name"),
                      "value",
                      F.when(F.array_contains("numeric_columns",
-                                             F.element_at("header", F.col("col_idx") + 1)),
+                                             F.try_element_at(F.col("header"), F.col("col_idx") + 1)),
                             _as_number(F.col("value"))).alias("number")))
     typed.write.mode("overwrite").partitionBy("file_id").parquet(paths["cells"])
     (parsed.where(F.size("lines") == 0)
