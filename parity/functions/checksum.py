@@ -1,10 +1,11 @@
 """Order-free column checksums without a Python UDF.
 
 h(v) is the MD5 digest of the UTF-8 text of v read as a 128-bit unsigned
-integer, modulo M = 2^31 - 1.  The digest is split in four 32-bit words
-w0..w3 (most significant first).  Since 2^32 mod M = 2, the 128-bit number
-w0*2^96 + w1*2^64 + w2*2^32 + w3 is congruent to 8*w0 + 4*w1 + 2*w2 + w3,
-so h(v) stays in 64-bit integer arithmetic and whole-stage codegen.
+integer, modulo M = 2^31 - 1.  The 32 hex digits are read as three chunks:
+a (2 digits, 8 bits), b and c (15 digits, 60 bits each), so the number is
+a*2^120 + b*2^60 + c.  Since 2^31 = 1 (mod M), 2^120 = 2^27 and 2^60 = 2^29
+(mod M), hence h = (a*2^27 + (b mod M)*2^29 + c mod M) mod M, which stays
+in 64-bit integer arithmetic and whole-stage codegen.
 
 The column checksum is the lower-case hex MD5 of the decimal text of the sum
 of h over all non-null values: equal multisets give equal checksums, and the
@@ -13,23 +14,36 @@ sum is a plain aggregate, so it is computed partially on every partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODULUS = 2147483647  # 2^31 - 1
 
 
-def _word(hexdigest: Column, i: int) -> Column:
-    return F.conv(F.substring(hexdigest, 1 + 8 * i, 8), 16, 10).cast("bigint")
+def _chunk(hexdigest: Column, start: int, length: int) -> Column:
+    return F.conv(F.substring(hexdigest, start, length), 16, 10).cast("bigint")
+
+
+def digest(text: Column) -> Column:
+    """Hex MD5 of the UTF-8 text (null for null)."""
+    return F.md5(text.cast("binary"))
+
+
+def h31_of_digest(d: Column) -> Column:
+    """h(v) from the hex MD5 of v."""
+    m = F.lit(MODULUS)
+    a, b, c = _chunk(d, 1, 2), _chunk(d, 3, 15), _chunk(d, 18, 15)
+    return (a * F.lit(1 << 27) + (b % m) * F.lit(1 << 29) + (c % m)) % m
 
 
 def h31(text: Column) -> Column:
     """MD5 of the text as a 128-bit integer, modulo 2^31 - 1 (null for null)."""
-    d = F.md5(text.cast("binary"))
-    m = F.lit(MODULUS)
-    acc = (F.lit(8) * (_word(d, 0) % m) + F.lit(4) * (_word(d, 1) % m)
-           + F.lit(2) * (_word(d, 2) % m) + (_word(d, 3) % m))
-    return acc % m
+    return h31_of_digest(digest(text))
+
+
+def checksum_of_digests(d: Column) -> Column:
+    """Aggregate checksum over a column of hex digests (see :func:`digest`)."""
+    return checksum_of_sum(F.sum(h31_of_digest(d).cast("decimal(20,0)")))
 
 
 def hash_sum(text: Column) -> Column:
@@ -46,3 +60,20 @@ def checksum_of_sum(total: Column) -> Column:
 def column_checksum(text: Column) -> Column:
     """Aggregate checksum of a text column (see module doc)."""
     return checksum_of_sum(hash_sum(text))
+
+
+def checksums_long(df: DataFrame, texts: list[tuple[str, Column]]) -> DataFrame:
+    """Checksums of many text expressions of one table in one scan, in long
+    form (key, checksum, hashed_values, n_rows).
+
+    Rows are unpivoted to (key, text) so the hash expression appears once in
+    the generated code (a wide projection of dozens of MD5s makes methods too
+    large for the JIT), then grouped by key with map-side partial sums."""
+    if not texts:
+        return df.sparkSession.createDataFrame(
+            [], "key string, checksum string, hashed_values bigint, n_rows bigint")
+    pairs = F.array(*[F.struct(F.lit(k).alias("key"), t.cast("string").alias("v")) for k, t in texts])
+    hashed = df.select(F.inline(pairs)).select("key", h31(F.col("v")).alias("h"))
+    return (hashed.groupBy("key")
+            .agg(checksum_of_sum(F.sum(F.col("h").cast("decimal(20,0)"))).alias("checksum"),
+                 F.count("h").alias("hashed_values"), F.count(F.lit(1)).alias("n_rows")))

@@ -1,10 +1,9 @@
 """Aggregate checks: one value per column and operation on one side.
 
 Every check becomes a Spark aggregate expression.  All checks of one side are
-evaluated together: the plain aggregates in one ``agg`` (one scan), the
-distinct counts in aggregates of at most three columns each, because several
-``count_distinct`` in one aggregate make Spark replicate every row once per
-distinct column (an Expand).  Results come back in long form
+evaluated together in one ``agg`` (one scan): plain aggregates and up to
+MAX_DISTINCT_PER_AGG distinct counts, which Spark plans as an Expand with
+map-side de-duplication.  Results come back in long form
 ``(check_key, operation, value)`` with the value as text, which is how
 verdicts are stored.
 """
@@ -25,9 +24,13 @@ from parity.functions.text import (
 from parity.functions.types import APPLICABLE_OPS, KNOWN_OPERATIONS, type_category_py
 
 DISTINCT_OPS = {"distinct_count", "unique_check", "duplicate_check"}
-# Distinct columns sharing one aggregate (beyond this, Expand costs more than
-# another column-pruned scan).
-MAX_DISTINCT_PER_AGG = 3
+HASH_OPS = {"case_insensitive_check", "hash_validation"}
+# Distinct columns sharing one aggregate.  Spark evaluates several
+# count_distinct in one aggregate by replicating each row once per distinct
+# column (an Expand) and de-duplicating map-side, so one aggregate reads the
+# table once; past this many columns, further aggregates (each a
+# column-pruned scan) bound the replication factor.
+MAX_DISTINCT_PER_AGG = 16
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -81,6 +84,15 @@ def check_error(check: Check, dtype: T.DataType | None) -> str | None:
     return None
 
 
+def hash_text(op: str, c: Column, dtype: T.DataType) -> Column:
+    """The text a checksum check hashes: lower-cased for the case-insensitive
+    check, canonical otherwise.  All checksum checks of a side are evaluated
+    together by :func:`parity.functions.checksum.checksums_long`."""
+    if op == "case_insensitive_check":
+        return F.lower(c.cast("string"))
+    return canonical_text(c, dtype)
+
+
 def plain_aggregate(check: Check, c: Column, dtype: T.DataType) -> Column:
     """The text value of a non-distinct check as an aggregate expression."""
     op = check.operation
@@ -108,10 +120,6 @@ def plain_aggregate(check: Check, c: Column, dtype: T.DataType) -> Column:
     if op == "trim_check":
         padded = F.count_if(c.cast("string") != F.trim(c.cast("string")))
         return F.when(padded > 0, F.lit("Found")).otherwise(F.lit("Not Found"))
-    if op == "case_insensitive_check":
-        return checksum.column_checksum(F.lower(c.cast("string")))
-    if op == "hash_validation":
-        return checksum.column_checksum(canonical_text(c, dtype))
     if op == "contains_check":
         needle = DEFAULT_SUBSTRING if check.param is None else check.param
         return F.count_if(~F.coalesce(contains_literal(c.cast("string"), needle),
@@ -130,14 +138,6 @@ def _chunks(items: list, size: int) -> list[list]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 
 
-def _long_rows(row_df: DataFrame, entries: list[tuple[str, str, str]]) -> DataFrame:
-    """One-row aggregate -> rows (check_key, operation, value) via inline."""
-    structs = [F.struct(F.lit(k).alias("check_key"), F.lit(op).alias("operation"),
-                        F.col(alias).cast("string").alias("value"))
-               for k, op, alias in entries]
-    return row_df.select(F.inline(F.array(*structs)))
-
-
 def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
     """Evaluate the checks on one side.  Returns (check_key, operation, value,
     error): value is text; error is set (and value 'ERROR') for checks that
@@ -149,7 +149,7 @@ def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
     literal_rows = []
     plain: list[tuple[str, str, Column]] = []
     distinct_cols: dict[str, list[Check]] = {}
-    need_rows = False
+    hashed: list[tuple[str, Check, Column]] = []
     for i, chk in enumerate(checks):
         found = types_by_lower.get(chk.column.lower())
         name, dtype = found if found else (chk.column, None)
@@ -161,22 +161,36 @@ def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
             literal_rows.append((chk.key, chk.operation, dtype.simpleString(), None))
             continue
         c = F.col(f"`{name}`")
+        if chk.operation in HASH_OPS:
+            hashed.append((f"{i}", chk, hash_text(chk.operation, c, dtype)))
+            continue
         if chk.operation in DISTINCT_OPS:
             distinct_cols.setdefault(name, []).append(chk)
-            need_rows = need_rows or chk.operation == "duplicate_check"
             continue
         plain.append((chk.key, chk.operation, f"v{i}", plain_aggregate(chk, c, dtype)))
     if literal_rows:
         parts.append(spark.createDataFrame(literal_rows, schema))
-    if plain:
-        row = df.agg(*[col.alias(alias) for _, _, alias, col in plain])
-        parts.append(_long_rows(row, [(k, op, alias) for k, op, alias, _ in plain])
-                     .withColumn("error", F.lit(None).cast("string")))
-    for group in _chunks(sorted(distinct_cols), MAX_DISTINCT_PER_AGG):
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
+    if hashed:
+        sums = checksum.checksums_long(df, [(k, text) for k, _, text in hashed])
+        keys = spark.createDataFrame([(k, chk.key, chk.operation) for k, chk, _ in hashed],
+                                     "key string, check_key string, operation string")
+        parts.append(F.broadcast(keys).join(sums, "key").select(
+            "check_key", "operation", F.col("checksum").alias("value"),
+            F.lit(None).cast("string").alias("error")))
+    groups = _chunks(sorted(distinct_cols), MAX_DISTINCT_PER_AGG) or [[]]
+    for n, group in enumerate(groups):
+        aggs = [col.alias(alias) for _, _, alias, col in plain] if n == 0 else []
+        if not group and not aggs:
+            continue
+        aggs.append(F.count(F.lit(1)).alias("n_rows"))
         aggs += [F.count_distinct(F.col(f"`{name}`")).alias(f"d{j}") for j, name in enumerate(group)]
-        row = df.select(*[F.col(f"`{n}`") for n in group]).agg(*aggs)
+        row = df.agg(*aggs)
         cols = []
+        if n == 0:
+            cols += [F.struct(F.lit(k).alias("check_key"), F.lit(op).alias("operation"),
+                              F.col(alias).cast("string").alias("value"),
+                              F.lit(None).cast("string").alias("error"))
+                     for k, op, alias, _ in plain]
         for j, name in enumerate(group):
             for chk in distinct_cols[name]:
                 if chk.operation == "duplicate_check":

@@ -1,8 +1,8 @@
 """Column profiles of whole tables: counts, numeric and date extremes, text
 measures, checksums, parameterised substring/pattern failures.
 
-Every profile is a single aggregate per table (distinct counts in groups of
-at most three columns, see :mod:`parity.operators.checks`), unpivoted to one
+Every profile is a single aggregate per table (one scan; distinct counts are
+planned as an Expand, see :mod:`parity.operators.checks`), unpivoted to one
 row per (table, column) with ``inline``.  Input is a mapping of table name to
 DataFrame, so the same profile runs on files, catalog tables or JDBC reads.
 """
@@ -68,19 +68,16 @@ def profile_counts(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, df in tables.items():
         cols = df.columns
-        counts = _per_column(table, df, cols, {
-            "row_count": lambda c: F.count(F.lit(1)),
-            "non_null": lambda c: F.count(_q(c)),
-        }, {"row_count": "bigint", "non_null": "bigint"})
-        distinct_parts = []
-        for start in range(0, len(cols), MAX_DISTINCT_PER_AGG):
-            group = cols[start:start + MAX_DISTINCT_PER_AGG]
-            distinct_parts.append(_per_column(
-                table, df.select(*[_q(c) for c in group]), group,
-                {"distinct_count": lambda c: F.count_distinct(_q(c))},
-                {"distinct_count": "bigint"}))
-        distinct = _union(distinct_parts)
-        frames.append(counts.join(distinct, ["table_name", "column_name"]))
+        groups = [cols[i:i + MAX_DISTINCT_PER_AGG] for i in range(0, len(cols), MAX_DISTINCT_PER_AGG)]
+        parts = []
+        for n, group in enumerate(groups):
+            metrics = {"distinct_count": lambda c: F.count_distinct(_q(c))}
+            types = {"distinct_count": "bigint"}
+            parts.append(_per_column(table, df, group, {
+                "row_count": lambda c: F.count(F.lit(1)),
+                "non_null": lambda c: F.count(_q(c)),
+                **metrics}, {"row_count": "bigint", "non_null": "bigint", **types}))
+        frames.append(_union(parts))
     out = _union(frames)
     return out.select(
         "table_name", "column_name", "row_count", "non_null",
@@ -230,10 +227,9 @@ def column_checksum(tables: dict[str, DataFrame], exclude: tuple[str, ...] = ("f
     frames = []
     for table, df in tables.items():
         cols = [c for c in df.columns if c not in exclude]
-        frames.append(_per_column(table, df, cols, {
-            "checksum": lambda c: checksum.column_checksum(canonical_text(_q(c), _dtype(df, c))),
-            "hashed_values": lambda c: F.count(_q(c)),
-        }, {"checksum": "string", "hashed_values": "bigint"}))
+        long = checksum.checksums_long(df, [(c, canonical_text(_q(c), _dtype(df, c))) for c in cols])
+        frames.append(long.select(F.lit(table).alias("table_name"), F.col("key").alias("column_name"),
+                                  "checksum", "hashed_values"))
     return _union(frames)
 
 
@@ -243,10 +239,14 @@ def ci_checksum(tables: dict[str, DataFrame]) -> DataFrame:
     multisets equal (up to hash collisions)."""
     frames = []
     for table, df in tables.items():
-        frames.append(_per_column(table, df, _string_columns(df), {
-            "ci_checksum": lambda c: checksum.column_checksum(F.lower(_q(c))),
-            "min_lower": lambda c: F.min(F.lower(_q(c))),
-        }, {"ci_checksum": "string", "min_lower": "string"}))
+        cols = _string_columns(df)
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lower(_q(c)).alias("v"))
+                          for c in cols])
+        g = (df.select(F.inline(pairs)).select("column_name", "v", checksum.h31(F.col("v")).alias("h"))
+             .groupBy("column_name")
+             .agg(checksum.checksum_of_sum(F.sum(F.col("h").cast("decimal(20,0)"))).alias("ci_checksum"),
+                  F.min("v").alias("min_lower")))
+        frames.append(g.select(F.lit(table).alias("table_name"), "column_name", "ci_checksum", "min_lower"))
     return _union(frames)
 
 
@@ -318,13 +318,22 @@ def precision_scale(tables: dict[str, DataFrame], column: str = "amount",
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-value estimates of every column in one plain
-    aggregate per table (no Expand, mergeable partial sketches)."""
+    """HyperLogLog++ distinct-value estimates of every column.
+
+    The table is unpivoted to (column, 64-bit hash of the value) and grouped
+    by column, so each HLL sketch is a small per-group buffer merged
+    partially on every partition; one wide row holding a sketch per column is
+    several times slower.  Nulls are left out; repeated rows cannot change a
+    sketch.  ``rsd`` 0.01 keeps the error far below 5 %."""
     frames = []
     for table, df in tables.items():
-        frames.append(_per_column(table, df, df.columns, {
-            "approx_distinct": lambda c: F.approx_count_distinct(_q(c), rsd),
-        }, {"approx_distinct": "double"}))
+        entries = [F.struct(F.lit(c).alias("column_name"),
+                            F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h"))
+                   for c in df.columns]
+        frames.append(df.select(F.inline(F.array(*entries)))
+                      .groupBy("column_name")
+                      .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+                      .select(F.lit(table).alias("table_name"), "column_name", "approx_distinct"))
     return _union(frames)
 
 

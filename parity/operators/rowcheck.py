@@ -256,23 +256,21 @@ def row_precheck(source: DataFrame, target: DataFrame,
                  pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per text pair: equal case-insensitive checksums and equal row counts
     prove the pair equal, so its row-level comparison can be skipped.  One
-    aggregate per side for all pairs."""
+    long-form aggregate per side for all pairs (the row count is the number
+    of entries per pair)."""
     pairs = pairs or TEXT_PAIRS
-    s = source.agg(F.count(F.lit(1)).alias("n"),
-                   *[checksum.column_checksum(F.lower(_q(a))).alias(f"h{i}")
-                     for i, (a, _) in enumerate(pairs)])
-    t = target.agg(F.count(F.lit(1)).alias("n"),
-                   *[checksum.column_checksum(F.lower(_q(b))).alias(f"h{i}")
-                     for i, (_, b) in enumerate(pairs)])
-
-    def long(row: DataFrame, side: str) -> DataFrame:
-        return row.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("pair"), F.col(f"h{i}").alias(f"{side}_checksum"),
-                     F.col("n").alias(f"{side}_rows")) for i in range(len(pairs))])))
 
+    def side(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+        sums = checksum.checksums_long(df, [(str(i), F.lower(_q(c))) for i, c in enumerate(cols)])
+        return sums.select(F.col("key").cast("int").alias("pair"),
+                           F.col("checksum").alias(f"{name}_checksum"),
+                           F.col("n_rows").alias(f"{name}_rows"))
+
+    s = side(source, [a for a, _ in pairs], "source")
+    t = side(target, [b for _, b in pairs], "target")
     meta = source.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, source_column string, target_column string")
-    j = F.broadcast(meta).join(long(s, "source"), "pair").join(long(t, "target"), "pair")
+    j = F.broadcast(meta).join(s, "pair").join(t, "pair")
     proven = (F.col("source_checksum") == F.col("target_checksum")) & \
         (F.col("source_rows") == F.col("target_rows"))
     return j.select("source_column", "target_column", "source_checksum", "target_checksum",
