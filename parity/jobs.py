@@ -294,13 +294,13 @@ def scheduled_workflow_run(spark: SparkSession, base_dir: str,
 
 
 def results_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored verdicts, retries removed, written partitioned by run date and
-    run (rewriting a run replaces only that run); returns the written rows."""
+    """Stored verdicts, retries removed, written partitioned by run date
+    (see sinks.replace_run for rewriting one run); returns the written rows."""
     rows = history.results_sink_rows(_t(spark, base_dir, "check_results"),
                                      _t(spark, base_dir, "check_runs"))
     path = fresh_work_path(spark, "results-sink")
-    sinks.write_partition(rows.withColumn("run_part", F.col("run_id")), path, ["run_date", "run_part"])
-    return spark.read.parquet(path).drop("run_part").select(
+    sinks.write_results_by_date(rows, path)
+    return spark.read.parquet(path).select(
         "result_id", "run_id", "run_date", "cm_id", "operation", "source_value", "target_value",
         "is_match", "difference")
 

@@ -1,9 +1,9 @@
 """Aggregate checks: one value per column and operation on one side.
 
 Every check becomes a Spark aggregate expression.  All checks of one side are
-evaluated together in one ``agg`` (one scan): plain aggregates and up to
-MAX_DISTINCT_PER_AGG distinct counts, which Spark plans as an Expand with
-map-side de-duplication.  Results come back in long form
+evaluated together: the plain aggregates in one ``agg`` (one scan), each
+distinct count in its own single-column aggregate, and all checksums in one
+long-form aggregate; the parts are unioned, so Spark runs them as one job.  Results come back in long form
 ``(check_key, operation, value)`` with the value as text, which is how
 verdicts are stored.
 """
@@ -25,12 +25,13 @@ from parity.functions.types import APPLICABLE_OPS, KNOWN_OPERATIONS, type_catego
 
 DISTINCT_OPS = {"distinct_count", "unique_check", "duplicate_check"}
 HASH_OPS = {"case_insensitive_check", "hash_validation"}
-# Distinct columns sharing one aggregate.  Spark evaluates several
-# count_distinct in one aggregate by replicating each row once per distinct
-# column (an Expand) and de-duplicating map-side, so one aggregate reads the
-# table once; past this many columns, further aggregates (each a
-# column-pruned scan) bound the replication factor.
-MAX_DISTINCT_PER_AGG = 16
+# Distinct columns sharing one aggregate.  Several count_distinct in one
+# aggregate make Spark replicate every row once per column (an Expand); one
+# aggregate per column instead reads just that column (parquet column
+# pruning, so all of them together read the table once), keys a plain
+# codegen'd hash aggregate on it and shuffles only its partially
+# de-duplicated values.  Measured faster than sharing.
+MAX_DISTINCT_PER_AGG = 1
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -177,20 +178,18 @@ def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
         parts.append(F.broadcast(keys).join(sums, "key").select(
             "check_key", "operation", F.col("checksum").alias("value"),
             F.lit(None).cast("string").alias("error")))
-    groups = _chunks(sorted(distinct_cols), MAX_DISTINCT_PER_AGG) or [[]]
-    for n, group in enumerate(groups):
-        aggs = [col.alias(alias) for _, _, alias, col in plain] if n == 0 else []
-        if not group and not aggs:
-            continue
-        aggs.append(F.count(F.lit(1)).alias("n_rows"))
+    if plain:
+        row = df.agg(*[col.alias(alias) for _, _, alias, col in plain])
+        parts.append(row.select(F.inline(F.array(*[
+            F.struct(F.lit(k).alias("check_key"), F.lit(op).alias("operation"),
+                     F.col(alias).cast("string").alias("value"),
+                     F.lit(None).cast("string").alias("error"))
+            for k, op, alias, _ in plain]))))
+    for group in _chunks(sorted(distinct_cols), MAX_DISTINCT_PER_AGG):
+        aggs = [F.count(F.lit(1)).alias("n_rows")]
         aggs += [F.count_distinct(F.col(f"`{name}`")).alias(f"d{j}") for j, name in enumerate(group)]
-        row = df.agg(*aggs)
+        row = df.select(*[F.col(f"`{n}`") for n in group]).agg(*aggs)
         cols = []
-        if n == 0:
-            cols += [F.struct(F.lit(k).alias("check_key"), F.lit(op).alias("operation"),
-                              F.col(alias).cast("string").alias("value"),
-                              F.lit(None).cast("string").alias("error"))
-                     for k, op, alias, _ in plain]
         for j, name in enumerate(group):
             for chk in distinct_cols[name]:
                 if chk.operation == "duplicate_check":

@@ -1,9 +1,9 @@
 """Column profiles of whole tables: counts, numeric and date extremes, text
 measures, checksums, parameterised substring/pattern failures.
 
-Every profile is a single aggregate per table (one scan; distinct counts are
-planned as an Expand, see :mod:`parity.operators.checks`), unpivoted to one
-row per (table, column) with ``inline``.  Input is a mapping of table name to
+Every profile is a single aggregate per table (distinct counts one
+column-pruned aggregate per column, see :mod:`parity.operators.checks`),
+unpivoted to one row per (table, column) with ``inline``.  Input is a mapping of table name to
 DataFrame, so the same profile runs on files, catalog tables or JDBC reads.
 """
 
@@ -68,16 +68,17 @@ def profile_counts(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, df in tables.items():
         cols = df.columns
-        groups = [cols[i:i + MAX_DISTINCT_PER_AGG] for i in range(0, len(cols), MAX_DISTINCT_PER_AGG)]
-        parts = []
-        for n, group in enumerate(groups):
-            metrics = {"distinct_count": lambda c: F.count_distinct(_q(c))}
-            types = {"distinct_count": "bigint"}
-            parts.append(_per_column(table, df, group, {
-                "row_count": lambda c: F.count(F.lit(1)),
-                "non_null": lambda c: F.count(_q(c)),
-                **metrics}, {"row_count": "bigint", "non_null": "bigint", **types}))
-        frames.append(_union(parts))
+        counts = _per_column(table, df, cols, {
+            "row_count": lambda c: F.count(F.lit(1)),
+            "non_null": lambda c: F.count(_q(c)),
+        }, {"row_count": "bigint", "non_null": "bigint"})
+        distinct = _union([
+            _per_column(table, df.select(*[_q(c) for c in group]), group,
+                        {"distinct_count": lambda c: F.count_distinct(_q(c))},
+                        {"distinct_count": "bigint"})
+            for group in [cols[i:i + MAX_DISTINCT_PER_AGG]
+                          for i in range(0, len(cols), MAX_DISTINCT_PER_AGG)]])
+        frames.append(counts.join(F.broadcast(distinct), ["table_name", "column_name"]))
     out = _union(frames)
     return out.select(
         "table_name", "column_name", "row_count", "non_null",

@@ -111,3 +111,18 @@ def test_one_perturbed_row_fails_only_its_checks(spark):
            for r in compare_sides(src, tgt, checks).collect()}
     assert got.pop("hash_validation:name") is False
     assert all(got.values()), got
+
+
+def test_results_sink_replaces_one_run_only(spark, scratch):
+    import datetime as dt
+    from parity.plans import sinks
+    d = dt.date(2025, 3, 1)
+    schema = "result_id bigint, run_id bigint, run_date date, cm_id bigint, operation string, is_match boolean"
+    first = spark.createDataFrame([(1, 10, d, 1, "count", True), (2, 11, d, 1, "count", False),
+                                   (3, 12, dt.date(2025, 3, 2), 1, "sum", True)], schema)
+    path = f"{scratch}/results"
+    sinks.write_results_by_date(first, path)
+    again = spark.createDataFrame([(4, 11, d, 1, "count", True), (5, 11, d, 2, "min", True)], schema)
+    sinks.replace_run(spark, path, again)
+    got = sorted((r["run_id"], r["result_id"]) for r in spark.read.parquet(path).collect())
+    assert got == [(10, 1), (11, 4), (11, 5), (12, 3)]
