@@ -254,6 +254,8 @@ def reconcile_mapping(spark: SparkSession, base_dir: str, mapping_id: int | None
     mappings = _t(spark, base_dir, "recon_mappings")
     if mapping_id is None:
         mapping_id = _ledger_mapping_ids(mappings).agg(F.min("mapping_id")).first()[0]
+    if mapping_id is None:
+        return spark.createDataFrame([], runs.RUN_SCHEMA)
     last = (_t(spark, base_dir, "check_runs").where(F.col("mapping_id") == F.lit(mapping_id))
             .orderBy(F.col("created_at").desc(), F.col("run_id").desc()).limit(1).collect())
     params = dict(last[0]["parameters"] or {}) if last else {}
@@ -275,13 +277,16 @@ def scheduled_workflow_run(spark: SparkSession, base_dir: str,
                            workflow_id: int | None = None) -> DataFrame:
     """Run a workflow (default: the first active one on a ledger mapping):
     its mapping restricted to the selected columns; stores verdicts, the run
-    row and the notification rows of the e-mailed report."""
+    row and the notification rows of the e-mailed report.  No such workflow:
+    no run, no rows."""
     mappings = _t(spark, base_dir, "recon_mappings")
     flows = _t(spark, base_dir, "flow_defs").where(F.col("is_active"))
     if workflow_id is None:
         ids = _ledger_mapping_ids(mappings).select("mapping_id")
         workflow_id = flows.join(ids, "mapping_id").agg(F.min("workflow_id")).first()[0]
-    wf = flows.where(F.col("workflow_id") == F.lit(workflow_id)).first()
+    wf = flows.where(F.col("workflow_id") == F.lit(workflow_id)).first() if workflow_id else None
+    if wf is None:
+        return spark.createDataFrame([], runs.RUN_SCHEMA)
     rules = _t(spark, base_dir, "col_checks")
     verdicts = runs.run_mapping(spark, base_dir, mappings, rules, wf["mapping_id"],
                                 selected_columns=wf["selected_columns"], workflow_id=workflow_id,

@@ -64,6 +64,9 @@ def verdict_frame(stored: DataFrame) -> DataFrame:
 
 RUN_COLUMNS = ["run_id", "cm_id", "source_column", "target_column", "operation", "source_value",
                "target_value", "is_match", "difference", "error"]
+RUN_SCHEMA = ("run_id bigint, cm_id bigint, source_column string, target_column string, "
+              "operation string, source_value string, target_value string, is_match boolean, "
+              "difference string, error string")
 
 
 def resolve_param_py(params: dict[str, str], column: str, operation: str) -> str | None:
