@@ -101,6 +101,34 @@ def date_filter_resolution(runs: DataFrame, mappings: DataFrame) -> DataFrame:
         "f.op_end", "f.value_end")
 
 
+def _resolution_sql() -> str:
+    def side(sd: str) -> str:
+        use = (f"(COALESCE(m.{sd}_date_filter_type, 'none') <> 'none' AND "
+               f"trim(COALESCE(m.{sd}_date_column, '')) <> '')")
+        col = f"CASE WHEN {use} THEN m.{sd}_date_column ELSE m.date_filter_column END"
+        typ = f"CASE WHEN {use} THEN m.{sd}_date_filter_type ELSE m.date_filter_type END"
+        st = f"CASE WHEN {use} THEN m.{sd}_date_filter_start ELSE COALESCE(r.date_filter_start, m.date_filter_start) END"
+        en = f"CASE WHEN {use} THEN m.{sd}_date_filter_end ELSE COALESCE(r.date_filter_end, m.date_filter_end) END"
+        ops = f"CASE WHEN {use} THEN m.{sd}_date_operator ELSE m.date_operator END"
+        ors = f"CASE WHEN {use} THEN m.{sd}_date_range_operator_start ELSE '>=' END"
+        ore = f"CASE WHEN {use} THEN m.{sd}_date_range_operator_end ELSE '<=' END"
+        inactive = (f"(trim(COALESCE({col}, '')) = '' OR COALESCE({typ}, '') NOT IN ('specific', 'range') "
+                    f"OR ({typ} = 'specific' AND ({st}) IS NULL) "
+                    f"OR ({typ} = 'range' AND ({st}) IS NULL AND ({en}) IS NULL))")
+        return f"""SELECT r.run_id, '{sd}' AS side,
+  CASE WHEN {inactive} THEN NULL ELSE {col} END AS filter_column,
+  CASE WHEN {inactive} THEN 'none' ELSE {typ} END AS filter_type,
+  CASE WHEN {inactive} THEN NULL WHEN {typ} = 'specific' THEN {ops} WHEN ({st}) IS NOT NULL THEN {ors} END AS op_start,
+  CASE WHEN {inactive} THEN NULL ELSE {st} END AS value_start,
+  CASE WHEN {inactive} OR {typ} = 'specific' OR ({en}) IS NULL THEN NULL ELSE {ore} END AS op_end,
+  CASE WHEN {inactive} OR {typ} = 'specific' THEN NULL ELSE {en} END AS value_end
+FROM check_runs r JOIN recon_mappings m ON m.mapping_id = r.mapping_id"""
+    return side("source") + "\nUNION ALL\n" + side("target")
+
+
+DATE_FILTER_RESOLUTION_SQL = _resolution_sql()
+
+
 def mapping_filtered_counts(mappings: DataFrame, source: DataFrame, target: DataFrame,
                             source_table: str = "ledger_src",
                             target_table: str = "ledger_tgt") -> DataFrame:

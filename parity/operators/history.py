@@ -72,6 +72,42 @@ def run_search(runs: DataFrame, mappings: DataFrame, term: str | None = None,
                     F.ceil(F.col("rank") / PAGE_SIZE).cast("int").alias("page")))
 
 
+RUN_SEARCH_SQL = """
+WITH r AS (SELECT r.run_id, m.name AS mapping_name, r.status, r.created_at FROM check_runs r
+           LEFT JOIN recon_mappings m ON m.mapping_id = r.mapping_id
+           WHERE COALESCE(contains(lower(m.name), 'sync'), FALSE) AND r.status = 'completed'),
+k AS (SELECT *, ROW_NUMBER() OVER (ORDER BY created_at DESC, run_id DESC) AS rank, COUNT(*) OVER () AS n FROM r)
+SELECT run_id, mapping_name, status, created_at, rank, n - rank + 1 AS number,
+  CAST(ceil(rank / 100.0) AS INTEGER) AS page FROM k
+"""
+
+VERDICT_RECOMPUTE_SQL = r"""
+WITH v AS (SELECT result_id, operation, source_value AS s, target_value AS t, is_match AS m0, difference AS d0,
+             TRY_CAST(trim(source_value) AS DECIMAL(38,10)) AS sn, TRY_CAST(trim(target_value) AS DECIMAL(38,10)) AS tn
+           FROM check_results),
+w AS (SELECT *,
+  CASE WHEN s = 'ERROR' OR t = 'ERROR' THEN FALSE
+       WHEN s IS NULL AND t IS NULL THEN TRUE
+       WHEN s IS NULL OR t IS NULL THEN FALSE
+       WHEN sn IS NOT NULL AND tn IS NOT NULL THEN
+         CASE WHEN operation IN ('count','row_count','distinct_count','duplicate_check','null_check','unique_check')
+                THEN sn = tn
+              WHEN sn = floor(sn) AND tn = floor(tn) AND sn <> tn THEN FALSE
+              ELSE abs(sn - tn) <= greatest(abs(sn), abs(tn)) * 0.000000001 END
+       ELSE trim(s) = trim(t) END AS m FROM v),
+x AS (SELECT *,
+  CASE WHEN s = 'ERROR' OR t = 'ERROR' THEN 'N/A'
+       WHEN s IS NULL AND t IS NULL THEN '0'
+       WHEN s IS NULL OR t IS NULL THEN 'N/A'
+       WHEN m THEN '0'
+       WHEN sn IS NOT NULL AND tn IS NOT NULL THEN
+         CASE WHEN sn - tn = floor(sn - tn) THEN CAST(CAST(sn - tn AS DECIMAL(38,0)) AS VARCHAR)
+              ELSE CAST(CAST(round(sn - tn, 2) AS DECIMAL(38,2)) AS VARCHAR) END
+       ELSE '1' END AS d FROM w)
+SELECT result_id, m AS is_match, d AS difference, COALESCE(m = m0 AND d = d0, FALSE) AS agrees FROM x
+"""
+
+
 def mapping_search(mappings: DataFrame, links: DataFrame, term: str = "") -> DataFrame:
     """Active mappings whose name, description, table names or connection
     names contain the trimmed term ignoring case (empty term: all)."""

@@ -220,6 +220,30 @@ def text_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+# Every text value of both ledgers as (table_name, column_name, v), for the
+# SQL statements of the text profiles.
+_TEXT_VALUES_SQL = """
+  SELECT 'ledger_src' AS table_name, column_name, v FROM (SELECT currency, status, branch_code, memo, ref_code
+    FROM ledger_src) UNPIVOT INCLUDE NULLS (v FOR column_name IN (currency, status, branch_code, memo, ref_code))
+  UNION ALL
+  SELECT 'ledger_tgt', column_name, v FROM (SELECT currency_code, status, branch_code, narrative, ref_code
+    FROM ledger_tgt) UNPIVOT INCLUDE NULLS (v FOR column_name IN (currency_code, status, branch_code, narrative,
+    ref_code))"""
+
+
+TEXT_PROFILE_SQL = f"""
+WITH v AS ({_TEXT_VALUES_SQL})
+SELECT table_name, column_name,
+  COALESCE(SUM(length(v)), 0) AS length_sum,
+  COUNT(*) FILTER (WHERE v <> trim(v, ' ')) AS trim_count,
+  COUNT(*) FILTER (WHERE regexp_full_match(v, '[a-zA-Z0-9_\\-\\.\\t\\n\\v\\f\\r @]+')) AS pattern_count,
+  COUNT(*) FILTER (WHERE length(v) > 0 AND substr(v, 1, 1) >= 'A' AND substr(v, 1, 1) <= 'z') AS starts_count,
+  COUNT(*) FILTER (WHERE length(v) > 0 AND substr(v, length(v), 1) >= 'A' AND substr(v, length(v), 1) <= 'z')
+    AS ends_count
+FROM v GROUP BY table_name, column_name
+"""
+
+
 # ---------------------------------------------------------------- checksums
 
 def column_checksum(tables: dict[str, DataFrame], exclude: tuple[str, ...] = ("fx_rate",)) -> DataFrame:
@@ -234,6 +258,48 @@ def column_checksum(tables: dict[str, DataFrame], exclude: tuple[str, ...] = ("f
     return _union(frames)
 
 
+def _h_sql(x: str) -> str:
+    words = [f"(('0x' || substr(md5({x}), {1 + 8 * i}, 8))::BIGINT % 2147483647)" for i in range(4)]
+    return f"((8 * {words[0]} + 4 * {words[1]} + 2 * {words[2]} + {words[3]}) % 2147483647)"
+
+
+def _ts_text_sql(c: str) -> str:
+    return (f"strftime({c}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({c}) % 1000000 <> 0 "
+            f"THEN '.' || lpad(CAST(microsecond({c}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END")
+
+
+def _checksum_sql(table: str, cols: dict[str, str]) -> str:
+    parts = []
+    for name, text in cols.items():
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                     f"md5(CAST(COALESCE(SUM({_h_sql(text)}), 0) AS VARCHAR)) AS checksum, "
+                     f"COUNT({text}) AS hashed_values FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_CHECKSUM_SQL = (
+    _checksum_sql("ledger_src", {
+        "txn_id": "CAST(txn_id AS VARCHAR)", "account_id": "CAST(account_id AS VARCHAR)",
+        "amount": "CAST(amount AS VARCHAR)", "currency": "currency", "status": "status",
+        "txn_date": "CAST(txn_date AS VARCHAR)", "posted_at": _ts_text_sql("posted_at"),
+        "branch_code": "branch_code", "memo": "memo", "ref_code": "ref_code"})
+    + "\nUNION ALL " +
+    _checksum_sql("ledger_tgt", {
+        "txn_id": "CAST(txn_id AS VARCHAR)", "acct_id": "CAST(acct_id AS VARCHAR)",
+        "amount": "CAST(amount AS VARCHAR)", "currency_code": "currency_code", "status": "status",
+        "txn_date": "CAST(txn_date AS VARCHAR)", "posted_at": _ts_text_sql("posted_at"),
+        "branch_code": "branch_code", "narrative": "narrative", "ref_code": "ref_code",
+        "load_ts": _ts_text_sql("load_ts"), "batch_id": "CAST(batch_id AS VARCHAR)"}))
+
+
+CI_CHECKSUM_SQL = f"""
+WITH v AS ({_TEXT_VALUES_SQL})
+SELECT table_name, column_name,
+  md5(CAST(COALESCE(SUM({_h_sql('lower(v)')}), 0) AS VARCHAR)) AS ci_checksum, MIN(lower(v)) AS min_lower
+FROM v GROUP BY table_name, column_name
+"""
+
+
 def ci_checksum(tables: dict[str, DataFrame]) -> DataFrame:
     """Checksum of lower-cased values and the smallest lower-cased value of
     every string column: equal checksums prove the case-insensitive
@@ -279,6 +345,16 @@ def pattern_fail(tables: dict[str, DataFrame], pattern: str | None = None) -> Da
     return _union(frames)
 
 
+PATTERN_FAIL_SQL = f"""
+WITH v AS ({_TEXT_VALUES_SQL})
+SELECT table_name, column_name,
+  COUNT(*) FILTER (WHERE v IS NULL OR NOT regexp_full_match(v, '[a-zA-Z0-9_\\-\\.\\t\\n\\v\\f\\r @]+'))
+    AS fail_count,
+  COUNT(*) FILTER (WHERE regexp_full_match(v, '[a-zA-Z0-9_\\-\\.\\t\\n\\v\\f\\r @]+')) AS match_count
+FROM v GROUP BY table_name, column_name
+"""
+
+
 CONTAINS_FAIL_SQL = """
 WITH v AS (
   SELECT 'ledger_src' AS table_name, * FROM (SELECT currency, status, branch_code, memo, ref_code FROM ledger_src)
@@ -316,6 +392,18 @@ def precision_scale(tables: dict[str, DataFrame], column: str = "amount",
     return _union(frames)
 
 
+PRECISION_SCALE_SQL = """
+WITH v AS (
+  SELECT 'ledger_src' AS table_name, CAST(abs(amount) AS VARCHAR) AS t FROM ledger_src WHERE amount IS NOT NULL
+  UNION ALL SELECT 'ledger_tgt', CAST(abs(amount) AS VARCHAR) FROM ledger_tgt WHERE amount IS NOT NULL),
+p AS (SELECT table_name, length(ltrim(split_part(t, '.', 1), '0')) AS i,
+        length(rtrim(split_part(t, '.', 2), '0')) AS f FROM v)
+SELECT n.table_name, CAST(MAX(greatest(1, i + 2)) AS INTEGER) AS max_precision, CAST(MAX(f) AS INTEGER) AS max_scale
+FROM (SELECT 'ledger_src' AS table_name UNION ALL SELECT 'ledger_tgt') n LEFT JOIN p ON p.table_name = n.table_name
+GROUP BY n.table_name
+"""
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:

@@ -64,6 +64,41 @@ def report_validation(results: DataFrame, runs: DataFrame, mappings: DataFrame,
         "difference")
 
 
+def _title_sql(x: str) -> str:
+    return (f"array_to_string(list_transform(string_split(lower(replace({x}, '_', ' ')), ' '), "
+            f"lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')")
+
+
+REPORT_NOTIFICATION_SQL = f"""
+WITH r AS (SELECT * FROM check_results WHERE run_id = (SELECT MAX(run_id) FROM check_results)),
+n AS (SELECT cm_id, arg_min(source_column, rule_id) AS column_name FROM col_checks GROUP BY cm_id)
+SELECT r.result_id, COALESCE(n.column_name, 'None') || ' - ' || {_title_sql('r.operation')} AS rule_name,
+  COALESCE(r.source_value, 'None') AS source_text, COALESCE(r.target_value, 'None') AS target_text,
+  CASE WHEN r.is_match THEN 'PASSED' ELSE 'FAILED' END AS status,
+  CASE WHEN r.is_match THEN '' ELSE COALESCE(r.difference, '') END AS error_text
+FROM r LEFT JOIN n ON n.cm_id = r.cm_id
+"""
+
+
+def _report_validation_sql() -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in OPERATION_LABELS.items())
+    label = f"(CASE r.operation {cases} ELSE {_title_sql('r.operation')} END)"
+    return f"""
+WITH r AS (SELECT * FROM check_results WHERE run_id = (SELECT MAX(run_id) FROM check_results)),
+n AS (SELECT cm_id, arg_min(source_column, rule_id) AS column_name FROM col_checks GROUP BY cm_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY r.cm_id, r.operation, r.result_id) AS INTEGER) AS line, r.result_id,
+  upper(m.source_table) AS table_name, n.column_name,
+  {label} || '_src = ' || COALESCE(r.source_value, '0') AS source_label,
+  {label} || '_target = ' || COALESCE(r.target_value, '0') AS target_label,
+  CASE WHEN r.is_match THEN 'MATCH' ELSE 'MISMATCH' END AS result, r.difference
+FROM r LEFT JOIN check_runs cr ON cr.run_id = r.run_id LEFT JOIN recon_mappings m ON m.mapping_id = cr.mapping_id
+LEFT JOIN n ON n.cm_id = r.cm_id
+"""
+
+
+REPORT_VALIDATION_SQL = _report_validation_sql()
+
+
 def report_notification(results: DataFrame, rules: DataFrame, run_id: int) -> DataFrame:
     """Rows of the e-mailed run report: 'column - Operation Words', both
     values ('None' when null), PASSED/FAILED and the difference of failures."""
@@ -162,6 +197,14 @@ GROUP BY action_group, level
 """
 
 
+AUDIT_FILTER_SQL = AUDIT_GROUP_COUNTS_SQL.split("SELECT action_group, level, COUNT(*)")[0] + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY e.ts DESC, e.id DESC) AS INTEGER) AS pos, e.id, e.ts, e.user_id, e.action,
+  e.level
+FROM audit_events e WHERE e.id IN (SELECT id FROM m WHERE action_group = 'Validation Completed')
+ORDER BY e.ts DESC, e.id DESC LIMIT 200
+"""
+
+
 def audit_filter(events: DataFrame, group: str, level: str | None = None,
                  limit: int = 200) -> DataFrame:
     """The newest ``limit`` events of one action group (and level), as the

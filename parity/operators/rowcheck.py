@@ -144,6 +144,24 @@ def row_contains(source: DataFrame, target: DataFrame, source_col: str = "memo",
                                    contains_literal(_q(target_col), needle))
 
 
+ROW_PATTERN_SQL = r"""
+WITH b AS (
+  SELECT TRUE AS is_s, txn_id AS k, COALESCE(regexp_matches(status, '^(?:^[a-zA-Z	
+ ]+$)'), FALSE) AS ok
+  FROM ledger_src
+  UNION ALL SELECT FALSE, txn_id, COALESCE(regexp_matches(status, '^(?:^[a-zA-Z	
+ ]+$)'), FALSE)
+  FROM ledger_tgt)
+SELECT COUNT(*) FILTER (WHERE is_s) AS source_rows, COUNT(*) FILTER (WHERE NOT is_s) AS target_rows,
+  COUNT(*) FILTER (WHERE is_s AND NOT ok) AS source_fail, COUNT(*) FILTER (WHERE NOT is_s AND NOT ok) AS target_fail,
+  MIN(CASE WHEN is_s AND NOT ok THEN k END) AS first_source_fail,
+  MIN(CASE WHEN NOT is_s AND NOT ok THEN k END) AS first_target_fail,
+  COUNT(*) FILTER (WHERE is_s AND NOT ok) = 0 AND COUNT(*) FILTER (WHERE NOT is_s AND NOT ok) = 0
+    AND COUNT(*) FILTER (WHERE is_s) = COUNT(*) FILTER (WHERE NOT is_s) AS is_match
+FROM b
+"""
+
+
 ROW_CONTAINS_SQL = """
 WITH b AS (
   SELECT TRUE AS is_s, txn_id AS k, COALESCE(strpos(memo, ' ') > 0, FALSE) AS ok FROM ledger_src
@@ -339,6 +357,33 @@ def keyed_row_diff(source: DataFrame, target: DataFrame, key: str = "txn_id",
             .where(F.col("differs")).drop("differs"))
 
 
+def _diff_sql() -> str:
+    def text(c: str, kind: str) -> str:
+        if kind == "ts":
+            return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+        if kind == "double":
+            return (f"CASE WHEN isnan({c}) THEN 'NaN' WHEN isinf({c}) THEN "
+                    f"(CASE WHEN {c} > 0 THEN 'Infinity' ELSE '-Infinity' END) ELSE CAST({c} AS VARCHAR) END")
+        return f"CAST({c} AS VARCHAR)"
+    kinds = {"posted_at": "ts", "fx_rate": "double"}
+    parts = []
+    for a, b in DIFF_PAIRS:
+        k = kinds.get(a, "")
+        if k == "double":
+            same = f"((s.{a} IS NULL AND t.{b} IS NULL) OR (isnan(s.{a}) AND isnan(t.{b})) OR s.{a} = t.{b})"
+        else:
+            same = f"s.{a} IS NOT DISTINCT FROM t.{b}"
+        parts.append(f"SELECT s.txn_id, '{a}' AS source_column, {text('s.' + a, k)} AS source_value, "
+                     f"{text('t.' + b, k)} AS target_value FROM ledger_src s JOIN t ON s.txn_id = t.txn_id "
+                     f"WHERE NOT ({same})")
+    latest = ("t AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY txn_id ORDER BY load_ts DESC) "
+              "AS rn FROM ledger_tgt) WHERE rn = 1)")
+    return "WITH " + latest + "\n" + "\nUNION ALL ".join(parts)
+
+
+KEYED_ROW_DIFF_SQL = _diff_sql()
+
+
 # ---------------------------------------------------------------- key-level recon
 
 def key_reconciliation(source: DataFrame, target: DataFrame, key: str = "txn_id") -> DataFrame:

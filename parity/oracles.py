@@ -26,6 +26,12 @@ ORACLE_SQL = {
     "type_backfill": catalog.TYPE_BACKFILL_SQL,
     "pair_columns_positional": catalog.PAIR_COLUMNS_POSITIONAL_SQL,
     "active_rules": rules.ACTIVE_RULES_SQL,
+    "applicable_ops": catalog.APPLICABLE_OPS_SQL,
+    "auto_map": catalog.AUTO_MAP_SQL,
+    "data_type_check": catalog.DATA_TYPE_CHECK_SQL,
+    "rule_param_lookup": rules.RULE_PARAM_LOOKUP_SQL,
+    "workflow_rule_plan": rules.WORKFLOW_RULE_PLAN_SQL,
+    "date_filter_resolution": filters.DATE_FILTER_RESOLUTION_SQL,
     "rules_needing_params": rules.RULES_NEEDING_PARAMS_SQL,
     "folder_file_listing": files.FOLDER_FILE_LISTING_SQL,
     "param_date_cleaning": history.PARAM_DATE_CLEANING_SQL,
@@ -33,6 +39,11 @@ ORACLE_SQL = {
     "numeric_aggregates": profile.NUMERIC_AGGREGATES_SQL,
     "date_extremes": profile.DATE_EXTREMES_SQL,
     "contains_fail": profile.CONTAINS_FAIL_SQL,
+    "text_profile": profile.TEXT_PROFILE_SQL,
+    "column_checksum": profile.COLUMN_CHECKSUM_SQL,
+    "ci_checksum": profile.CI_CHECKSUM_SQL,
+    "pattern_fail": profile.PATTERN_FAIL_SQL,
+    "precision_scale": profile.PRECISION_SCALE_SQL,
     "audit_group_counts": reports.AUDIT_GROUP_COUNTS_SQL,
     "date_filter_specific": filters.DATE_FILTER_SPECIFIC_SQL,
     "date_filter_range": filters.DATE_FILTER_RANGE_SQL,
@@ -50,6 +61,13 @@ ORACLE_SQL = {
     "row_ci_keyed": rowcheck.ROW_CI_KEYED_SQL,
     "row_ci_multiset": rowcheck.ROW_CI_MULTISET_SQL,
     "row_contains": rowcheck.ROW_CONTAINS_SQL,
+    "row_pattern": rowcheck.ROW_PATTERN_SQL,
+    "keyed_row_diff": rowcheck.KEYED_ROW_DIFF_SQL,
+    "run_search": history.RUN_SEARCH_SQL,
+    "verdict_recompute": history.VERDICT_RECOMPUTE_SQL,
+    "report_notification": reports.REPORT_NOTIFICATION_SQL,
+    "report_validation": reports.REPORT_VALIDATION_SQL,
+    "audit_filter": reports.AUDIT_FILTER_SQL,
     "row_first_failures": rowcheck.ROW_FIRST_FAILURES_SQL,
     "row_ordered_compare": rowcheck.ROW_ORDERED_COMPARE_SQL,
     "column_values": rowcheck.COLUMN_VALUES_SQL,
