@@ -101,34 +101,68 @@ def date_filter_resolution(runs: DataFrame, mappings: DataFrame) -> DataFrame:
         "f.op_end", "f.value_end")
 
 
-def _resolution_sql() -> str:
+def _resolution_sql(with_runs: bool = True) -> str:
     def side(sd: str) -> str:
         use = (f"(COALESCE(m.{sd}_date_filter_type, 'none') <> 'none' AND "
                f"trim(COALESCE(m.{sd}_date_column, '')) <> '')")
         col = f"CASE WHEN {use} THEN m.{sd}_date_column ELSE m.date_filter_column END"
         typ = f"CASE WHEN {use} THEN m.{sd}_date_filter_type ELSE m.date_filter_type END"
-        st = f"CASE WHEN {use} THEN m.{sd}_date_filter_start ELSE COALESCE(r.date_filter_start, m.date_filter_start) END"
-        en = f"CASE WHEN {use} THEN m.{sd}_date_filter_end ELSE COALESCE(r.date_filter_end, m.date_filter_end) END"
+        rs = "COALESCE(r.date_filter_start, m.date_filter_start)" if with_runs else "m.date_filter_start"
+        re_ = "COALESCE(r.date_filter_end, m.date_filter_end)" if with_runs else "m.date_filter_end"
+        st = f"CASE WHEN {use} THEN m.{sd}_date_filter_start ELSE {rs} END"
+        en = f"CASE WHEN {use} THEN m.{sd}_date_filter_end ELSE {re_} END"
         ops = f"CASE WHEN {use} THEN m.{sd}_date_operator ELSE m.date_operator END"
         ors = f"CASE WHEN {use} THEN m.{sd}_date_range_operator_start ELSE '>=' END"
         ore = f"CASE WHEN {use} THEN m.{sd}_date_range_operator_end ELSE '<=' END"
         inactive = (f"(trim(COALESCE({col}, '')) = '' OR COALESCE({typ}, '') NOT IN ('specific', 'range') "
                     f"OR ({typ} = 'specific' AND ({st}) IS NULL) "
                     f"OR ({typ} = 'range' AND ({st}) IS NULL AND ({en}) IS NULL))")
-        return f"""SELECT r.run_id, '{sd}' AS side,
+        key = "r.run_id" if with_runs else "m.mapping_id"
+        source = ("check_runs r JOIN recon_mappings m ON m.mapping_id = r.mapping_id" if with_runs
+                  else "recon_mappings m")
+        return f"""SELECT {key}, '{sd}' AS side,
   CASE WHEN {inactive} THEN NULL ELSE {col} END AS filter_column,
   CASE WHEN {inactive} THEN 'none' ELSE {typ} END AS filter_type,
   CASE WHEN {inactive} THEN NULL WHEN {typ} = 'specific' THEN {ops} WHEN ({st}) IS NOT NULL THEN {ors} END AS op_start,
   CASE WHEN {inactive} THEN NULL ELSE {st} END AS value_start,
   CASE WHEN {inactive} OR {typ} = 'specific' OR ({en}) IS NULL THEN NULL ELSE {ore} END AS op_end,
   CASE WHEN {inactive} OR {typ} = 'specific' THEN NULL ELSE {en} END AS value_end
-FROM check_runs r JOIN recon_mappings m ON m.mapping_id = r.mapping_id"""
+FROM {source}"""
     return side("source") + "\nUNION ALL\n" + side("target")
 
 
 DATE_FILTER_RESOLUTION_SQL = _resolution_sql()
 
 
+def _filtered_counts_sql() -> str:
+    def clean(v: str) -> str:
+        return (f"TRY_CAST(regexp_replace(regexp_replace({v}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})T', '\\1 '), "
+                f"' 00:00$', '') AS TIMESTAMP)")
+
+    def cmp(op: str, col: str, val: str) -> str:
+        return (f"CASE {op} WHEN '=' THEN {col} = {val} WHEN '>' THEN {col} > {val} WHEN '<' THEN {col} < {val} "
+                f"WHEN '>=' THEN {col} >= {val} WHEN '<=' THEN {col} <= {val} END")
+
+    def side(sd: str, table: str, cols: list[str]) -> str:
+        col = "CASE lower(f.filter_column) " + " ".join(
+            f"WHEN '{c}' THEN CAST(l.{c} AS TIMESTAMP)" for c in cols) + " END"
+        known = "lower(f.filter_column) IN (" + ", ".join(f"'{c}'" for c in cols) + ")"
+        cond = (f"CASE WHEN f.filter_type = 'none' OR NOT ({known}) THEN TRUE ELSE COALESCE("
+                f"(f.value_start IS NULL OR {cmp('f.op_start', col, clean('f.value_start'))}) AND "
+                f"(f.value_end IS NULL OR {cmp('f.op_end', col, clean('f.value_end'))}), FALSE) END")
+        return (f"SELECT f.mapping_id, '{sd}' AS side, COUNT(*) FILTER (WHERE {cond}) AS rows "
+                f"FROM f CROSS JOIN {table} l WHERE f.side = '{sd}' GROUP BY f.mapping_id")
+    mappings = ("(SELECT * FROM recon_mappings WHERE is_active AND source_table = 'ledger_src' "
+                "AND target_table = 'ledger_tgt') m")
+    resolved = _resolution_sql(with_runs=False).replace("FROM recon_mappings m", f"FROM {mappings}")
+    return (f"WITH f AS ({resolved})\n"
+            + side("source", "ledger_src", ["txn_date", "posted_at"]) + "\nUNION ALL\n"
+            + side("target", "ledger_tgt", ["txn_date", "posted_at", "load_ts"]))
+
+
+MAPPING_FILTERED_COUNTS_SQL = _filtered_counts_sql()
+
+
 def mapping_filtered_counts(mappings: DataFrame, source: DataFrame, target: DataFrame,
                             source_table: str = "ledger_src",
                             target_table: str = "ledger_tgt") -> DataFrame:
@@ -149,7 +183,8 @@ def mapping_filtered_counts(mappings: DataFrame, source: DataFrame, target: Data
         conds = []
         for r in resolved:
             f = r[key]
-            conds.append((r["mapping_id"], _literal_filter(f, df.columns)))
+            conds.append((r["mapping_id"], _literal_filter(
+                f, df.columns, {fld.name: fld.dataType for fld in df.schema.fields})))
         for start in range(0, len(conds), MAX_FILTERS_PER_AGG):
             chunk = conds[start:start + MAX_FILTERS_PER_AGG]
             row = df.agg(*[F.count_if(c).alias(f"m{i}") for i, (_, c) in enumerate(chunk)])
@@ -164,15 +199,24 @@ def mapping_filtered_counts(mappings: DataFrame, source: DataFrame, target: Data
     return res
 
 
-def _literal_filter(f, columns: list[str]) -> Column:
-    """Predicate of one collected filter (a Row) over a table."""
+def _filterable(dtype) -> bool:
+    """Date filters apply to date, timestamp and text columns only."""
+    from pyspark.sql import types as T
+    return isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType, T.StringType))
+
+
+def _literal_filter(f, columns: list[str], df_types: dict) -> Column:
+    """Predicate of one collected filter (a Row) over a table; a filter on a
+    column the table lacks, or on a non-date column, keeps every row."""
     if f is None or f["filter_type"] == "none" or not f["filter_column"]:
         return F.lit(True)
     by_lower = {c.lower(): c for c in columns}
     name = by_lower.get(f["filter_column"].lower())
     if name is None:
         return F.lit(True)
-    col_ts = _q(name).cast("timestamp_ntz")
+    if not _filterable(df_types.get(name)):
+        return F.lit(True)
+    col_ts = _q(name).try_cast("timestamp_ntz")
     cond = F.lit(True)
     if f["value_start"] is not None:
         cond = cond & compare(col_ts, f["op_start"], as_timestamp(F.lit(f["value_start"])))

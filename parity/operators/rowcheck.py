@@ -147,10 +147,12 @@ def row_contains(source: DataFrame, target: DataFrame, source_col: str = "memo",
 ROW_PATTERN_SQL = r"""
 WITH b AS (
   SELECT TRUE AS is_s, txn_id AS k, COALESCE(regexp_matches(status, '^(?:^[a-zA-Z	
- ]+$)'), FALSE) AS ok
+
+ ]+$)'), FALSE) AS ok
   FROM ledger_src
   UNION ALL SELECT FALSE, txn_id, COALESCE(regexp_matches(status, '^(?:^[a-zA-Z	
- ]+$)'), FALSE)
+
+ ]+$)'), FALSE)
   FROM ledger_tgt)
 SELECT COUNT(*) FILTER (WHERE is_s) AS source_rows, COUNT(*) FILTER (WHERE NOT is_s) AS target_rows,
   COUNT(*) FILTER (WHERE is_s AND NOT ok) AS source_fail, COUNT(*) FILTER (WHERE NOT is_s AND NOT ok) AS target_fail,
@@ -295,6 +297,25 @@ def row_precheck(source: DataFrame, target: DataFrame,
                     proven.alias("proven"), (~proven).alias("needs_row_check"))
 
 
+def _precheck_sql() -> str:
+    def h(x: str) -> str:
+        words = [f"(('0x' || substr(md5({x}), {1 + 8 * i}, 8))::BIGINT % 2147483647)" for i in range(4)]
+        return f"((8 * {words[0]} + 4 * {words[1]} + 2 * {words[2]} + {words[3]}) % 2147483647)"
+    rows = []
+    for a, b in TEXT_PAIRS:
+        rows.append(
+            f"SELECT '{a}' AS source_column, '{b}' AS target_column, "
+            f"(SELECT md5(CAST(COALESCE(SUM({h('lower(' + a + ')')}), 0) AS VARCHAR)) FROM ledger_src) AS source_checksum, "
+            f"(SELECT md5(CAST(COALESCE(SUM({h('lower(' + b + ')')}), 0) AS VARCHAR)) FROM ledger_tgt) AS target_checksum")
+    return ("WITH p AS (" + " UNION ALL ".join(rows) + ")\n"
+            "SELECT *, source_checksum = target_checksum AND (SELECT COUNT(*) FROM ledger_src) = "
+            "(SELECT COUNT(*) FROM ledger_tgt) AS proven, NOT (source_checksum = target_checksum AND "
+            "(SELECT COUNT(*) FROM ledger_src) = (SELECT COUNT(*) FROM ledger_tgt)) AS needs_row_check FROM p")
+
+
+ROW_PRECHECK_SQL = _precheck_sql()
+
+
 # ---------------------------------------------------------------- values
 
 def column_values(source: DataFrame, column: str = "amount", date_column: str = "txn_date",

@@ -5,7 +5,9 @@ run it on the same tables and compare."""
 from __future__ import annotations
 
 from parity.operators import catalog, filters, history, profile, reports, rowcheck, rules, triggers
-from parity.sources import files
+from parity.plans import runs
+from parity.sources import browse, files
+from parity.streaming import flags
 
 # The ETL date trigger jobs look at: the latest date with a ready flag of a
 # workflow trigger name.
@@ -32,6 +34,7 @@ ORACLE_SQL = {
     "rule_param_lookup": rules.RULE_PARAM_LOOKUP_SQL,
     "workflow_rule_plan": rules.WORKFLOW_RULE_PLAN_SQL,
     "date_filter_resolution": filters.DATE_FILTER_RESOLUTION_SQL,
+    "mapping_filtered_counts": filters.MAPPING_FILTERED_COUNTS_SQL,
     "rules_needing_params": rules.RULES_NEEDING_PARAMS_SQL,
     "folder_file_listing": files.FOLDER_FILE_LISTING_SQL,
     "param_date_cleaning": history.PARAM_DATE_CLEANING_SQL,
@@ -62,6 +65,11 @@ ORACLE_SQL = {
     "row_ci_multiset": rowcheck.ROW_CI_MULTISET_SQL,
     "row_contains": rowcheck.ROW_CONTAINS_SQL,
     "row_pattern": rowcheck.ROW_PATTERN_SQL,
+    "row_precheck": rowcheck.ROW_PRECHECK_SQL,
+    "reconcile_ledger_core": runs.RECONCILE_LEDGER_CORE_SQL,
+    "rule_validity": rules.RULE_VALIDITY_SQL,
+    "flag_stream_trigger": flags.FLAG_STREAM_TRIGGER_SQL,
+    "source_preview": browse.SOURCE_PREVIEW_SQL,
     "keyed_row_diff": rowcheck.KEYED_ROW_DIFF_SQL,
     "run_search": history.RUN_SEARCH_SQL,
     "verdict_recompute": history.VERDICT_RECOMPUTE_SQL,

@@ -21,6 +21,35 @@ CORE_COLUMNS = ["source_column", "target_column", "operation", "source_value", "
                 "is_match", "difference"]
 
 
+def _core_sql() -> str:
+    def stats(col: str, table: str) -> str:
+        return (f"SELECT CAST(COUNT(*) AS VARCHAR) AS row_count, CAST(COUNT({col}) AS VARCHAR) AS count, "
+                f"CAST(COUNT(*) - COUNT({col}) AS VARCHAR) AS null_check, "
+                f"CAST(COUNT(DISTINCT {col}) AS VARCHAR) AS distinct_count, "
+                f"CAST(COUNT(*) - COUNT(DISTINCT {col}) AS VARCHAR) AS duplicate_check"
+                + (f", CAST(SUM({col}) AS VARCHAR) AS sum, CAST(MIN({col}) AS VARCHAR) AS min, "
+                   f"CAST(MAX({col}) AS VARCHAR) AS max" if col == "amount" else "")
+                + f" FROM {table}")
+    parts = []
+    for a, b in LEDGER_PAIRS:
+        ops = CORE_COUNT_OPS + (CORE_AMOUNT_OPS if a == "amount" else [])
+        for op in ops:
+            parts.append(f"SELECT '{a}' AS source_column, '{b}' AS target_column, '{op}' AS operation, "
+                         f"(SELECT {op} FROM ({stats(a, 'ledger_src')})) AS sv, "
+                         f"(SELECT {op} FROM ({stats(b, 'ledger_tgt')})) AS tv")
+    body = " UNION ALL ".join(parts)
+    return f"""
+WITH v AS ({body}),
+n AS (SELECT *, TRY_CAST(sv AS DECIMAL(38,10)) AS sn, TRY_CAST(tv AS DECIMAL(38,10)) AS tn FROM v)
+SELECT source_column, target_column, operation, sv AS source_value, tv AS target_value,
+  CASE WHEN sv IS NULL AND tv IS NULL THEN TRUE WHEN sv IS NULL OR tv IS NULL THEN FALSE ELSE sn = tn END AS is_match,
+  CASE WHEN sv IS NULL AND tv IS NULL THEN '0' WHEN sv IS NULL OR tv IS NULL THEN 'N/A' WHEN sn = tn THEN '0'
+       WHEN sn - tn = floor(sn - tn) THEN CAST(CAST(sn - tn AS DECIMAL(38,0)) AS VARCHAR)
+       ELSE CAST(CAST(round(sn - tn, 2) AS DECIMAL(38,2)) AS VARCHAR) END AS difference
+FROM n
+"""
+
+
 def core_checks() -> list[PairCheck]:
     checks = []
     for s, t in LEDGER_PAIRS:
@@ -56,6 +85,9 @@ def reconcile_ledger_core(spark: SparkSession, source: DataFrame, target: DataFr
     return stored.select(*CORE_COLUMNS).orderBy("source_column", "operation")
 
 
+RECONCILE_LEDGER_CORE_SQL = _core_sql()
+
+
 def verdict_frame(stored: DataFrame) -> DataFrame:
     return stored.select("run_id", "cm_id", *CORE_COLUMNS, "error")
 

@@ -18,6 +18,9 @@ def source_preview(df: DataFrame, order_by: list[str], offset: int = 0,
     return df.orderBy(*order_by).offset(offset).limit(limit)
 
 
+SOURCE_PREVIEW_SQL = "SELECT * FROM ledger_src ORDER BY txn_id LIMIT 100 OFFSET 0"
+
+
 def source_health(spark: SparkSession, base_dir: str, names: list[str]) -> DataFrame:
     """Per table name: can it be opened, does it hold a row (reads at most one
     row), and how many top-level columns it has."""
