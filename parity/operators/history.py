@@ -325,6 +325,8 @@ WITH v AS (
   UNION ALL SELECT run_id, 'date_start', parameters['date_start'] FROM check_runs
   UNION ALL SELECT run_id, 'date_end', parameters['date_end'] FROM check_runs)
 SELECT run_id, name, raw_value,
-  regexp_replace(regexp_replace(raw_value, '^(\\d{4}-\\d{2}-\\d{2})T', '\\1 '), ' 00:00$', '') AS clean_value
+  CASE WHEN regexp_matches(raw_value, '^\\d{4}-\\d{2}-\\d{2}T')
+       THEN regexp_replace(regexp_replace(raw_value, '^(\\d{4}-\\d{2}-\\d{2})T', '\\1 '), ' 00:00$', '')
+       ELSE raw_value END AS clean_value
 FROM v WHERE raw_value IS NOT NULL
 """

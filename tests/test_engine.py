@@ -126,3 +126,12 @@ def test_results_sink_replaces_one_run_only(spark, scratch):
     sinks.replace_run(spark, path, again)
     got = sorted((r["run_id"], r["result_id"]) for r in spark.read.parquet(path).collect())
     assert got == [(10, 1), (11, 4), (11, 5), (12, 3)]
+
+
+def test_approx_distinct_within_five_percent(spark, sf01):
+    from parity import jobs
+    exact = {(r["table_name"], r["column_name"]): r["distinct_count"]
+             for r in jobs.profile_counts(spark, sf01).collect()}
+    for r in jobs.approx_distinct_profile(spark, sf01).collect():
+        e = exact[(r["table_name"], r["column_name"])]
+        assert abs(r["approx_distinct"] - e) <= 0.05 * e, (r, e)

@@ -46,3 +46,44 @@ def test_ingest_writes_typed_cells_and_quarantine(spark, scratch):
     assert q == [6]
     raw = spark.read.text(paths["raw"], wholetext=True).where("file_name = 'a.csv'").first()[0]
     assert raw.startswith("id,amount,name\n1,2.5,x")
+
+
+def _python_shape(body):
+    """Brute-force reading of one landed file with the csv module."""
+    import csv
+    import io
+    lines = [ln for ln in body.splitlines() if ln.strip() != ""]
+    if not lines:
+        return (None, 0, 0, [])
+    judged = lines[:10]
+    best, best_score = ",", 0
+    for d in [",", ";", "\t", "|"]:
+        counts = [ln.count(d) for ln in judged]
+        score = 100 + counts[0] if counts[0] > 0 and len(set(counts)) == 1 else sum(c > 0 for c in counts)
+        if score > best_score:
+            best, best_score = d, score
+    rows = list(csv.reader(io.StringIO("\n".join(lines)), delimiter=best, quotechar='"'))
+    header, data = rows[0], rows[1:]
+    numeric = []
+    for i, name in enumerate(header):
+        values = [r[i] for r in data if i < len(r) and r[i].strip() != ""]
+
+        def is_number(v):
+            try:
+                float(v.replace(",", ".").strip())
+                return True
+            except ValueError:
+                return False
+        if values and all(is_number(v) for v in values):
+            numeric.append(name)
+    return (best, len(header), len(data), numeric)
+
+
+def test_shapes_match_brute_force_on_landed_table(spark, sf01):
+    import pyarrow.parquet as pq
+    table = pq.read_table(os.path.join(sf01, "landed_files.parquet")).to_pylist()
+    want = {r["file_id"]: _python_shape(r["body"]) for r in table}
+    df = spark.read.parquet(os.path.join(sf01, "landed_files.parquet"))
+    got = {r["file_id"]: (r["delimiter"], r["n_columns"], r["n_rows"], list(r["numeric_columns"]))
+           for r in files.landed_file_shapes(df).collect()}
+    assert got == want
