@@ -41,11 +41,6 @@ def h31(text: Column) -> Column:
     return h31_of_digest(digest(text))
 
 
-def checksum_of_digests(d: Column) -> Column:
-    """Aggregate checksum over a column of hex digests (see :func:`digest`)."""
-    return checksum_of_sum(F.sum(h31_of_digest(d).cast("decimal(20,0)")))
-
-
 def hash_sum(text: Column) -> Column:
     """Aggregate: sum of h over non-null values, as an exact decimal (no
     overflow however many rows)."""

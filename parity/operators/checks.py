@@ -56,10 +56,6 @@ def _is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC_TYPES)
 
 
-def _is_temporal(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType))
-
-
 def _value_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return timestamp_text(c)

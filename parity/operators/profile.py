@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from parity.functions import checksum
 from parity.functions.text import (
     DEFAULT_PATTERN, DEFAULT_SUBSTRING, canonical_text, contains_literal,
-    first_char_between_a_and_z, last_char_between_a_and_z, timestamp_text,
+    first_char_between_a_and_z, last_char_between_a_and_z,
 )
 from parity.operators.checks import MAX_DISTINCT_PER_AGG, applicable_checks, side_values
 from parity.functions.types import type_category_py
@@ -58,10 +58,6 @@ def _dtype(df: DataFrame, name: str) -> T.DataType:
 
 # ---------------------------------------------------------------- counts
 
-PROFILE_COUNTS_COLUMNS = ["table_name", "column_name", "row_count", "non_null", "null_count",
-                          "distinct_count", "duplicate_count", "is_unique"]
-
-
 def profile_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, non-nulls, nulls, exact distinct non-null values and duplicates
     (rows minus distinct, so every null counts) of every column."""

@@ -88,10 +88,6 @@ def reconcile_ledger_core(spark: SparkSession, source: DataFrame, target: DataFr
 RECONCILE_LEDGER_CORE_SQL = _core_sql()
 
 
-def verdict_frame(stored: DataFrame) -> DataFrame:
-    return stored.select("run_id", "cm_id", *CORE_COLUMNS, "error")
-
-
 # ---------------------------------------------------------------- saved mappings
 
 RUN_COLUMNS = ["run_id", "cm_id", "source_column", "target_column", "operation", "source_value",
