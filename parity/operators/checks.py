@@ -23,6 +23,14 @@ from parity.functions.text import (
 )
 from parity.functions.types import APPLICABLE_OPS, KNOWN_OPERATIONS, type_category_py
 
+# Operations a run can still execute besides the menu ones: retired checks
+# kept by old rules (first/last character in 'A'..'z', and two synonyms of
+# sum and min) and the digit checks of numeric columns.
+RETIRED_OPERATIONS = {"starts_with_check": None, "ends_with_check": None,
+                      "equals": "sum", "equals_check": "min"}
+DIGIT_OPERATIONS = ["precision_check", "scale_check"]
+EXECUTABLE_OPERATIONS = set(KNOWN_OPERATIONS) | set(RETIRED_OPERATIONS) | set(DIGIT_OPERATIONS)
+
 DISTINCT_OPS = {"distinct_count", "unique_check", "duplicate_check"}
 HASH_OPS = {"case_insensitive_check", "hash_validation"}
 # Distinct columns sharing one aggregate.  Several count_distinct in one
@@ -70,13 +78,14 @@ def _not_nan(c: Column, dtype: T.DataType) -> Column:
 
 def check_error(check: Check, dtype: T.DataType | None) -> str | None:
     """Why a check cannot run on this column, or None when it can."""
-    if check.operation not in KNOWN_OPERATIONS:
+    if check.operation not in EXECUTABLE_OPERATIONS:
         return f"unknown operation {check.operation}"
     if dtype is None:
         return f"column {check.column} not found"
     if isinstance(dtype, NESTED_TYPES) and check.operation not in NESTED_SAFE_OPS:
         return f"{check.operation} is not supported on nested column {check.column}"
-    if check.operation in ("sum", "avg", "range_check") and not _is_numeric(dtype):
+    if check.operation in ("sum", "avg", "range_check", "equals", *DIGIT_OPERATIONS) \
+            and not _is_numeric(dtype):
         return f"{check.operation} needs a numeric column, {check.column} is {dtype.simpleString()}"
     return None
 
@@ -92,7 +101,7 @@ def hash_text(op: str, c: Column, dtype: T.DataType) -> Column:
 
 def plain_aggregate(check: Check, c: Column, dtype: T.DataType) -> Column:
     """The text value of a non-distinct check as an aggregate expression."""
-    op = check.operation
+    op = RETIRED_OPERATIONS.get(check.operation) or check.operation
     if op == "count":
         return F.count(c).cast("string")
     if op == "row_count":
@@ -125,12 +134,30 @@ def plain_aggregate(check: Check, c: Column, dtype: T.DataType) -> Column:
         pattern = check.param if check.param and check.param.strip() else DEFAULT_PATTERN
         return F.count_if(~F.coalesce(c.cast("string").rlike(pattern),
                                       F.lit(False))).cast("string")
+    if op in DIGIT_OPERATIONS:
+        return _digit_check(op, c, dtype)
     if op in ("starts_with_check", "ends_with_check"):
         fn = first_char_between_a_and_z if op == "starts_with_check" else last_char_between_a_and_z
         return F.count_if(fn(c.cast("string"))).cast("string")
     raise ValueError(f"no aggregate for {op}")
 
 
+def _digit_check(op: str, c: Column, dtype: T.DataType) -> Column:
+    """precision_check: the largest total digit count, integer digits without
+    leading zeros plus decimals (a decimal column's declared scale), at least
+    1; scale_check: the largest number of decimals without trailing zeros.
+    Values are read as plain decimal text; NaN and infinities are skipped."""
+    finite = c if not isinstance(dtype, (T.FloatType, T.DoubleType)) else \
+        F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    plain = F.abs(finite.cast("decimal(38,10)")).cast("string")
+    int_digits = F.length(F.regexp_replace(F.regexp_extract(plain, r"^(\d*)", 1), "^0+", ""))
+    frac_digits = F.length(F.regexp_replace(F.regexp_extract(plain, r"\.(\d*)$", 1), "0+$", ""))
+    if op == "scale_check":
+        return F.max(F.when(finite.isNotNull(), frac_digits)).cast("string")
+    scale = F.lit(dtype.scale) if isinstance(dtype, T.DecimalType) else frac_digits
+    return F.max(F.when(finite.isNotNull(), F.greatest(F.lit(1), int_digits + scale))).cast("string")
+
+
 def _chunks(items: list, size: int) -> list[list]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,8 @@ from parity.operators.checks import EXACT_NUMERIC_TYPES, Check, side_values
 
 ROW_LEVEL_OPS = {"pattern_match", "contains_check"}
 COUNT_OPS = {"count", "row_count", "null_check", "distinct_count", "duplicate_check",
-             "unique_check", "length_sum_check", "sum_length", "regex_check", "range_check"}
+             "unique_check", "length_sum_check", "sum_length", "regex_check", "range_check",
+             "starts_with_check", "ends_with_check", "precision_check", "scale_check"}
 
 VERDICT_COLUMNS = ["cm_id", "source_column", "target_column", "operation", "source_value",
                    "target_value", "is_match", "difference", "error"]
@@ -44,7 +45,7 @@ def _kind(pc: PairCheck, src: DataFrame, tgt: DataFrame) -> str:
         return "rows"
     if pc.operation in COUNT_OPS:
         return "exact"
-    if pc.operation in ("sum", "avg", "min", "max"):
+    if pc.operation in ("sum", "avg", "min", "max", "equals", "equals_check"):
         types = []
         for df, name in ((src, pc.source_column), (tgt, pc.target_column)):
             by_lower = {f.name.lower(): f.dataType for f in df.schema.fields}
@@ -125,7 +126,3 @@ def _verdicts(j: DataFrame) -> DataFrame:
         is_match.alias("is_match"), difference.alias("difference"),
         F.when(has_error, error).alias("error"),
     )
-
-
-def restrict(df: DataFrame, condition: Column | None) -> DataFrame:
-    return df if condition is None else df.where(condition)

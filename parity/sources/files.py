@@ -200,3 +200,58 @@ def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
      .select("file_id", "folder", "file_name", F.lit("file has no lines").alias("reason"))
      .write.mode("overwrite").parquet(paths["quarantine"]))
     return paths
+
+
+def detect_delimiter(spark, path: str) -> str:
+    """Delimiter of a delimited text file, judged on its first ten non-blank
+    lines by the same rule as the landed files.  Only those lines are read:
+    the text scan stops once ten non-blank lines are found."""
+    head = (spark.read.text(path).where(F.trim("value") != "").limit(JUDGED_LINES)
+            .agg(F.collect_list("value").alias("lines")).first()["lines"])
+    best, best_score = ",", 0
+    for d in DELIMITERS:
+        counts = [line.count(d) for line in head]
+        uniform = bool(counts) and counts[0] > 0 and all(c == counts[0] for c in counts)
+        score = 100 + counts[0] if uniform else sum(1 for c in counts if c > 0)
+        if score > best_score:
+            best, best_score = d, score
+    return best
+
+
+def read_delimited(spark, path: str, sep: str | None = None) -> DataFrame:
+    """Read a delimited text file (.csv, .txt or any other extension) with a
+    header line: the delimiter is detected when not given, blank lines are
+    skipped, and each column whose every non-empty value parses as a number
+    once ',' becomes '.' is turned into a double.  The numeric test is one
+    aggregate over all columns (two counts per column)."""
+    delim = sep or detect_delimiter(spark, path)
+    df = (spark.read.option("header", True).option("sep", delim).option("quote", '"')
+          .option("escape", '"').option("ignoreLeadingWhiteSpace", False).csv(path))
+    if not df.columns:
+        return df
+    stats = df.agg(*[
+        F.count_if(F.trim(F.col(f"`{c}`")) != "").alias(f"n{i}") for i, c in enumerate(df.columns)
+    ], *[
+        F.count_if((F.trim(F.col(f"`{c}`")) != "") & _as_number(F.col(f"`{c}`")).isNull()).alias(f"b{i}")
+        for i, c in enumerate(df.columns)
+    ]).first()
+    out = []
+    for i, c in enumerate(df.columns):
+        numeric = stats[f"n{i}"] > 0 and stats[f"b{i}"] == 0
+        out.append(_as_number(F.col(f"`{c}`")).alias(c) if numeric else F.col(f"`{c}`"))
+    return df.select(*out)
+
+
+def list_folder(spark, folder: str, connection_type: str) -> DataFrame:
+    """Files of a folder readable by a file connection of the given type,
+    sorted by name, rank 1 being the default table.  Only file metadata is
+    read (the content column of the binary-file source is pruned)."""
+    exts = EXTENSIONS_BY_TYPE.get(connection_type, DEFAULT_EXTENSIONS)
+    files_df = (spark.read.format("binaryFile").load(folder)
+                .select("path", "length", "modificationTime")
+                .withColumn("file_name", F.element_at(F.split("path", "/"), -1)))
+    listed = files_df.where(_ext_match(F.col("file_name"), exts))
+    from pyspark.sql import Window
+    w = Window.orderBy("file_name")  # one folder's listing: bounded by the folder size
+    return listed.select("file_name", "path", "length", "modificationTime",
+                         F.row_number().over(w).alias("rank")).withColumn("is_default", F.col("rank") == 1)

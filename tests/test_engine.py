@@ -135,3 +135,43 @@ def test_approx_distinct_within_five_percent(spark, sf01):
     for r in jobs.approx_distinct_profile(spark, sf01).collect():
         e = exact[(r["table_name"], r["column_name"])]
         assert abs(r["approx_distinct"] - e) <= 0.05 * e, (r, e)
+
+
+def test_retired_and_digit_operations(spark):
+    from decimal import Decimal
+    src = spark.createDataFrame([("Apple", Decimal("112946.26"), 1.5), ("_x", Decimal("0.05"), 0.001),
+                                 (None, None, 1e7)], "s string, d decimal(12,2), f double")
+    v = _values(src, [Check("a", "s", "starts_with_check"), Check("b", "s", "ends_with_check"),
+                      Check("c", "d", "equals"), Check("e", "d", "equals_check"),
+                      Check("f", "d", "precision_check"), Check("g", "d", "scale_check"),
+                      Check("h", "f", "precision_check"), Check("i", "f", "scale_check"),
+                      Check("j", "s", "precision_check")])
+    assert v[("a", "starts_with_check")][0] == "2"   # 'A' and '_' lie in 'A'..'z'
+    assert v[("b", "ends_with_check")][0] == "2"
+    assert v[("c", "equals")][0] == "112946.31"
+    assert v[("e", "equals_check")][0] == "0.05"
+    assert v[("f", "precision_check")][0] == "8"
+    assert v[("g", "scale_check")][0] == "2"
+    assert v[("h", "precision_check")][0] == "8"     # 1e7 -> 8 digits, 0.001 -> 3
+    assert v[("i", "scale_check")][0] == "3"
+    assert v[("j", "precision_check")][0] == "ERROR"
+
+
+def test_delimited_file_reader(spark, scratch):
+    import os
+    from parity.sources.files import detect_delimiter, read_delimited
+    path = os.path.join(scratch, "in.txt")
+    with open(path, "w") as fh:  # made-up file for the test
+        fh.write("\n\nid;amount;name\n1;2,5;a\n\n2;3;b\n3;;c\n")
+    assert detect_delimiter(spark, path) == ";"
+    df = read_delimited(spark, path)
+    assert dict(df.dtypes) == {"id": "double", "amount": "double", "name": "string"}
+    assert sorted((r["id"], r["amount"]) for r in df.collect()) == [(1.0, 2.5), (2.0, 3.0), (3.0, None)]
+
+
+def test_catalog_names_and_sql_parameters(spark):
+    from parity.sources.tables import qualified_name, run_sql
+    assert qualified_name("t", "s", "c") == "`c`.`s`.`t`"
+    assert qualified_name("we`ird", "", None) == "`we``ird`"
+    r = run_sql(spark, "SELECT CAST(:d AS STRING) AS d", {"d": "2026-01-10T14:30"}).first()
+    assert r["d"] == "2026-01-10 14:30"
