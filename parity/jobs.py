@@ -477,6 +477,18 @@ def daily_count_recon(spark: SparkSession, base_dir: str) -> DataFrame:
     return rowcheck.daily_count_recon(s, t)
 
 
+def drift_explained(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text pair, keyed differences and how many cleaning explains."""
+    s, t = ledgers(spark, base_dir)
+    return rowcheck.drift_explained(s, t)
+
+
+def amount_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed amount differences by size band (cents drift vs real changes)."""
+    s, t = ledgers(spark, base_dir)
+    return rowcheck.amount_drift(s, t)
+
+
 # ---------------------------------------------------------------- sources
 
 def folder_file_listing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -496,3 +496,68 @@ SELECT COALESCE(s.g, t.g) AS txn_date, COALESCE(s.r, 0) AS source_rows, COALESCE
   COALESCE(s.r, 0) = COALESCE(t.r, 0) AND COALESCE(s.tot, 0) = COALESCE(t.tot, 0) AS is_match
 FROM s FULL OUTER JOIN t ON s.g IS NOT DISTINCT FROM t.g
 """
+
+
+# ---------------------------------------------------------------- drift diagnosis
+
+def _clean_text(c: Column) -> Column:
+    """The usual load-side cleaning: trim white space, upper-case, drop a
+    leading '#'."""
+    return F.regexp_replace(F.upper(F.regexp_replace(c, r"^\s+|\s+$", "")), "^#", "")
+
+
+def drift_explained(source: DataFrame, target: DataFrame, key: str = "txn_id",
+                    pairs: list[tuple[str, str]] | None = None,
+                    latest_by: str = "load_ts") -> DataFrame:
+    """Per text pair: keyed rows whose values differ, and how many of those
+    the usual cleaning (trim, upper-case, leading '#') explains.  Rows are
+    matched on the key against the latest target row, as in keyed_row_diff;
+    one aggregate over the joined pairs, no per-row output."""
+    pairs = pairs or TEXT_PAIRS
+    latest = (target.groupBy(_q(key).alias("k"))
+              .agg(F.max_by(F.struct(*[_q(b).alias(f"t{i}") for i, (_, b) in enumerate(pairs)]),
+                            _q(latest_by)).alias("t")))
+    s = source.select(_q(key).alias("k"), *[_q(a).alias(f"s{i}") for i, (a, _) in enumerate(pairs)])
+    j = s.join(latest, "k")
+    entries = []
+    for i, (a, b) in enumerate(pairs):
+        sv, tv = F.col(f"s{i}"), F.col(f"t.t{i}")
+        differs = ~sv.eqNullSafe(tv)
+        still = ~_clean_text(sv).eqNullSafe(_clean_text(tv))
+        entries.append(F.struct(F.lit(a).alias("source_column"), F.lit(b).alias("target_column"),
+                                differs.alias("differs"), (differs & still).alias("still")))
+    long = j.select(F.inline(F.array(*entries)))
+    return long.groupBy("source_column", "target_column").agg(
+        F.count_if("differs").alias("differing_rows"),
+        F.count_if(F.col("differs") & ~F.col("still")).alias("explained_by_cleaning"),
+        F.count_if("still").alias("unexplained"))
+
+
+def amount_drift(source: DataFrame, target: DataFrame, key: str = "txn_id",
+                 amount: str = "amount", latest_by: str = "load_ts") -> DataFrame:
+    """Keyed amount differences (latest target row) by size band: under one
+    unit (rounding or cents drift), under 100, larger, and one side null;
+    with the count and the summed absolute difference per band."""
+    latest = target.groupBy(_q(key).alias("k")).agg(
+        F.max_by(_q(amount), _q(latest_by)).alias("tv"))
+    j = source.select(_q(key).alias("k"), _q(amount).alias("sv")).join(latest, "k")
+    diff = F.abs(F.col("sv") - F.col("tv"))
+    band = (F.when(F.col("sv").isNull() != F.col("tv").isNull(), F.lit("one side null"))
+            .when(diff < 1, F.lit("under 1"))
+            .when(diff < 100, F.lit("under 100"))
+            .otherwise(F.lit("100 or more")))
+    return (j.where(~F.col("sv").eqNullSafe(F.col("tv")))
+            .groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.coalesce(F.sum(diff), F.lit(0)).cast("decimal(38,2)").alias("abs_difference")))
+
+
+AMOUNT_DRIFT_SQL = """
+WITH t AS (SELECT txn_id, arg_max(amount, load_ts) AS tv FROM ledger_tgt GROUP BY txn_id),
+j AS (SELECT s.amount AS sv, t.tv FROM ledger_src s JOIN t ON s.txn_id = t.txn_id
+      WHERE s.amount IS DISTINCT FROM t.tv)
+SELECT CASE WHEN (sv IS NULL) <> (tv IS NULL) THEN 'one side null' WHEN abs(sv - tv) < 1 THEN 'under 1'
+            WHEN abs(sv - tv) < 100 THEN 'under 100' ELSE '100 or more' END AS band,
+  COUNT(*) AS transactions, CAST(COALESCE(SUM(abs(sv - tv)), 0) AS DECIMAL(38,2)) AS abs_difference
+FROM j GROUP BY 1
+"""

@@ -71,6 +71,7 @@ ORACLE_SQL = {
     "flag_stream_trigger": flags.FLAG_STREAM_TRIGGER_SQL,
     "source_preview": browse.SOURCE_PREVIEW_SQL,
     "keyed_row_diff": rowcheck.KEYED_ROW_DIFF_SQL,
+    "amount_drift": rowcheck.AMOUNT_DRIFT_SQL,
     "run_search": history.RUN_SEARCH_SQL,
     "verdict_recompute": history.VERDICT_RECOMPUTE_SQL,
     "report_notification": reports.REPORT_NOTIFICATION_SQL,

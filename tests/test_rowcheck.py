@@ -93,3 +93,15 @@ def test_key_and_group_reconciliation(spark):
     src, tgt = _ledgers(spark)
     k = {r["txn_id"]: r["kind"] for r in rowcheck.key_reconciliation(src, tgt).collect()}
     assert k == {2: "repeated", 3: "repeated", 6: "extra_in_target"}
+
+
+def test_drift_explained_brute_force(spark):
+    import datetime as dt
+    t0 = dt.datetime(2025, 1, 1)
+    src = spark.createDataFrame([(1, "BR-1"), (2, "br-2 "), (3, "BR-3"), (4, None), (5, "BR-5")],
+                                "txn_id bigint, code string")
+    tgt = spark.createDataFrame([(1, "#BR-1", t0), (2, "BR-2", t0), (3, "BR-X", t0), (4, None, t0),
+                                 (5, "BR-5", t0), (5, "old", t0 - dt.timedelta(days=1))],
+                                "txn_id bigint, code string, load_ts timestamp_ntz")
+    r = rowcheck.drift_explained(src, tgt, pairs=[("code", "code")]).first()
+    assert (r["differing_rows"], r["explained_by_cleaning"], r["unexplained"]) == (3, 2, 1)
