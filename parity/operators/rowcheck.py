@@ -81,16 +81,14 @@ FROM g WHERE NOT in_t OR NOT in_s OR nd > 0
 def row_ci_multiset(source: DataFrame, target: DataFrame, source_col: str = "status",
                     target_col: str = "status") -> DataFrame:
     """Lower-cased values whose row counts differ between the sides; null is
-    a value of its own.  Each side is pre-aggregated before the join, so the
-    shuffle carries one row per distinct value, not per row."""
-    s = source.groupBy(F.lower(_q(source_col)).alias("v")).agg(F.count(F.lit(1)).alias("sc"))
-    t = target.groupBy(F.lower(_q(target_col)).alias("v2")).agg(F.count(F.lit(1)).alias("tc"))
-    j = s.join(t, s["v"].eqNullSafe(t["v2"]), "full_outer")
-    sc = F.coalesce(F.col("sc"), F.lit(0))
-    tc = F.coalesce(F.col("tc"), F.lit(0))
-    return (j.select(F.coalesce(F.col("v"), F.col("v2")).alias("value"),
-                     sc.alias("source_count"), tc.alias("target_count"),
-                     (sc - tc).alias("delta"))
+    a value of its own.  Both sides are tagged and unioned, then grouped once
+    by value: one shuffle carrying partially aggregated counts, no join."""
+    both = (source.select(F.lower(_q(source_col)).alias("value"), F.lit(True).alias("is_s"))
+            .unionByName(target.select(F.lower(_q(target_col)).alias("value"),
+                                       F.lit(False).alias("is_s"))))
+    g = both.groupBy("value").agg(F.count_if("is_s").alias("source_count"),
+                                  F.count_if(~F.col("is_s")).alias("target_count"))
+    return (g.withColumn("delta", F.col("source_count") - F.col("target_count"))
             .where(F.col("delta") != 0))
 
 
@@ -409,17 +407,17 @@ KEYED_ROW_DIFF_SQL = _diff_sql()
 
 def key_reconciliation(source: DataFrame, target: DataFrame, key: str = "txn_id") -> DataFrame:
     """Keys missing from the target, extra in the target, or repeated on
-    either side (row counts per side not (1, 1))."""
-    s = source.groupBy(_q(key).alias("k")).agg(F.count(F.lit(1)).alias("source_rows"))
-    t = target.groupBy(_q(key).alias("k2")).agg(F.count(F.lit(1)).alias("target_rows"))
-    j = s.join(t, s["k"].eqNullSafe(t["k2"]), "full_outer")
-    sr = F.coalesce(F.col("source_rows"), F.lit(0))
-    tr = F.coalesce(F.col("target_rows"), F.lit(0))
-    kind = (F.when(tr == 0, F.lit("missing_in_target")).when(sr == 0, F.lit("extra_in_target"))
+    either side (row counts per side not (1, 1)).  One grouped count over
+    both sides' keys, tagged by side: one shuffle, no join."""
+    both = (source.select(_q(key).alias(key), F.lit(True).alias("is_s"))
+            .unionByName(target.select(_q(key).alias(key), F.lit(False).alias("is_s"))))
+    g = both.groupBy(key).agg(F.count_if("is_s").alias("source_rows"),
+                              F.count_if(~F.col("is_s")).alias("target_rows"))
+    kind = (F.when(F.col("target_rows") == 0, F.lit("missing_in_target"))
+            .when(F.col("source_rows") == 0, F.lit("extra_in_target"))
             .otherwise(F.lit("repeated")))
-    return (j.select(F.coalesce(F.col("k"), F.col("k2")).alias(key), sr.alias("source_rows"),
-                     tr.alias("target_rows"), kind.alias("kind"))
-            .where(~((F.col("source_rows") == 1) & (F.col("target_rows") == 1))))
+    return (g.where(~((F.col("source_rows") == 1) & (F.col("target_rows") == 1)))
+            .select(key, "source_rows", "target_rows", kind.alias("kind")))
 
 
 KEY_RECONCILIATION_SQL = """
@@ -433,32 +431,29 @@ WHERE NOT (COALESCE(s.n, 0) = 1 AND COALESCE(t.n, 0) = 1)
 """
 
 
-def _group_totals(df: DataFrame, group: Column, amount: str, prefix: str) -> DataFrame:
-    return df.groupBy(group.alias(f"{prefix}_g")).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_rows"),
-        F.coalesce(F.sum(_q(amount)), F.lit(0)).cast("decimal(38,2)").alias(f"{prefix}_total"))
-
-
 def _grouped_recon(source: DataFrame, target: DataFrame, s_group: Column, t_group: Column,
                    amount: str = "amount") -> DataFrame:
-    s = _group_totals(source, s_group, amount, "source")
-    t = _group_totals(target, t_group, amount, "target")
-    j = s.join(t, s["source_g"].eqNullSafe(t["target_g"]), "full_outer")
-    zero = F.lit(0).cast("decimal(38,2)")
-    return j.select(
-        F.coalesce(F.col("source_g"), F.col("target_g")).alias("g"),
-        F.coalesce(F.col("source_rows"), F.lit(0)).alias("source_rows"),
-        F.coalesce(F.col("target_rows"), F.lit(0)).alias("target_rows"),
-        F.coalesce(F.col("source_total"), zero).alias("source_total"),
-        F.coalesce(F.col("target_total"), zero).alias("target_total"),
-    )
+    """Row counts and amount totals per group on both sides.  The sides are
+    tagged and unioned and grouped once: each task pre-aggregates its rows, so
+    one hot group is one partial row per task, and there is no join (a null
+    group is simply the group whose key is null)."""
+    amt = "decimal(38,2)"
+    both = (source.select(s_group.alias("g"), F.lit(True).alias("is_s"), _q(amount).cast(amt).alias("a"))
+            .unionByName(target.select(t_group.alias("g"), F.lit(False).alias("is_s"),
+                                       _q(amount).cast(amt).alias("a"))))
+    is_s = F.col("is_s")
+    zero = F.lit(0).cast(amt)
+    return both.groupBy("g").agg(
+        F.count_if(is_s).alias("source_rows"),
+        F.count_if(~is_s).alias("target_rows"),
+        F.coalesce(F.sum(F.when(is_s, F.col("a"))), zero).cast(amt).alias("source_total"),
+        F.coalesce(F.sum(F.when(~is_s, F.col("a"))), zero).cast(amt).alias("target_total"))
 
 
 def account_balance_recon(source: DataFrame, target: DataFrame, source_key: str = "account_id",
                           target_key: str = "acct_id") -> DataFrame:
     """Accounts whose row counts or amount totals differ between the sides
-    (a null account is its own group).  Each side is aggregated before the
-    join, so a hot account is just one partially-aggregated row."""
+    (a null account is its own group), including accounts on one side only."""
     g = _grouped_recon(source, target, _q(source_key), _q(target_key))
     return (g.where((F.col("source_rows") != F.col("target_rows"))
                     | (F.col("source_total") != F.col("target_total")))
