@@ -27,6 +27,7 @@ def test_batch_profile_agrees_with_profiles(spark, sf01):
 
 
 def test_jdbc_urls_and_default_ports(spark):
+    # made-up connections for the test
     rows = [(1, "pg", "postgresql", "db.example.test", None, "sales"),
             (2, "my", "mysql", "my.example.test", 3307, "crm"),
             (3, "ora", "oracle", "ora.example.test", None, "ORCL"),

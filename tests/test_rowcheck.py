@@ -31,6 +31,7 @@ def test_rank_within_groups_with_hot_group(spark):
 
 
 def _ledgers(spark):
+    # made-up ledger rows with case and padding drift, a repeated key and a target-only key
     src = spark.createDataFrame(
         [(1, "POSTED", 10.0), (2, "pending", None), (3, "Failed", 5.0), (4, None, 1.0),
          (5, " posted", 2.0)], "txn_id bigint, status string, amount double")
