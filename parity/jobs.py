@@ -311,13 +311,16 @@ def results_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run history with counters recomputed from stored verdicts, merged by
-    run_id into a new history table; returns the merged table."""
-    merged = history.run_totals_upsert(_t(spark, base_dir, "check_runs"),
-                                       _t(spark, base_dir, "check_results"))
+    """Copy the run history into a history table, merge counters recomputed
+    from the stored verdicts into it by run_id (twice: the merge is
+    idempotent), and return the merged counters."""
     path = fresh_work_path(spark, "run-history")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _t(spark, base_dir, "check_runs").write.parquet(path)
+    results = _t(spark, base_dir, "check_results")
+    sinks.upsert_run_totals(spark, path, results)
+    sinks.upsert_run_totals(spark, path, results)
+    return spark.read.parquet(path).select("run_id", "status", "total_checks", "passed_checks",
+                                           "failed_checks", "pass_rate")
 
 
 # ---------------------------------------------------------------- history & reports

@@ -243,6 +243,21 @@ def latest_verdicts(results: DataFrame) -> DataFrame:
     return g.select("run_id", "cm_id", "operation", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def merged_run_history(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """The whole run-history table with counters replaced from the latest
+    stored verdicts (runs without verdicts unchanged) and a pass_rate column;
+    every other column is kept as it is."""
+    merged = run_totals_upsert(runs, results).select(
+        F.col("run_id").alias("_r"), F.col("total_checks").alias("_t"),
+        F.col("passed_checks").alias("_p"), F.col("failed_checks").alias("_f"),
+        F.col("pass_rate").alias("_rate"))
+    j = runs.join(merged, runs["run_id"] == merged["_r"], "left")
+    cols = [F.col("_t").alias(c) if c == "total_checks" else F.col("_p").alias(c) if c == "passed_checks"
+            else F.col("_f").alias(c) if c == "failed_checks" else F.col(c)
+            for c in runs.columns if c != "pass_rate"]
+    return j.select(*cols, F.col("_rate").alias("pass_rate"))
+
+
 def run_totals_upsert(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Run history with counters recomputed from the latest stored verdicts;
     runs without verdicts keep their stored counters.  Recomputing from the

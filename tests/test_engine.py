@@ -175,3 +175,21 @@ def test_catalog_names_and_sql_parameters(spark):
     assert qualified_name("we`ird", "", None) == "`we``ird`"
     r = run_sql(spark, "SELECT CAST(:d AS STRING) AS d", {"d": "2026-01-10T14:30"}).first()
     assert r["d"] == "2026-01-10 14:30"
+
+
+def test_run_totals_merge_is_idempotent(spark, scratch):
+    from parity.plans import sinks
+    runs = spark.createDataFrame([(1, "completed", 5, 5, 0, "x"), (2, "failed", 3, 1, 2, "y")],
+                                 "run_id bigint, status string, total_checks int, passed_checks int, "
+                                 "failed_checks int, note string")
+    results = spark.createDataFrame(
+        [(10, 1, 7, "count", True), (11, 1, 8, "sum", False), (12, 1, 8, "sum", True)],
+        "result_id bigint, run_id bigint, cm_id bigint, operation string, is_match boolean")
+    path = f"{scratch}/history"
+    runs.write.parquet(path)
+    sinks.upsert_run_totals(spark, path, results)
+    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    sinks.upsert_run_totals(spark, path, results)
+    twice = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert once == twice
+    assert once == [(1, "completed", 2, 2, 0, "x", 100.0), (2, "failed", 3, 1, 2, "y", 33.3)]
