@@ -255,3 +255,17 @@ def list_folder(spark, folder: str, connection_type: str) -> DataFrame:
     w = Window.orderBy("file_name")  # one folder's listing: bounded by the folder size
     return listed.select("file_name", "path", "length", "modificationTime",
                          F.row_number().over(w).alias("rank")).withColumn("is_default", F.col("rank") == 1)
+
+
+def landed_table(spark, paths: dict[str, str], file_id: int) -> DataFrame:
+    """One ingested file as a table with its inferred column types: numeric
+    columns as double, the others as text, one row per data line.  Reads only
+    that file's partition of the cells table."""
+    cells = spark.read.parquet(paths["cells"]).where(F.col("file_id") == F.lit(file_id))
+    shape = spark.read.parquet(paths["shapes"]).where(F.col("file_id") == F.lit(file_id)).first()
+    numeric = set(shape["numeric_columns"] or []) if shape else set()
+    names = [r["column_name"] for r in cells.select("column_name", "col_idx").distinct()
+             .where(F.col("column_name").isNotNull()).orderBy("col_idx").collect()]
+    wide = cells.groupBy("line_no").pivot("column_name", names).agg(F.first("value"))
+    return wide.orderBy("line_no").select(*[
+        _as_number(F.col(f"`{n}`")).alias(n) if n in numeric else F.col(f"`{n}`") for n in names])

@@ -87,3 +87,10 @@ def test_shapes_match_brute_force_on_landed_table(spark, sf01):
     got = {r["file_id"]: (r["delimiter"], r["n_columns"], r["n_rows"], list(r["numeric_columns"]))
            for r in files.landed_file_shapes(df).collect()}
     assert got == want
+
+
+def test_landed_table_is_typed(spark, scratch):
+    paths = files.ingest_landed_files(_df(spark), os.path.join(scratch, "landed2"))
+    t = files.landed_table(spark, paths, 3)
+    assert dict(t.dtypes) == {"id": "double", "amount": "string", "note": "string"}
+    assert [r["amount"] for r in t.collect()] == ["1,5", "bad"]
