@@ -299,13 +299,14 @@ def scheduled_workflow_run(spark: SparkSession, base_dir: str,
 
 
 def results_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored verdicts, retries removed, written partitioned by run date
-    (see sinks.replace_run for rewriting one run); returns the written rows."""
+    """Stored verdicts, retries removed, appended to a results table
+    partitioned by run date (see sinks.replace_run for storing one run
+    again); returns the current rows of the table."""
     rows = history.results_sink_rows(_t(spark, base_dir, "check_results"),
                                      _t(spark, base_dir, "check_runs"))
     path = fresh_work_path(spark, "results-sink")
     sinks.write_results_by_date(rows, path)
-    return spark.read.parquet(path).select(
+    return sinks.read_results(spark, path).select(
         "result_id", "run_id", "run_date", "cm_id", "operation", "source_value", "target_value",
         "is_match", "difference")
 
@@ -315,11 +316,11 @@ def run_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     from the stored verdicts into it by run_id (twice: the merge is
     idempotent), and return the merged counters."""
     path = fresh_work_path(spark, "run-history")
-    _t(spark, base_dir, "check_runs").write.parquet(path)
+    sinks.write_version(_t(spark, base_dir, "check_runs"), path)
     results = _t(spark, base_dir, "check_results")
     sinks.upsert_run_totals(spark, path, results)
     sinks.upsert_run_totals(spark, path, results)
-    return spark.read.parquet(path).select("run_id", "status", "total_checks", "passed_checks",
+    return sinks.read_latest(spark, path).select("run_id", "status", "total_checks", "passed_checks",
                                            "failed_checks", "pass_rate")
 
 

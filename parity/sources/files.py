@@ -177,13 +177,14 @@ def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
       stays text when any value fails to parse;
     * ``quarantine``: files without any non-blank line, with the reason.
 
-    Returns the three paths.  Re-running overwrites them whole."""
+    Returns the paths.  ``out_dir`` must be a new folder: nothing stored is
+    ever overwritten."""
     paths = {k: f"{out_dir}/{k}" for k in ("raw", "cells", "quarantine", "shapes")}
     (files.select(F.regexp_replace("folder", "/", "_").alias("folder_key"), "file_name", "body")
-     .write.mode("overwrite").partitionBy("folder_key", "file_name").text(paths["raw"]))
+     .write.mode("errorifexists").partitionBy("folder_key", "file_name").text(paths["raw"]))
     parsed = parsed_files(files)
     shapes = landed_file_shapes(files)
-    shapes.write.mode("overwrite").parquet(paths["shapes"])
+    shapes.write.mode("errorifexists").parquet(paths["shapes"])
     cells = landed_cells(parsed)
     names = parsed.select(F.col("file_id").alias("_f"), "header")
     numeric = shapes.select(F.col("file_id").alias("_n"), "numeric_columns")
@@ -195,10 +196,10 @@ def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
                      F.when(F.array_contains("numeric_columns",
                                              F.try_element_at(F.col("header"), F.col("col_idx") + 1)),
                             _as_number(F.col("value"))).alias("number")))
-    typed.write.mode("overwrite").partitionBy("file_id").parquet(paths["cells"])
+    typed.write.mode("errorifexists").partitionBy("file_id").parquet(paths["cells"])
     (parsed.where(F.size("lines") == 0)
      .select("file_id", "folder", "file_name", F.lit("file has no lines").alias("reason"))
-     .write.mode("overwrite").parquet(paths["quarantine"]))
+     .write.mode("errorifexists").parquet(paths["quarantine"]))
     return paths
 
 

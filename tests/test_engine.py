@@ -124,7 +124,7 @@ def test_results_sink_replaces_one_run_only(spark, scratch):
     sinks.write_results_by_date(first, path)
     again = spark.createDataFrame([(4, 11, d, 1, "count", True), (5, 11, d, 2, "min", True)], schema)
     sinks.replace_run(spark, path, again)
-    got = sorted((r["run_id"], r["result_id"]) for r in spark.read.parquet(path).collect())
+    got = sorted((r["run_id"], r["result_id"]) for r in sinks.read_results(spark, path).collect())
     assert got == [(10, 1), (11, 4), (11, 5), (12, 3)]
 
 
@@ -186,10 +186,10 @@ def test_run_totals_merge_is_idempotent(spark, scratch):
         [(10, 1, 7, "count", True), (11, 1, 8, "sum", False), (12, 1, 8, "sum", True)],
         "result_id bigint, run_id bigint, cm_id bigint, operation string, is_match boolean")
     path = f"{scratch}/history"
-    runs.write.parquet(path)
+    sinks.write_version(runs, path)
     sinks.upsert_run_totals(spark, path, results)
-    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    once = sorted(tuple(r) for r in sinks.read_latest(spark, path).collect())
     sinks.upsert_run_totals(spark, path, results)
-    twice = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    twice = sorted(tuple(r) for r in sinks.read_latest(spark, path).collect())
     assert once == twice
     assert once == [(1, "completed", 2, 2, 0, "x", 100.0), (2, "failed", 3, 1, 2, "y", 33.3)]
