@@ -63,12 +63,20 @@ def checksums_long(df: DataFrame, texts: list[tuple[str, Column]]) -> DataFrame:
 
     Rows are unpivoted to (key, text) so the hash expression appears once in
     the generated code (a wide projection of dozens of MD5s makes methods too
-    large for the JIT), then grouped by key with map-side partial sums."""
+    large for the JIT), then grouped by key with map-side partial sums.  Every
+    key gets a row, also on an empty table (the MD5 of '0', zero counts)."""
+    spark = df.sparkSession
+    keys = spark.createDataFrame([(k,) for k, _ in texts], "key string")
     if not texts:
-        return df.sparkSession.createDataFrame(
-            [], "key string, checksum string, hashed_values bigint, n_rows bigint")
+        return keys.select("key", F.lit(None).cast("string").alias("checksum"),
+                           F.lit(0).cast("bigint").alias("hashed_values"),
+                           F.lit(0).cast("bigint").alias("n_rows"))
     pairs = F.array(*[F.struct(F.lit(k).alias("key"), t.cast("string").alias("v")) for k, t in texts])
     hashed = df.select(F.inline(pairs)).select("key", h31(F.col("v")).alias("h"))
-    return (hashed.groupBy("key")
-            .agg(checksum_of_sum(F.sum(F.col("h").cast("decimal(20,0)"))).alias("checksum"),
-                 F.count("h").alias("hashed_values"), F.count(F.lit(1)).alias("n_rows")))
+    sums = (hashed.groupBy(F.col("key").alias("_k"))
+            .agg(F.sum(F.col("h").cast("decimal(20,0)")).alias("_sum"),
+                 F.count("h").alias("_hv"), F.count(F.lit(1)).alias("_n")))
+    return (F.broadcast(keys).join(sums, F.col("key") == F.col("_k"), "left")
+            .select("key", checksum_of_sum(F.col("_sum")).alias("checksum"),
+                    F.coalesce("_hv", F.lit(0)).alias("hashed_values"),
+                    F.coalesce("_n", F.lit(0)).alias("n_rows")))

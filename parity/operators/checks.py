@@ -198,7 +198,7 @@ def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
         sums = checksum.checksums_long(df, [(k, text) for k, _, text in hashed])
         keys = spark.createDataFrame([(k, chk.key, chk.operation) for k, chk, _ in hashed],
                                      "key string, check_key string, operation string")
-        parts.append(F.broadcast(keys).join(sums, "key").select(
+        parts.append(F.broadcast(keys).join(sums, "key", "left").select(
             "check_key", "operation", F.col("checksum").alias("value"),
             F.lit(None).cast("string").alias("error")))
     if plain:

@@ -303,13 +303,12 @@ def ci_checksum(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, df in tables.items():
         cols = _string_columns(df)
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lower(_q(c)).alias("v"))
-                          for c in cols])
-        g = (df.select(F.inline(pairs)).select("column_name", "v", checksum.h31(F.col("v")).alias("h"))
-             .groupBy("column_name")
-             .agg(checksum.checksum_of_sum(F.sum(F.col("h").cast("decimal(20,0)"))).alias("ci_checksum"),
-                  F.min("v").alias("min_lower")))
-        frames.append(g.select(F.lit(table).alias("table_name"), "column_name", "ci_checksum", "min_lower"))
+        sums = checksum.checksums_long(df, [(c, F.lower(_q(c))) for c in cols])
+        mins = _per_column(table, df, cols, {"min_lower": lambda c: F.min(F.lower(_q(c)))},
+                           {"min_lower": "string"})
+        frames.append(sums.join(F.broadcast(mins), F.col("key") == F.col("column_name"))
+                      .select("table_name", "column_name", F.col("checksum").alias("ci_checksum"),
+                              "min_lower"))
     return _union(frames)
 
 
@@ -415,10 +414,13 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) ->
         entries = [F.struct(F.lit(c).alias("column_name"),
                             F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h"))
                    for c in df.columns]
-        frames.append(df.select(F.inline(F.array(*entries)))
-                      .groupBy("column_name")
-                      .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
-                      .select(F.lit(table).alias("table_name"), "column_name", "approx_distinct"))
+        est = (df.select(F.inline(F.array(*entries)))
+               .groupBy(F.col("column_name").alias("_c"))
+               .agg(F.approx_count_distinct("h", rsd).cast("double").alias("_a")))
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        frames.append(F.broadcast(names).join(est, F.col("column_name") == F.col("_c"), "left")
+                      .select(F.lit(table).alias("table_name"), "column_name",
+                              F.coalesce("_a", F.lit(0.0)).alias("approx_distinct")))
     return _union(frames)
 
 

@@ -193,3 +193,43 @@ def test_run_totals_merge_is_idempotent(spark, scratch):
     twice = sorted(tuple(r) for r in sinks.read_latest(spark, path).collect())
     assert once == twice
     assert once == [(1, "completed", 2, 2, 0, "x", 100.0), (2, "failed", 3, 1, 2, "y", 33.3)]
+
+
+def test_edge_tables(spark):
+    from decimal import Decimal
+    schema = "id bigint, d decimal(20,2), x double, s string"
+    empty = spark.createDataFrame([], schema)
+    ops = ["row_count", "count", "null_check", "sum", "min", "distinct_count", "duplicate_check",
+           "length_sum_check", "trim_check", "hash_validation"]
+    v = _values(empty, [Check(c, c, op) for c in ("id", "s") for op in ops
+                        if not (c == "s" and op == "sum")])
+    assert v[("id", "row_count")][0] == "0" and v[("id", "count")][0] == "0"
+    assert v[("id", "sum")][0] is None and v[("id", "min")][0] is None
+    assert v[("s", "length_sum_check")][0] == "0"
+    assert v[("s", "trim_check")][0] == "Not Found"
+    import hashlib
+    assert v[("s", "hash_validation")][0] == hashlib.md5(b"0").hexdigest()
+
+    big = 2 ** 53 + 1
+    rows = [(big, Decimal("0.10"), float("nan"), None), (big, Decimal("0.20"), float("inf"), None),
+            (1, None, 1.0, None)]
+    df = spark.createDataFrame(rows, schema)
+    v = _values(df, [Check("i", "id", "sum"), Check("d", "d", "sum"), Check("x", "x", "max"),
+                     Check("x2", "x", "distinct_count"), Check("s", "s", "null_check"),
+                     Check("s2", "s", "distinct_count"), Check("s3", "s", "duplicate_check")])
+    assert v[("i", "sum")][0] == str(2 * big + 1)          # exact, beyond double precision
+    assert v[("d", "sum")][0] == "0.30"
+    assert v[("x", "max")][0] == "Infinity"                # NaN ignored, infinity kept
+    assert v[("x2", "distinct_count")][0] == "3"           # NaN is one value
+    assert (v[("s", "null_check")][0], v[("s2", "distinct_count")][0],
+            v[("s3", "duplicate_check")][0]) == ("3", "0", "3")
+
+
+def test_single_row_unicode_pair(spark):
+    src = spark.createDataFrame([("Ünïcödé\tTAB ",)], "s string")
+    tgt = spark.createDataFrame([("ünïcödé\ttab ",)], "s string")
+    got = {r["operation"]: r["is_match"] for r in compare_sides(src, tgt, [
+        PairCheck("s", "s", op, i) for i, op in enumerate(
+            ["case_insensitive_check", "hash_validation", "length_sum_check", "trim_check"])]).collect()}
+    assert got == {"case_insensitive_check": True, "hash_validation": False,
+                   "length_sum_check": True, "trim_check": True}
