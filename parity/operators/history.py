@@ -188,7 +188,7 @@ def latest_runs(runs: DataFrame, mappings: DataFrame, n: int = 10) -> DataFrame:
         .orderBy(F.col("created_at").desc(), F.col("run_id").desc()).limit(n)
     m = mappings.select(F.col("mapping_id").alias("_m"), F.col("name").alias("mapping_name"))
     j = top.join(m, top["mapping_id"] == m["_m"], "left")
-    w = Window.orderBy(F.col("created_at").desc(), F.col("run_id").desc())
+    w = Window.orderBy(F.col("created_at").desc(), F.col("run_id").desc())  # over the n rows only
     return j.select(F.row_number().over(w).cast("int").alias("pos"), "run_id", "mapping_name",
                     "status", "trigger_type", "created_at")
 

@@ -55,7 +55,7 @@ def report_validation(results: DataFrame, runs: DataFrame, mappings: DataFrame,
          .join(m, F.col("mapping_id") == F.col("_m"), "left")
          .join(_pair_names(rules), F.col("cm_id") == F.col("_cm"), "left"))
     label = operation_label(F.col("operation"))
-    w = Window.orderBy("cm_id", "operation", "result_id")
+    w = Window.orderBy("cm_id", "operation", "result_id")  # one run's verdicts: a bounded set
     return j.select(
         F.row_number().over(w).cast("int").alias("line"), "result_id", "table_name", "column_name",
         F.concat(label, F.lit("_src = "), F.coalesce("source_value", F.lit("0"))).alias("source_label"),
@@ -214,7 +214,7 @@ def audit_filter(events: DataFrame, group: str, level: str | None = None,
         e = e.where(F.col("level") == level)
     top = e.select("id", "ts", "user_id", "action", "level") \
         .orderBy(F.col("ts").desc(), F.col("id").desc()).limit(limit)
-    w = Window.orderBy(F.col("ts").desc(), F.col("id").desc())
+    w = Window.orderBy(F.col("ts").desc(), F.col("id").desc())  # over the `limit` rows only
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "id", "ts", "user_id",
                       "action", "level")
 
