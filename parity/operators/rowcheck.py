@@ -528,6 +528,26 @@ def drift_explained(source: DataFrame, target: DataFrame, key: str = "txn_id",
         F.count_if("still").alias("unexplained"))
 
 
+def _drift_sql() -> str:
+    def clean(x: str) -> str:
+        return f"regexp_replace(upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')), '^#', '')"
+    parts = []
+    for a, b in TEXT_PAIRS:
+        d = f"s.{a} IS DISTINCT FROM t.{b}"
+        still = f"{clean('s.' + a)} IS DISTINCT FROM {clean('t.' + b)}"
+        parts.append(f"SELECT '{a}' AS source_column, '{b}' AS target_column, "
+                     f"COUNT(*) FILTER (WHERE {d}) AS differing_rows, "
+                     f"COUNT(*) FILTER (WHERE {d} AND NOT ({still})) AS explained_by_cleaning, "
+                     f"COUNT(*) FILTER (WHERE {d} AND {still}) AS unexplained "
+                     f"FROM ledger_src s JOIN t ON s.txn_id = t.txn_id")
+    latest = ("t AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY txn_id ORDER BY load_ts DESC) "
+              "AS rn FROM ledger_tgt) WHERE rn = 1)")
+    return "WITH " + latest + "\n" + "\nUNION ALL ".join(parts)
+
+
+DRIFT_EXPLAINED_SQL = _drift_sql()
+
+
 def amount_drift(source: DataFrame, target: DataFrame, key: str = "txn_id",
                  amount: str = "amount", latest_by: str = "load_ts") -> DataFrame:
     """Keyed amount differences (latest target row) by size band: under one

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from parity.operators import catalog, filters, history, profile, reports, rowcheck, rules, triggers
 from parity.plans import runs
-from parity.sources import browse, files
+from parity.sources import browse, files, jdbc
 from parity.streaming import flags
 
 # The ETL date trigger jobs look at: the latest date with a ready flag of a
@@ -72,6 +72,8 @@ ORACLE_SQL = {
     "source_preview": browse.SOURCE_PREVIEW_SQL,
     "keyed_row_diff": rowcheck.KEYED_ROW_DIFF_SQL,
     "amount_drift": rowcheck.AMOUNT_DRIFT_SQL,
+    "drift_explained": rowcheck.DRIFT_EXPLAINED_SQL,
+    "jdbc_source_scan": jdbc.JDBC_SCAN_PLANS_SQL,
     "run_search": history.RUN_SEARCH_SQL,
     "verdict_recompute": history.VERDICT_RECOMPUTE_SQL,
     "report_notification": reports.REPORT_NOTIFICATION_SQL,

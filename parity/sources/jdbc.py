@@ -87,3 +87,27 @@ def read_jdbc(spark: SparkSession, url: str, table: str, driver: str | None = No
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
     return reader.load()
+
+
+def _scan_plans_sql() -> str:
+    ports = " ".join(f"WHEN '{t}' THEN '{p}'" for t, p in DEFAULT_PORTS.items())
+    drivers = " ".join(f"WHEN '{t}' THEN '{d}'" for t, d in DRIVERS.items())
+    hp = f"host || ':' || COALESCE(CAST(port AS VARCHAR), CASE connection_type {ports} END)"
+    db = "COALESCE(database_name, '')"
+    files = ", ".join(f"'{t}'" for t in FILE_TYPES)
+    return f"""
+SELECT conn_id, name, connection_type,
+  CASE connection_type
+    WHEN 'postgresql' THEN 'jdbc:postgresql://' || {hp} || '/' || {db}
+    WHEN 'mysql' THEN 'jdbc:mysql://' || {hp} || '/' || {db}
+    WHEN 'db2' THEN 'jdbc:db2://' || {hp} || '/' || {db}
+    WHEN 'oracle' THEN 'jdbc:oracle:thin:@//' || {hp} || '/' || {db}
+    WHEN 'lakehouse' THEN 'jdbc:trino://' || {hp} || '/' || {db}
+    WHEN 'databricks' THEN 'jdbc:databricks://' || {hp} || '/default' END AS url,
+  COALESCE(driver, CASE connection_type {drivers} END) AS driver,
+  64 AS num_partitions, {FETCH_SIZE} AS fetch_size, is_active
+FROM data_links WHERE connection_type NOT IN ({files})
+"""
+
+
+JDBC_SCAN_PLANS_SQL = _scan_plans_sql()
