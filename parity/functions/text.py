@@ -18,17 +18,21 @@ DEFAULT_SUBSTRING = " "
 
 
 def timestamp_text(c: Column) -> Column:
-    """``yyyy-mm-dd HH:MM:SS`` plus ``.ffffff`` only when microseconds are set."""
-    frac = F.date_format(c, "SSSSSS")
-    return F.concat(
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-        F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-    )
+    """``yyyy-mm-dd HH:MM:SS`` plus ``.ffffff`` only when microseconds are set.
+
+    Built from the cast to text, which for zone-free timestamps involves no
+    time zone (``date_format`` would pass through the session zone and shift
+    wall-clock times that fall into a daylight-saving gap)."""
+    t = c.cast("string")
+    frac = F.rpad(F.substring(t, 21, 6), 6, "0")
+    return F.when(t.isNull(), F.lit(None).cast("string")).otherwise(F.concat(
+        F.substring(t, 1, 19),
+        F.when(F.length(t) > 19, F.concat(F.lit("."), frac)).otherwise(F.lit(""))))
 
 
 def timestamp_seconds_text(c: Column) -> Column:
     """``yyyy-mm-dd HH:MM:SS`` without fraction."""
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(c.cast("string"), 1, 19)
 
 
 def canonical_text(c: Column, dtype: T.DataType) -> Column:

@@ -50,9 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it to a shared folder")
     path = tempfile.mkdtemp(prefix="parity-work-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -93,3 +93,17 @@ def test_clean_date_param(spark):
     df = spark.createDataFrame(cases, "a string, b string")
     for r in df.select("b", clean_date_param(F.col("a")).alias("c")).collect():
         assert r["c"] == r["b"]
+
+
+def test_timestamp_text_ignores_session_zone(spark):
+    import datetime as dt
+    from parity.functions.text import timestamp_text
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30),), (dt.datetime(2024, 1, 1, 10, 0, 0, 10),)],
+                               "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(timestamp_text(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2024-03-10 02:30:00", "2024-01-01 10:00:00.000010"]
