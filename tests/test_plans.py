@@ -27,3 +27,16 @@ def test_range_filter_is_pushed_to_the_scan(spark, sf01):
 def test_text_profile_reads_one_scan_per_table(spark, sf01):
     plan = _plan(jobs.text_profile(spark, sf01))
     assert plan.count("FileScan parquet") == 2
+
+
+def test_grouped_reconciliations_shuffle_once(spark, sf01):
+    import re
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ["account_balance_recon", "daily_count_recon", "key_reconciliation", "row_ci_multiset"]:
+            df = getattr(jobs, name)(spark, sf01)
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            shuffles = len(re.findall(r"Exchange hashpartitioning", plan))
+            assert shuffles == 1 and "Join" not in plan, (name, plan)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
