@@ -91,35 +91,40 @@ def compare_sides(source: DataFrame, target: DataFrame, checks: list[PairCheck])
     else:
         joined = joined.withColumn("s_rows", F.lit(None).cast("string")) \
                        .withColumn("t_rows", F.lit(None).cast("string"))
-    return _verdicts(joined)
+    return _verdicts(joined, {m[5] for m in meta})
 
 
 def _with_rows_column(df: DataFrame, needed: bool) -> DataFrame:
     return df.withColumn("__rows__", F.lit(1)) if needed else df
 
 
-def _verdicts(j: DataFrame) -> DataFrame:
+def _verdicts(j: DataFrame, kinds: set[str]) -> DataFrame:
+    """Verdict columns; only the verdict kinds present among the checks are
+    built, which keeps the generated code (and its compile time) small."""
     sv, tv = F.col("sv"), F.col("tv")
-    exact = exact_verdict(sv, tv)
-    tol = recompute_verdict(F.col("operation"), sv, tv)
-    st, tt = normalized_type(sv), normalized_type(tv)
-    type_match = (st.base == tt.base) & (F.to_json(st.args) == F.to_json(tt.args))
-    sf, tf = sv.try_cast("bigint"), tv.try_cast("bigint")
-    rows_match = (sf == 0) & (tf == 0) & (F.col("s_rows") == F.col("t_rows"))
-    rows_diff = F.when(rows_match, F.lit("0")).otherwise((sf - tf).cast("string"))
     error = F.concat_ws("; ", F.col("se"), F.col("te"))
     has_error = F.col("se").isNotNull() | F.col("te").isNotNull()
     kind = F.col("kind")
-    is_match = (F.when(has_error, F.lit(False))
-                .when(kind == "type", type_match)
-                .when(kind == "rows", F.coalesce(rows_match, F.lit(False)))
-                .when(kind == "tolerance", tol.is_match)
-                .otherwise(exact.is_match))
-    difference = (F.when(has_error, F.lit("N/A"))
-                  .when(kind == "type", F.when(type_match, F.lit("0")).otherwise(F.lit("1")))
-                  .when(kind == "rows", rows_diff)
-                  .when(kind == "tolerance", tol.difference)
-                  .otherwise(exact.difference))
+    is_match = F.when(has_error, F.lit(False))
+    difference = F.when(has_error, F.lit("N/A"))
+    if "type" in kinds:
+        st, tt = normalized_type(sv), normalized_type(tv)
+        type_match = (st.base == tt.base) & (F.to_json(st.args) == F.to_json(tt.args))
+        is_match = is_match.when(kind == "type", type_match)
+        difference = difference.when(kind == "type", F.when(type_match, F.lit("0")).otherwise(F.lit("1")))
+    if "rows" in kinds:
+        sf, tf = sv.try_cast("bigint"), tv.try_cast("bigint")
+        rows_match = (sf == 0) & (tf == 0) & (F.col("s_rows") == F.col("t_rows"))
+        is_match = is_match.when(kind == "rows", F.coalesce(rows_match, F.lit(False)))
+        difference = difference.when(kind == "rows", F.when(rows_match, F.lit("0"))
+                                     .otherwise((sf - tf).cast("string")))
+    if "tolerance" in kinds:
+        tol = recompute_verdict(F.col("operation"), sv, tv)
+        is_match = is_match.when(kind == "tolerance", tol.is_match)
+        difference = difference.when(kind == "tolerance", tol.difference)
+    exact = exact_verdict(sv, tv)
+    is_match = is_match.otherwise(exact.is_match)
+    difference = difference.otherwise(exact.difference)
     return j.select(
         "cm_id", "source_column", "target_column", "operation",
         F.col("sv").alias("source_value"), F.col("tv").alias("target_value"),
