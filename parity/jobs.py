@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, filters, history, profile, reports, rowcheck, rules as rule_ops, triggers,
+    catalog, filters, history, loads, profile, reports, rowcheck, rules as rule_ops, triggers,
 )
 from parity.plans import runs, sinks
 from parity.session import fresh_work_path
@@ -374,6 +374,18 @@ def mapping_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.mapping_health(_t(spark, base_dir, "check_runs"), _t(spark, base_dir, "recon_mappings"))
 
 
+def run_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mapping, count, mean, median, 90th percentile and maximum duration
+    of its completed runs, in seconds."""
+    return history.run_duration_stats(_t(spark, base_dir, "check_runs"),
+                                      _t(spark, base_dir, "recon_mappings"))
+
+
+def late_load_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per warehouse load batch, rows loaded more than a day after posting."""
+    return loads.late_load_batches(_t(spark, base_dir, "ledger_tgt"))
+
+
 def _latest_result_run(results: DataFrame) -> int:
     return results.agg(F.max("run_id")).first()[0]
 

@@ -345,3 +345,24 @@ SELECT run_id, name, raw_value,
        ELSE raw_value END AS clean_value
 FROM v WHERE raw_value IS NOT NULL
 """
+
+
+def run_duration_stats(runs: DataFrame, mappings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per mapping, how long its completed runs took (completed_at -
+    started_at, seconds): count, mean, median and 90th percentile, maximum.
+    Percentiles come from a mergeable sketch (``percentile_approx``) whose
+    size is bounded by ``accuracy``, so a mapping holding most runs never has
+    its durations gathered in one task."""
+    secs = (F.unix_micros(F.col("completed_at").cast("timestamp"))
+            - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1_000_000.0)
+    done = runs.where((F.col("status") == "completed") & F.col("started_at").isNotNull()
+                      & F.col("completed_at").isNotNull()).select("mapping_id", secs.alias("s"))
+    g = done.groupBy(F.col("mapping_id").alias("_m")).agg(
+        F.count(F.lit(1)).alias("completed_runs"),
+        F.avg("s").alias("mean_seconds"),
+        F.percentile_approx("s", [0.5, 0.9], accuracy).alias("q"),
+        F.max("s").alias("max_seconds"))
+    m = mappings.select("mapping_id", "name")
+    return m.join(g, m["mapping_id"] == g["_m"]).select(
+        "mapping_id", "name", "completed_runs", "mean_seconds",
+        F.col("q")[0].alias("median_seconds"), F.col("q")[1].alias("p90_seconds"), "max_seconds")

@@ -4,7 +4,7 @@ run it on the same tables and compare."""
 
 from __future__ import annotations
 
-from parity.operators import catalog, filters, history, profile, reports, rowcheck, rules, triggers
+from parity.operators import catalog, filters, history, loads, profile, reports, rowcheck, rules, triggers
 from parity.plans import runs
 from parity.sources import browse, files, jdbc
 from parity.streaming import flags
@@ -72,6 +72,7 @@ ORACLE_SQL = {
     "source_preview": browse.SOURCE_PREVIEW_SQL,
     "keyed_row_diff": rowcheck.KEYED_ROW_DIFF_SQL,
     "amount_drift": rowcheck.AMOUNT_DRIFT_SQL,
+    "late_load_batches": loads.LATE_LOAD_BATCHES_SQL,
     "drift_explained": rowcheck.DRIFT_EXPLAINED_SQL,
     "jdbc_source_scan": jdbc.JDBC_SCAN_PLANS_SQL,
     "run_search": history.RUN_SEARCH_SQL,

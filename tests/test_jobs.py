@@ -82,3 +82,24 @@ def test_op_catalog_search_filters_text(spark, sf01):
     assert got and all("count" in " ".join([r["label"], r["operation"], r["logic"], r["on_match"],
                                             r["on_mismatch"]]).lower() for r in got)
     assert {r["category"] for r in got} == {"string"}
+
+
+def test_run_duration_stats_brute_force(spark, sf01):
+    import pyarrow.parquet as pq
+    import os
+    rows = pq.read_table(os.path.join(sf01, "check_runs.parquet")).to_pylist()
+    by_m = {}
+    for r in rows:
+        if r["status"] == "completed" and r["started_at"] and r["completed_at"]:
+            by_m.setdefault(r["mapping_id"], []).append((r["completed_at"] - r["started_at"]).total_seconds())
+    got = {r["mapping_id"]: r for r in jobs.run_duration_stats(spark, sf01).collect()}
+    assert set(got) == set(by_m)
+    for m, xs in by_m.items():
+        xs = sorted(xs)
+        g = got[m]
+        assert g["completed_runs"] == len(xs) and abs(g["max_seconds"] - xs[-1]) < 1e-6
+        assert abs(g["mean_seconds"] - sum(xs) / len(xs)) < 1e-6
+        for q, col in ((0.5, "median_seconds"), (0.9, "p90_seconds")):
+            assert g[col] in xs
+            below = sum(1 for x in xs if x < g[col])
+            assert below <= q * len(xs) <= below + xs.count(g[col]) + 1
