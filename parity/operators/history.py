@@ -228,7 +228,7 @@ SELECT m.mapping_id, m.name, COALESCE(g.n_runs, 0) AS n_runs, COALESCE(g.n_compl
 FROM recon_mappings m LEFT JOIN (
   SELECT mapping_id, COUNT(*) AS n_runs, COUNT(*) FILTER (WHERE status = 'completed') AS n_completed,
     COUNT(*) FILTER (WHERE status = 'failed') AS n_failed, MAX(created_at) AS last_run_at,
-    arg_max(status, (created_at, run_id)) AS last_status,
+    arg_max_null(status, (created_at, run_id)) AS last_status,
     AVG(CASE WHEN total_checks > 0 THEN passed_checks * 100.0 / total_checks END) AS avg_pass_rate
   FROM check_runs GROUP BY mapping_id) g ON g.mapping_id = m.mapping_id
 """
@@ -276,7 +276,7 @@ def run_totals_upsert(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 RUN_TOTALS_UPSERT_SQL = """
-WITH v AS (SELECT run_id, cm_id, operation, arg_max(is_match, result_id) AS is_match
+WITH v AS (SELECT run_id, cm_id, operation, arg_max_null(is_match, result_id) AS is_match
            FROM check_results GROUP BY run_id, cm_id, operation),
 c AS (SELECT run_id, COUNT(*) AS t, COUNT(*) FILTER (WHERE is_match) AS p FROM v GROUP BY run_id),
 j AS (SELECT r.run_id, r.status, CAST(COALESCE(c.t, r.total_checks) AS INTEGER) AS total_checks,

@@ -71,7 +71,7 @@ def _title_sql(x: str) -> str:
 
 REPORT_NOTIFICATION_SQL = f"""
 WITH r AS (SELECT * FROM check_results WHERE run_id = (SELECT MAX(run_id) FROM check_results)),
-n AS (SELECT cm_id, arg_min(source_column, rule_id) AS column_name FROM col_checks GROUP BY cm_id)
+n AS (SELECT cm_id, arg_min_null(source_column, rule_id) AS column_name FROM col_checks GROUP BY cm_id)
 SELECT r.result_id, COALESCE(n.column_name, 'None') || ' - ' || {_title_sql('r.operation')} AS rule_name,
   COALESCE(r.source_value, 'None') AS source_text, COALESCE(r.target_value, 'None') AS target_text,
   CASE WHEN r.is_match THEN 'PASSED' ELSE 'FAILED' END AS status,
@@ -85,7 +85,7 @@ def _report_validation_sql() -> str:
     label = f"(CASE r.operation {cases} ELSE {_title_sql('r.operation')} END)"
     return f"""
 WITH r AS (SELECT * FROM check_results WHERE run_id = (SELECT MAX(run_id) FROM check_results)),
-n AS (SELECT cm_id, arg_min(source_column, rule_id) AS column_name FROM col_checks GROUP BY cm_id)
+n AS (SELECT cm_id, arg_min_null(source_column, rule_id) AS column_name FROM col_checks GROUP BY cm_id)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY r.cm_id, r.operation, r.result_id) AS INTEGER) AS line, r.result_id,
   upper(m.source_table) AS table_name, n.column_name,
   {label} || '_src = ' || COALESCE(r.source_value, '0') AS source_label,

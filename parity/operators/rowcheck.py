@@ -389,7 +389,8 @@ def _diff_sql() -> str:
     for a, b in DIFF_PAIRS:
         k = kinds.get(a, "")
         if k == "double":
-            same = f"((s.{a} IS NULL AND t.{b} IS NULL) OR (isnan(s.{a}) AND isnan(t.{b})) OR s.{a} = t.{b})"
+            same = (f"COALESCE(s.{a} IS NOT DISTINCT FROM t.{b} OR (isnan(s.{a}) AND isnan(t.{b})), "
+                    f"FALSE)")
         else:
             same = f"s.{a} IS NOT DISTINCT FROM t.{b}"
         parts.append(f"SELECT s.txn_id, '{a}' AS source_column, {text('s.' + a, k)} AS source_value, "
@@ -568,7 +569,7 @@ def amount_drift(source: DataFrame, target: DataFrame, key: str = "txn_id",
 
 
 AMOUNT_DRIFT_SQL = """
-WITH t AS (SELECT txn_id, arg_max(amount, load_ts) AS tv FROM ledger_tgt GROUP BY txn_id),
+WITH t AS (SELECT txn_id, arg_max_null(amount, load_ts) AS tv FROM ledger_tgt GROUP BY txn_id),
 j AS (SELECT s.amount AS sv, t.tv FROM ledger_src s JOIN t ON s.txn_id = t.txn_id
       WHERE s.amount IS DISTINCT FROM t.tv)
 SELECT CASE WHEN (sv IS NULL) <> (tv IS NULL) THEN 'one side null' WHEN abs(sv - tv) < 1 THEN 'under 1'
