@@ -3,9 +3,9 @@
 Every check becomes a Spark aggregate expression.  All checks of one side are
 evaluated together: the plain aggregates in one ``agg`` (one scan), each
 distinct count in its own single-column aggregate, and all checksums in one
-long-form aggregate; the parts are unioned, so Spark runs them as one job.  Results come back in long form
-``(check_key, operation, value)`` with the value as text, which is how
-verdicts are stored.
+long-form aggregate; the parts are unioned, so Spark runs them as one job.
+Results come back in long form ``(check_key, operation, value)`` with the
+value as text, which is how verdicts are stored.
 """
 
 from __future__ import annotations
@@ -171,7 +171,7 @@ def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
     schema = "check_key string, operation string, value string, error string"
     parts: list[DataFrame] = []
     literal_rows = []
-    plain: list[tuple[str, str, Column]] = []
+    plain: list[tuple[str, str, str, Column]] = []
     distinct_cols: dict[str, list[Check]] = {}
     hashed: list[tuple[str, Check, Column]] = []
     for i, chk in enumerate(checks):
