@@ -196,7 +196,11 @@ def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
                      F.when(F.array_contains("numeric_columns",
                                              F.try_element_at(F.col("header"), F.col("col_idx") + 1)),
                             _as_number(F.col("value"))).alias("number")))
-    typed.write.mode("errorifexists").partitionBy("file_id").parquet(paths["cells"])
+    # range partitioning on (file_id, line_no): one output file per landed
+    # file, while a very large file is still split over several tasks
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (typed.repartitionByRange(n, "file_id", "line_no", "col_idx")
+     .write.mode("errorifexists").partitionBy("file_id").parquet(paths["cells"]))
     (parsed.where(F.size("lines") == 0)
      .select("file_id", "folder", "file_name", F.lit("file has no lines").alias("reason"))
      .write.mode("errorifexists").parquet(paths["quarantine"]))
