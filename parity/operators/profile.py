@@ -130,7 +130,8 @@ def numeric_aggregates(tables: dict[str, DataFrame],
 
         frames.append(_per_column(table, df, cols, {
             "sum_value": lambda c: F.sum(clean(c)),
-            "avg_value": lambda c: F.avg(clean(c)),
+            # exact sum over the count, divided once in double
+            "avg_value": lambda c: F.sum(clean(c)).cast("double") / F.count(clean(c)),
             "min_value": lambda c: F.min(clean(c)),
             "max_value": lambda c: F.max(clean(c)),
             "range_count": lambda c: F.count_if(clean(c) >= F.lit(0)),
@@ -149,7 +150,8 @@ WITH v AS (
 )
 SELECT table_name, column_name,
   CASE WHEN column_name = 'amount' THEN CAST(SUM(d) AS DOUBLE) ELSE SUM(x) END AS sum_value,
-  CASE WHEN column_name = 'amount' THEN CAST(SUM(d) AS DOUBLE) / NULLIF(COUNT(d), 0) ELSE AVG(x) END AS avg_value,
+  CASE WHEN column_name = 'amount' THEN CAST(SUM(d) AS DOUBLE) / NULLIF(COUNT(d), 0)
+       ELSE SUM(x) / NULLIF(COUNT(x), 0) END AS avg_value,
   MIN(x) AS min_value, MAX(x) AS max_value,
   COUNT(*) FILTER (WHERE x >= 0) AS range_count
 FROM v GROUP BY table_name, column_name
