@@ -40,3 +40,15 @@ def test_grouped_reconciliations_shuffle_once(spark, sf01):
             assert shuffles == 1 and "Join" not in plan, (name, plan)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_plain_checks_scan_each_side_once(spark, sf01):
+    from parity.plans.engine import PairCheck, compare_sides
+    from parity.sources.tables import ledgers
+    s, t = ledgers(spark, sf01)
+    checks = [PairCheck(a, b, op) for a, b in [("amount", "amount"), ("status", "status"),
+                                               ("txn_date", "txn_date")]
+              for op in ["count", "null_check", "row_count", "min", "max"]]
+    plan = _plan(compare_sides(s, t, checks))
+    assert plan.count("FileScan parquet") == 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
