@@ -233,3 +233,16 @@ def test_single_row_unicode_pair(spark):
             ["case_insensitive_check", "hash_validation", "length_sum_check", "trim_check"])]).collect()}
     assert got == {"case_insensitive_check": True, "hash_validation": False,
                    "length_sum_check": True, "trim_check": True}
+
+
+def test_snapshot_keeps_only_current_rows(spark, scratch):
+    import datetime as dt
+    from parity.plans import sinks
+    d = dt.date(2025, 3, 1)
+    schema = "result_id bigint, run_id bigint, run_date date, cm_id bigint, operation string, is_match boolean"
+    path = f"{scratch}/results"
+    sinks.write_results_by_date(spark.createDataFrame([(1, 10, d, 1, "count", True)], schema), path)
+    sinks.replace_run(spark, path, spark.createDataFrame([(2, 10, d, 1, "count", False)], schema))
+    sinks.snapshot_results(spark, path, f"{scratch}/compact")
+    raw = spark.read.parquet(f"{scratch}/compact")
+    assert [(r["result_id"], r["is_match"]) for r in raw.collect()] == [(2, False)]
