@@ -1,9 +1,10 @@
 """Aggregate checks: one value per column and operation on one side.
 
 Every check becomes a Spark aggregate expression.  All checks of one side are
-evaluated together: the plain aggregates in one ``agg`` (one scan), each
-distinct count in its own single-column aggregate, and all checksums in one
-long-form aggregate; the parts are unioned, so Spark runs them as one job.
+evaluated together: the plain aggregates in one ``agg`` (one scan), the
+distinct counts in aggregates of up to MAX_DISTINCT_PER_AGG columns, and all
+checksums in one long-form aggregate; the parts are unioned, so Spark runs
+them as one job.
 Results come back in long form ``(check_key, operation, value)`` with the
 value as text, which is how verdicts are stored.
 """
@@ -33,13 +34,12 @@ EXECUTABLE_OPERATIONS = set(KNOWN_OPERATIONS) | set(RETIRED_OPERATIONS) | set(DI
 
 DISTINCT_OPS = {"distinct_count", "unique_check", "duplicate_check"}
 HASH_OPS = {"case_insensitive_check", "hash_validation"}
-# Distinct columns sharing one aggregate.  Several count_distinct in one
-# aggregate make Spark replicate every row once per column (an Expand); one
-# aggregate per column instead reads just that column (parquet column
-# pruning, so all of them together read the table once), keys a plain
-# codegen'd hash aggregate on it and shuffles only its partially
-# de-duplicated values.  Measured faster than sharing.
-MAX_DISTINCT_PER_AGG = 1
+# Distinct columns sharing one aggregate.  Spark evaluates several
+# count_distinct in one aggregate by replicating each row once per distinct
+# column (an Expand) and de-duplicating map-side; sharing keeps the number of
+# scans and stages small, the cap bounds the replication factor.  Measured
+# at sf0.1: one shared aggregate beat one aggregate per column (fewer stages).
+MAX_DISTINCT_PER_AGG = 8
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)

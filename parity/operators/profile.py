@@ -1,8 +1,8 @@
 """Column profiles of whole tables: counts, numeric and date extremes, text
 measures, checksums, parameterised substring/pattern failures.
 
-Every profile is a single aggregate per table (distinct counts one
-column-pruned aggregate per column, see :mod:`parity.operators.checks`),
+Every profile is a single aggregate per table (distinct counts in shared
+aggregates of up to eight columns, see :mod:`parity.operators.checks`),
 unpivoted to one row per (table, column) with ``inline``.  Input is a mapping of table name to
 DataFrame, so the same profile runs on files, catalog tables or JDBC reads.
 """

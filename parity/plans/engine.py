@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from parity.functions.types import normalized_type
 from parity.functions.verdict import exact_verdict, recompute_verdict
 from parity.operators.checks import EXACT_NUMERIC_TYPES, Check, side_values
+from parity.session import spread
 
 ROW_LEVEL_OPS = {"pattern_match", "contains_check"}
 COUNT_OPS = {"count", "row_count", "null_check", "distinct_count", "duplicate_check",
@@ -72,8 +73,8 @@ def compare_sides(source: DataFrame, target: DataFrame, checks: list[PairCheck])
     if needs_rows:
         src_checks.append(Check("__rows__", "__rows__", "row_count"))
         tgt_checks.append(Check("__rows__", "__rows__", "row_count"))
-    s = side_values(_with_rows_column(source, needs_rows), src_checks)
-    t = side_values(_with_rows_column(target, needs_rows), tgt_checks)
+    s = side_values(_with_rows_column(spread(source), needs_rows), src_checks)
+    t = side_values(_with_rows_column(spread(target), needs_rows), tgt_checks)
     meta_df = spark.createDataFrame(
         meta, "check_key string, cm_id bigint, source_column string, target_column string, "
               "operation string, kind string")
