@@ -87,7 +87,11 @@ def spread(df):
     is one split), so CPU-heavy per-row work such as hashing runs in
     parallel.  Large inputs already have many splits and are returned as
     they are: no shuffle is added at scale."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API keep their input as it is
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
