@@ -52,3 +52,12 @@ def test_plain_checks_scan_each_side_once(spark, sf01):
     plan = _plan(compare_sides(s, t, checks))
     assert plan.count("FileScan parquet") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_spread_only_touches_small_inputs(spark):
+    from parity.session import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread(many) is many
