@@ -20,6 +20,7 @@ from parity.functions.text import (
 )
 from parity.operators.checks import MAX_DISTINCT_PER_AGG, applicable_checks, side_values
 from parity.functions.types import type_category_py
+from parity.session import spread
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -416,7 +417,7 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) ->
         entries = [F.struct(F.lit(c).alias("column_name"),
                             F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h"))
                    for c in df.columns]
-        est = (df.select(F.inline(F.array(*entries)))
+        est = (spread(df).select(F.inline(F.array(*entries)))
                .groupBy(F.col("column_name").alias("_c"))
                .agg(F.approx_count_distinct("h", rsd).cast("double").alias("_a")))
         names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
