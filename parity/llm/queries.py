@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parity.llm.decontaminate import find_leaks
 from parity.llm.language_model import score_texts
+from parity.llm.simhash import near_duplicates
 from parity.sources.tables import read_table
 
 
@@ -17,3 +19,15 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document with a model learned from six sevenths of them."""
     return score_texts(read_table(spark, base_dir, "documents"), id_remainder(7) == 2)
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark passages of ten words in every document."""
+    found = find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
