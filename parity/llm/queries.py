@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.llm.decontaminate import find_leaks
 from parity.llm.language_model import score_texts
+from parity.llm.licenses import PLAIN_NOTICES, find_notices
+from parity.llm.neighbours import nearest
+from parity.llm.sentencepiece import PieceModel, decode_ids, encode_texts
 from parity.llm.simhash import near_duplicates
+from parity.llm.toxicity import score_toxicity, train_on
+from parity.llm.warc import archive_round_trip
 from parity.sources.tables import read_table
 
 
@@ -31,3 +38,48 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     found = find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices of every document: those found word for word, and all."""
+    found = find_notices(read_table(spark, base_dir, "documents"))
+    plain = F.filter("matches", lambda m: (m.edits == 0) & m.notice.isin([n.words for n in PLAIN_NOTICES]))
+    labels = lambda c: F.concat_ws(",", F.array_sort(F.array_distinct(F.col(c)["label"])))
+    closest = F.array_max(F.transform("matches", lambda m: 1 - m.edits / F.length(m.notice)))
+    return found.withColumn("plain", plain).select(
+        "doc_id", "n_words", F.size("plain").cast("long").alias("n_base"),
+        F.array_min(F.col("plain")["first_word"]).alias("first_word"),
+        F.array_max(F.col("plain")["first_word"]).alias("last_word"),
+        labels("plain").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(closest, F.lit(0.0)).alias("score"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train_on(docs, read_table(spark, base_dir, "labels"), id_remainder(5) != 0)
+    # The text is needed for scoring only and leaves the result right after it.
+    return score_toxicity(docs, model).select(
+        "doc_id", (F.coalesce(id_remainder(5), F.lit(1)) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors to every vector whose id is divisible by 50."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def tokenized_documents(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document and the text they decode to, as digests.
+    The model is ``piece_bpe_32k.model`` in $TOKENIZER_DIR unless given."""
+    model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = decode_ids(encode_texts(read_table(spark, base_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives."""
+    return archive_round_trip(read_table(spark, base_dir, "pages")).drop("payload")
