@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.llm.decontaminate import find_leaks
+from parity.llm.html_text import extract_text, train_labeller
 from parity.llm.language_model import score_texts
 from parity.llm.licenses import PLAIN_NOTICES, find_notices
 from parity.llm.neighbours import nearest
+from parity.llm.secret_scan import labelled_findings, list_findings, train_forest
 from parity.llm.sentencepiece import PieceModel, decode_ids, encode_texts
 from parity.llm.simhash import near_duplicates
 from parity.llm.toxicity import score_toxicity, train_on
@@ -56,12 +58,11 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, base_dir, "documents")
     model = train_on(docs, read_table(spark, base_dir, "labels"), id_remainder(5) != 0)
-    # The text is needed for scoring only and leaves the result right after it.
     return score_toxicity(docs, model).select(
-        "doc_id", (F.coalesce(id_remainder(5), F.lit(1)) == 0).alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,3 +84,14 @@ def tokenized_documents(spark: SparkSession, base_dir: str, model_path: str | No
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page as read back from WARC archives."""
     return archive_round_trip(read_table(spark, base_dir, "pages")).drop("payload")
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every secret-like string in the documents, and whether it is a secret."""
+    docs = read_table(spark, base_dir, "documents")
+    return list_findings(docs, train_forest(labelled_findings(spark)))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, base_dir, "pages"), train_labeller())

@@ -188,17 +188,32 @@ def train_on(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int
     return train(text_bytes(rows.column("text")), rows.column("toxic").to_numpy() == 1)
 
 
+def _scorer(model: ToxicityModel) -> ToxicityModel:
+    return ToxicityModel(model.weight.astype(np.float32), model.bias, model.width)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The columns of ``docs`` with ``toxicity``, the probability that the
-    text is toxic.  Whole texts are read.  Null and empty texts, and texts
-    without words, get the model's score of a neutral passage."""
-    weight, bias, width = model.weight.astype(np.float32), model.bias, model.width
-    schema = docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema
+    """doc_id and score, the probability that the text is toxic, of every row
+    of ``docs(doc_id, text)``.  Whole texts are read.  Null and empty texts,
+    and texts without words, get the model's score of a neutral passage;
+    repeated rows and null ids stay and other columns are ignored."""
+    own = _scorer(model)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.record_batch([batch.column("doc_id"), pa.array(own.scores(text_bytes(batch.column("text"))))],
+                                  names=["doc_id", "score"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(scan, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all columns."""
+    own = _scorer(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ToxicityModel(weight, bias, width)
         for batch in text_slices(batches):
-            scores = own.scores(text_bytes(batch.column("text").cast(pa.binary())))
-            yield batch.append_column("toxicity", pa.array(scores))
+            yield batch.filter(pa.array(own.scores(text_bytes(batch.column("text").cast(pa.binary()))) < threshold))
 
-    return docs.drop("toxicity").mapInArrow(scan, schema)
+    return docs.mapInArrow(scan, docs.schema)
