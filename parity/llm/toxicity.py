@@ -172,8 +172,8 @@ def train(texts: list[bytes], toxic: np.ndarray, width: int = 32, dim: int = 8,
     return ToxicityModel(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]), width)
 
 
-def train_on(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 2000,
-             longest: int = 1 << 16) -> ToxicityModel:
+def train_on(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500,
+             longest: int = 1 << 15) -> ToxicityModel:
     """A model from labelled documents: ``labels(doc_id, toxic)`` where
     ``usable`` holds.  Learns from a fixed pseudo-random sample of at most
     ``per_class`` documents of each class and ``longest`` bytes each, which
