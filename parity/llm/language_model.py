@@ -299,7 +299,7 @@ def _score(order: int, buckets: int, train_tokens: int, vocabulary: int, train_d
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = 2, prior: float = 500.0,
-                chunk_tokens: int = 3_000_000) -> DataFrame:
+                chunk_tokens: int = 2_000_000) -> DataFrame:
     """Log10-probability of every text of ``docs(doc_id, text)`` under a model
     learned from the rows where ``held_out`` is not true.
 
@@ -326,4 +326,4 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, prior: float
     vocabulary = totals.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     parts = chunks.unionByName(totals, allowMissingColumns=True)
     scorer = _score(order, buckets, train_tokens, vocabulary, train_docs, prior)
-    return parts.repartition(buckets, "chunk").groupBy("chunk").applyInArrow(scorer, _SCORES)
+    return parts.repartition(4 * buckets, "chunk").groupBy("chunk").applyInArrow(scorer, _SCORES)

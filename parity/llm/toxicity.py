@@ -147,6 +147,9 @@ def train(texts: list[bytes], toxic: np.ndarray, width: int = 32, dim: int = 8,
         top = by[np.flatnonzero(np.append(np.diff(text[by]) > 0, True))]
         lo, hi = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         lo[text[top]], hi[text[top]] = a[top], b[top]
+        # Some clean passages are cut short: a text of few words is not toxic for want of others.
+        short = ~toxic & (rng.random(len(texts)) < 0.25)
+        hi[short] = np.minimum(hi, lo + rng.integers(0, width, len(texts)))[short]
         for batch in np.array_split(rng.permutation(usable), max(1, len(usable) // 128)):
             size = hi[batch] - lo[batch]
             word = token[_gather(lo[batch], size)]
