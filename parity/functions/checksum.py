@@ -65,9 +65,7 @@ def checksums_long(df: DataFrame, texts: list[tuple[str, Column]]) -> DataFrame:
     the generated code (a wide projection of dozens of MD5s makes methods too
     large for the JIT), then grouped by key with map-side partial sums.  Every
     key gets a row, also on an empty table (the MD5 of '0', zero counts)."""
-    from parity.session import spread
     spark = df.sparkSession
-    df = spread(df)
     keys = spark.createDataFrame([(k,) for k, _ in texts], "key string")
     if not texts:
         return keys.select("key", F.lit(None).cast("string").alias("checksum"),

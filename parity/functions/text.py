@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 # digits, underscore, hyphen, dot, white space and '@', whole value.
 DEFAULT_PATTERN = r"^[a-zA-Z0-9_\-\.\s@]+$"
 
+# The same test for matching: unlike '$', its end does not let a last line break pass.
+WHOLE_DEFAULT_PATTERN = DEFAULT_PATTERN.removesuffix("$") + r"\z"
+
 # Default pattern of the row-level pattern check.
 DEFAULT_ROW_PATTERN = r"^[a-zA-Z\s]+$"
 

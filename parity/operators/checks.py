@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions import checksum
 from parity.functions.text import (
-    DEFAULT_PATTERN, DEFAULT_SUBSTRING, canonical_text, contains_literal,
+    DEFAULT_PATTERN, DEFAULT_SUBSTRING, WHOLE_DEFAULT_PATTERN, canonical_text, contains_literal,
     first_char_between_a_and_z, last_char_between_a_and_z, timestamp_text,
 )
 from parity.functions.types import APPLICABLE_OPS, KNOWN_OPERATIONS, type_category_py
@@ -90,6 +90,17 @@ def check_error(check: Check, dtype: T.DataType | None) -> str | None:
     return None
 
 
+def _pattern_error(spark: SparkSession, check: Check) -> str | None:
+    """Why a user's pattern cannot run, found before the table is read."""
+    if check.operation != "pattern_match" or not check.param or not check.param.strip():
+        return None
+    try:
+        spark.range(1).select(F.lit("").rlike(check.param)).collect()
+    except Exception as error:  # whatever the engine reports about the pattern
+        return f"invalid pattern {check.param}: {str(error).splitlines()[0]}"
+    return None
+
+
 def hash_text(op: str, c: Column, dtype: T.DataType) -> Column:
     """The text a checksum check hashes: lower-cased for the case-insensitive
     check, canonical otherwise.  All checksum checks of a side are evaluated
@@ -120,7 +131,7 @@ def plain_aggregate(check: Check, c: Column, dtype: T.DataType) -> Column:
     if op in ("length_sum_check", "sum_length"):
         return F.coalesce(F.sum(F.length(c.cast("string"))), F.lit(0)).cast("string")
     if op == "regex_check":
-        return F.count_if(c.cast("string").rlike(DEFAULT_PATTERN)).cast("string")
+        return F.count_if(c.cast("string").rlike(WHOLE_DEFAULT_PATTERN)).cast("string")
     if op == "range_check":
         return F.count_if(_not_nan(c, dtype) >= F.lit(0)).cast("string")
     if op == "trim_check":
@@ -177,7 +188,7 @@ def side_values(df: DataFrame, checks: list[Check]) -> DataFrame:
     for i, chk in enumerate(checks):
         found = types_by_lower.get(chk.column.lower())
         name, dtype = found if found else (chk.column, None)
-        err = check_error(chk, dtype)
+        err = check_error(chk, dtype) or _pattern_error(spark, chk)
         if err:
             literal_rows.append((chk.key, chk.operation, "ERROR", err))
             continue

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parity.functions.dates import (
-    COMPARISON_OPS, as_timestamp, clean_date_param_py, compare, resolve_filter_columns,
+    COMPARISON_OPS, as_timestamp, clean_date_param_py, compare, compare_column,
+    resolve_filter_columns,
 )
 
 # Expressions per aggregate when counting many filters in one pass.
@@ -66,14 +67,11 @@ def date_filter_range(source: DataFrame, date_column: str = "posted_at",
         raise ValueError("range operators must be >=/> and <=/<")
     if start is not None and end is not None and clean_date_param_py(start) > clean_date_param_py(end):
         raise ValueError(f"range start {start} is after end {end}")
-    d = _q(date_column).cast("timestamp_ntz")
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & compare(d, op_start, as_timestamp(F.lit(start)))
-    if end is not None:
-        cond = cond & compare(d, op_end, as_timestamp(F.lit(end)))
-    cond = F.coalesce(cond, F.lit(False))
-    return source.agg(F.count_if(cond).alias("rows"), _total(cond, amount).alias("total"))
+    dtype = dict(source.dtypes)[date_column]
+    for op, value in ((op_start, start), (op_end, end)):
+        if value is not None:
+            source = source.where(compare_column(date_column, dtype, op, value))
+    return source.agg(F.count("*").alias("rows"), _total(F.lit(True), amount).alias("total"))
 
 
 DATE_FILTER_RANGE_SQL = """

@@ -15,12 +15,11 @@ from pyspark.sql import types as T
 
 from parity.functions import checksum
 from parity.functions.text import (
-    DEFAULT_PATTERN, DEFAULT_SUBSTRING, canonical_text, contains_literal,
+    DEFAULT_PATTERN, DEFAULT_SUBSTRING, WHOLE_DEFAULT_PATTERN, canonical_text, contains_literal,
     first_char_between_a_and_z, last_char_between_a_and_z,
 )
 from parity.operators.checks import MAX_DISTINCT_PER_AGG, applicable_checks, side_values
 from parity.functions.types import type_category_py
-from parity.session import spread
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -211,7 +210,7 @@ def text_profile(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(_per_column(table, df, _string_columns(df), {
             "length_sum": lambda c: F.coalesce(F.sum(F.length(_q(c))), F.lit(0)),
             "trim_count": lambda c: F.count_if(_q(c) != F.trim(_q(c))),
-            "pattern_count": lambda c: F.count_if(_q(c).rlike(DEFAULT_PATTERN)),
+            "pattern_count": lambda c: F.count_if(_q(c).rlike(WHOLE_DEFAULT_PATTERN)),
             "starts_count": lambda c: F.count_if(first_char_between_a_and_z(_q(c))),
             "ends_count": lambda c: F.count_if(last_char_between_a_and_z(_q(c))),
         }, {"length_sum": "bigint", "trim_count": "bigint", "pattern_count": "bigint",
@@ -417,7 +416,7 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) ->
         entries = [F.struct(F.lit(c).alias("column_name"),
                             F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h"))
                    for c in df.columns]
-        est = (spread(df).select(F.inline(F.array(*entries)))
+        est = (df.select(F.inline(F.array(*entries)))
                .groupBy(F.col("column_name").alias("_c"))
                .agg(F.approx_count_distinct("h", rsd).cast("double").alias("_a")))
         names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")

@@ -178,11 +178,6 @@ FROM b
 
 # ---------------------------------------------------------------- first failures
 
-# Up to this many candidates, their row numbers are counted in one pass over
-# the source; beyond it, a distributed index numbers every source row.
-SMALL_TOP_N = 32
-
-
 def row_first_failures(source: DataFrame, target: DataFrame, n: int = 10, key: str = "txn_id",
                        source_col: str = "amount", target_col: str = "amount") -> DataFrame:
     """The ``n`` smallest source keys whose value differs from some target
@@ -196,21 +191,6 @@ def row_first_failures(source: DataFrame, target: DataFrame, n: int = 10, key: s
     failing = (j.where(differs)
                .groupBy("k").agg(F.first("sv").alias("sv"), F.min("tv").alias("tv")))
     top = failing.orderBy("k").limit(n)
-    out_schema = T.StructType([
-        T.StructField(key, source.schema[key].dataType),
-        T.StructField("row_number", T.LongType()),
-        T.StructField("source_amount", source.schema[source_col].dataType),
-        T.StructField("target_amount", target.schema[target_col].dataType)])
-    if n <= SMALL_TOP_N:
-        # the report is these n rows: collect them once, count their row
-        # numbers in one pass over the source keys, and build the result
-        rows = top.collect()
-        if not rows:
-            return source.sparkSession.createDataFrame([], out_schema)
-        counts = source.agg(*[F.count_if(_q(key) < F.lit(r["k"])).alias(f"c{i}")
-                              for i, r in enumerate(rows)]).first()
-        return source.sparkSession.createDataFrame(
-            [(r["k"], counts[f"c{i}"] + 1, r["sv"], r["tv"]) for i, r in enumerate(rows)], out_schema)
     indexed = with_row_index(s.select("k"), [F.col("k")], "row_number")
     out = top.join(indexed, "k")
     return out.select(F.col("k").alias(key), F.col("row_number").cast("bigint"),

@@ -162,7 +162,7 @@ def run_mapping(spark: SparkSession, base_dir: str, mappings: DataFrame, rules:
     rule_rows = chosen.orderBy("cm_id", "operation").collect()
     source = read_table(spark, base_dir, m["source_table"])
     target = read_table(spark, base_dir, m["target_table"])
-    s_cond, t_cond = s_filter.condition(source.columns), t_filter.condition(target.columns)
+    s_cond, t_cond = s_filter.condition(dict(source.dtypes)), t_filter.condition(dict(target.dtypes))
     if s_cond is not None:
         source = source.where(s_cond)
     if t_cond is not None:

@@ -79,19 +79,3 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
-
-
-def spread(df):
-    """``df`` spread over the cluster's cores when its input has fewer
-    partitions than the default parallelism (a small file with one row group
-    is one split), so CPU-heavy per-row work such as hashing runs in
-    parallel.  Large inputs already have many splits and are returned as
-    they are: no shuffle is added at scale."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API keep their input as it is
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -97,7 +97,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """Per file: its non-blank lines, detected delimiter and header fields.
 
     Columns: file_id, file_name, folder, lines (array), delimiter, header."""
-    lines = F.filter(F.split(F.col("body"), r"\r?\n|\r"), lambda x: F.trim(x) != "")
+    lines = F.filter(F.split(F.col("body"), r"\r?\n|\r"), lambda x: x.rlike(r"\S"))
     f = files.select("file_id", "file_name", "folder", lines.alias("lines"))
     judged = F.slice(F.col("lines"), 1, JUDGED_LINES)
     scores = []
@@ -133,13 +133,16 @@ def _fields(line: Column, delimiter: Column) -> Column:
 def landed_cells(parsed: DataFrame) -> DataFrame:
     """Every data cell of every file: (file_id, line_no, col_idx, value)."""
     rows = parsed.where(F.size("lines") > 1).select(
-        "file_id", "delimiter", F.posexplode(F.slice("lines", 2, 1 << 30)).alias("line_no", "line"))
+        "file_id", "delimiter", F.posexplode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line_no", "line"))
     return rows.select("file_id", "line_no",
                        F.posexplode(_fields(F.col("line"), F.col("delimiter"))).alias("col_idx", "value"))
 
 
 def _as_number(value: Column) -> Column:
-    return F.replace(F.trim(value), F.lit(","), F.lit(".")).try_cast("double")
+    """The value as a number once ',' becomes '.'; null for anything else, also
+    for codes such as 12D that a plain cast would accept."""
+    text = F.replace(F.trim(value), F.lit(","), F.lit("."))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def landed_file_shapes(files: DataFrame) -> DataFrame:
@@ -211,7 +214,7 @@ def detect_delimiter(spark, path: str) -> str:
     """Delimiter of a delimited text file, judged on its first ten non-blank
     lines by the same rule as the landed files.  Only those lines are read:
     the text scan stops once ten non-blank lines are found."""
-    head = (spark.read.text(path).where(F.trim("value") != "").limit(JUDGED_LINES)
+    head = (spark.read.text(path).where(F.col("value").rlike(r"\S")).limit(JUDGED_LINES)
             .agg(F.collect_list("value").alias("lines")).first()["lines"])
     best, best_score = ",", 0
     for d in DELIMITERS:

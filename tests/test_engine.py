@@ -74,14 +74,14 @@ def test_date_operators_fixture(spark):
                                 (dt.date(2026, 6, 7), 30), (None, 99)], "date_col date, val int")
 
     def total(f):
-        return df.where(f.condition(df.columns)).agg(F.sum("val")).first()[0]
+        return df.where(f.condition(dict(df.dtypes))).agg(F.sum("val")).first()[0]
 
     assert total(DateFilter("specific", "date_col", "=", "2026-06-06")) == 20
     assert total(DateFilter("specific", "date_col", ">", "2026-06-05")) == 50
     assert total(DateFilter("specific", "date_col", "<=", "2026-06-06")) == 30
     assert total(DateFilter("range", "DATE_COL", ">=", "2026-06-06", "<", "2026-06-07T00:00")) == 20
     assert total(DateFilter("range", "date_col", None, None, "<=", "2026-06-05")) == 10
-    assert DateFilter("specific", "missing", "=", "2026-06-06").condition(df.columns) is None
+    assert DateFilter("specific", "missing", "=", "2026-06-06").condition(dict(df.dtypes)) is None
 
 
 def test_range_start_after_end_is_rejected():
@@ -123,9 +123,11 @@ def test_results_sink_replaces_one_run_only(spark, scratch):
     path = f"{scratch}/results"
     sinks.write_results_by_date(first, path)
     again = spark.createDataFrame([(4, 11, d, 1, "count", True), (5, 11, d, 2, "min", True)], schema)
-    sinks.replace_run(spark, path, again)
+    sinks.replace_run(spark, path, 11, d, again)
     got = sorted((r["run_id"], r["result_id"]) for r in sinks.read_results(spark, path).collect())
     assert got == [(10, 1), (11, 4), (11, 5), (12, 3)]
+    sinks.replace_run(spark, path, 11, d, again.limit(0))
+    assert sorted(r["run_id"] for r in sinks.read_results(spark, path).collect()) == [10, 12]
 
 
 def test_approx_distinct_within_five_percent(spark, sf01):
@@ -242,7 +244,7 @@ def test_snapshot_keeps_only_current_rows(spark, scratch):
     schema = "result_id bigint, run_id bigint, run_date date, cm_id bigint, operation string, is_match boolean"
     path = f"{scratch}/results"
     sinks.write_results_by_date(spark.createDataFrame([(1, 10, d, 1, "count", True)], schema), path)
-    sinks.replace_run(spark, path, spark.createDataFrame([(2, 10, d, 1, "count", False)], schema))
+    sinks.replace_run(spark, path, 10, d, spark.createDataFrame([(2, 10, d, 1, "count", False)], schema))
     sinks.snapshot_results(spark, path, f"{scratch}/compact")
     raw = spark.read.parquet(f"{scratch}/compact")
     assert [(r["result_id"], r["is_match"]) for r in raw.collect()] == [(2, False)]

@@ -17,11 +17,14 @@ def test_no_python_in_hot_paths(spark, sf01):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_range_filter_is_pushed_to_the_scan(spark, sf01):
+def test_date_filters_reach_the_scan(spark, sf01):
+    from parity.functions.dates import DateFilter
     df = read_table(spark, sf01, "ledger_src")
-    plan = _plan(filters.date_filter_range(df.where("posted_at >= TIMESTAMP_NTZ'2024-03-01'"),
-                                           start="2024-03-01", end=None))
-    assert "PushedFilters: [IsNotNull(posted_at), GreaterThanOrEqual(posted_at" in plan
+    for column in ("posted_at", "txn_date"):
+        plan = _plan(filters.date_filter_range(df, column, start="2024-03-01", end=None))
+        assert f"PushedFilters: [IsNotNull({column}), GreaterThanOrEqual({column}" in plan
+        kept = df.where(DateFilter("specific", column, "=", "2024-03-01T00:00").condition(dict(df.dtypes)))
+        assert f"PushedFilters: [IsNotNull({column}), EqualTo({column}" in _plan(kept)
 
 
 def test_text_profile_reads_one_scan_per_table(spark, sf01):
@@ -52,12 +55,3 @@ def test_plain_checks_scan_each_side_once(spark, sf01):
     plan = _plan(compare_sides(s, t, checks))
     assert plan.count("FileScan parquet") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_spread_only_touches_small_inputs(spark):
-    from parity.session import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many) is many
