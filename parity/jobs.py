@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, filters, history, loads, profile, reports, rowcheck, rules as rule_ops, triggers,
+    catalog, filters, history, loads, preflight, profile, repair, reports, rowcheck, rules as rule_ops, sql_recon, triggers,
 )
-from parity.plans import runs, sinks
+from parity.plans import batches, runs, sinks
 from parity.session import fresh_work_path
 from parity.sources import browse, files, jdbc
 from parity.sources.tables import ledgers, read_table
 from parity.streaming import flags as flag_stream
+from parity.streaming import loads as load_stream
 
 LEDGER_SOURCE = "ledger_src"
 LEDGER_TARGET = "ledger_tgt"
@@ -224,17 +225,42 @@ def trigger_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return triggers.trigger_status(flows, flags, latest_ready_date(flags, flows))
 
 
-def flag_stream_trigger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the flag stream over the whole flag table (available-now) and
-    return the fired (trigger_name, etl_date) pairs."""
-    store = fresh_work_path(spark, "flag-trigger")
-    q = flag_stream.start_flag_trigger(
-        spark, base_dir, store, f"{store}/_checkpoint", workflows=_t(spark, base_dir, "flow_defs"),
-        glob="hwm_flags.parquet")
-    q.awaitTermination()
+def _start_flagged_runs(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+    """Process the flags that arrived since the last call with this store and
+    run the workflows they ask for; returns the workflows."""
+    flows, mappings = _t(spark, base_dir, "flow_defs"), _t(spark, base_dir, "recon_mappings")
+    waiting = batches.flag_workflows(flows, mappings)
+    starter = batches.workflow_starter(waiting, mappings, _t(spark, base_dir, "col_checks"), *ledgers(spark, base_dir), store)
+    flag_stream.start_flag_trigger(spark, base_dir, store, f"{store}/_checkpoint", workflows=waiting,
+                                   glob="hwm_flags.parquet", on_fire=starter).awaitTermination()
+    return waiting
+
+
+def flag_stream_trigger(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Read the flag table as a stream, start the workflows bound to each fired
+    trigger name and return the fired (trigger_name, etl_date) pairs.  Given
+    the ``store`` of an earlier call, it goes on where that one stopped."""
+    store = store or fresh_work_path(spark, "flag-trigger")
+    _start_flagged_runs(spark, base_dir, store)
     return flag_stream.fired_pairs(spark, store)
 
 
+def flag_workflow_runs(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Run every flag-triggered workflow once per ready ETL date and return
+    the runs with their check totals.  ``store`` as in flag_stream_trigger."""
+    store = store or fresh_work_path(spark, "flag-trigger")
+    return batches.workflow_runs(spark, store, _start_flagged_runs(spark, base_dir, store))
+
+
+def load_stream_recon(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Reconcile the warehouse loads with the source as a stream; totals per
+    load batch.  Given an earlier ``store``, only new load files are read."""
+    store = store or fresh_work_path(spark, "load-recon")
+    source = _t(spark, base_dir, LEDGER_SOURCE)
+    load_stream.start_load_recon(spark, base_dir, source, store, glob="ledger_tgt.parquet").awaitTermination()
+    return load_stream.load_totals(spark, store)
+
+
 # ---------------------------------------------------------------- runs & sinks
 
 def reconcile_ledger_core(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,6 +324,57 @@ def scheduled_workflow_run(spark: SparkSession, base_dir: str,
     return verdicts
 
 
+def nightly_ledger_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the aggregate rules of all active ledger mappings in one batch and
+    store verdicts and run history."""
+    return batches.nightly_run(_t(spark, base_dir, "recon_mappings"), _t(spark, base_dir, "col_checks"),
+                               *ledgers(spark, base_dir), sinks.default_store(spark))
+
+
+def row_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the text rules of every ledger mapping's newest run row by row;
+    the stored verdicts also hold the first failing values."""
+    verdicts = batches.text_rule_run(_t(spark, base_dir, "check_runs"), _t(spark, base_dir, "recon_mappings"),
+                                     _t(spark, base_dir, "col_checks"), *ledgers(spark, base_dir), sinks.default_store(spark))
+    return verdicts.select("rule_id", "run_id", "operation", "status", "source_fail", "target_fail", "first_source_fail",
+                           "first_target_fail")
+
+
+def target_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each transaction needs to bring the warehouse copy in line with the
+    source.  Writes the repaired copy to ``out_dir`` (default: a new folder)."""
+    s, t = ledgers(spark, base_dir)
+    work = fresh_work_path(spark, "target-repair")
+    repair.compare_keys(s, t).write.parquet(f"{work}/compared")
+    compared = spark.read.parquet(f"{work}/compared")
+    repair.repaired_copy(s, t, compared).write.parquet(out_dir or f"{work}/{LEDGER_TARGET}.parquet")
+    return repair.repair_actions(compared)
+
+
+def sql_pair_recon(spark: SparkSession, base_dir: str, **statements) -> DataFrame:
+    """Compare one SQL statement per side; by default rows and total amount
+    per currency over a year.  Other statements and values: see
+    parity.operators.sql_recon."""
+    return sql_recon.sql_pair_recon(_both(spark, base_dir), **statements)
+
+
+def mapping_preflight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full names of both tables of every active mapping, and what keeps them
+    from being read."""
+    return preflight.mapping_preflight(_t(spark, base_dir, "recon_mappings"), _t(spark, base_dir, "data_links"),
+                                       _t(spark, base_dir, "column_catalog"), _both(spark, base_dir))
+
+
+def mapping_schema_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that one table of a mapping lacks or whose types disagree."""
+    return catalog.mapping_schema_diff(_t(spark, base_dir, "recon_mappings"), _t(spark, base_dir, "column_catalog"))
+
+
+def verdict_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The runs in which a check broke or recovered."""
+    return history.verdict_changes(_t(spark, base_dir, "check_results"), _t(spark, base_dir, "check_runs"))
+
+
 def results_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored verdicts, retries removed, appended to a results table
     partitioned by run date (see sinks.replace_run for storing one run

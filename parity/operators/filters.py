@@ -134,9 +134,7 @@ DATE_FILTER_RESOLUTION_SQL = _resolution_sql()
 
 def _filtered_counts_sql() -> str:
     def clean(v: str) -> str:
-        t = "'^(\\d{4}-\\d{2}-\\d{2})T'"
-        return (f"TRY_CAST(CASE WHEN regexp_matches({v}, {t}) THEN regexp_replace(regexp_replace({v}, {t}, "
-                f"'\\1 '), ' 00:00$', '') ELSE {v} END AS TIMESTAMP)")
+        return f"TRY_CAST(regexp_replace(replace({v}, 'T', ' '), ' 00:00$', '') AS TIMESTAMP)"
 
     def cmp(op: str, col: str, val: str) -> str:
         return (f"CASE {op} WHEN '=' THEN {col} = {val} WHEN '>' THEN {col} > {val} WHEN '<' THEN {col} < {val} "

@@ -340,8 +340,8 @@ WITH v AS (
   UNION ALL SELECT run_id, 'date_start', parameters['date_start'] FROM check_runs
   UNION ALL SELECT run_id, 'date_end', parameters['date_end'] FROM check_runs)
 SELECT run_id, name, raw_value,
-  CASE WHEN regexp_matches(raw_value, '^\\d{4}-\\d{2}-\\d{2}T')
-       THEN regexp_replace(regexp_replace(raw_value, '^(\\d{4}-\\d{2}-\\d{2})T', '\\1 '), ' 00:00$', '')
+  CASE WHEN length(raw_value) >= 10 AND raw_value[5] = '-' AND raw_value[8] = '-'
+       THEN regexp_replace(replace(raw_value, 'T', ' '), ' 00:00$', '')
        ELSE raw_value END AS clean_value
 FROM v WHERE raw_value IS NOT NULL
 """
@@ -366,3 +366,27 @@ def run_duration_stats(runs: DataFrame, mappings: DataFrame, accuracy: int = 100
     return m.join(g, m["mapping_id"] == g["_m"]).select(
         "mapping_id", "name", "completed_runs", "mean_seconds",
         F.col("q")[0].alias("median_seconds"), F.col("q")[1].alias("p90_seconds"), "max_seconds")
+
+
+def verdict_changes(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Verdicts that differ from the one before of the same check (column pair
+    and operation), in the order of their runs: 'broke' or 'recovered'.  A
+    check has one verdict a run; its history is sorted in one task and read
+    with one row of memory."""
+    verdicts = latest_verdicts(results.select("result_id", "run_id", "cm_id", "operation", "is_match", "source_value", "target_value"))
+    dated = verdicts.join(runs.select("run_id", F.col("created_at").alias("run_at")), "run_id")
+    before = Window.partitionBy("cm_id", "operation").orderBy("run_at", "run_id")
+    return (dated.withColumns({"previous_run_id": F.lag("run_id").over(before), "was_match": F.lag("is_match").over(before)})
+            .where("is_match != was_match")
+            .select("cm_id", "operation", "run_id", "previous_run_id", "run_at",
+                    F.when(F.col("is_match"), "recovered").otherwise("broke").alias("change"), "source_value", "target_value"))
+
+
+VERDICT_CHANGES_SQL = """
+WITH v AS (SELECT * FROM check_results QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id, cm_id, operation ORDER BY result_id DESC) = 1),
+o AS (SELECT v.*, r.created_at AS run_at, LAG(is_match) OVER w AS was, LAG(v.run_id) OVER w AS previous_run_id
+      FROM v JOIN check_runs r ON r.run_id = v.run_id WINDOW w AS (PARTITION BY cm_id, operation ORDER BY r.created_at, v.run_id))
+SELECT cm_id, operation, run_id, previous_run_id, run_at, CASE WHEN is_match THEN 'recovered' ELSE 'broke' END AS change,
+  source_value, target_value
+FROM o WHERE is_match <> was
+"""

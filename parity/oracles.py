@@ -4,10 +4,13 @@ run it on the same tables and compare."""
 
 from __future__ import annotations
 
-from parity.operators import catalog, filters, history, loads, profile, reports, rowcheck, rules, triggers
+from parity.operators import (
+    catalog, filters, history, loads, preflight, profile, repair, reports, rowcheck, rules, sql_recon, triggers,
+)
 from parity.plans import runs
 from parity.sources import browse, files, jdbc
 from parity.streaming import flags
+from parity.streaming import loads as load_stream
 
 # The ETL date trigger jobs look at: the latest date with a ready flag of a
 # workflow trigger name.
@@ -86,4 +89,10 @@ ORACLE_SQL = {
     "key_reconciliation": rowcheck.KEY_RECONCILIATION_SQL,
     "account_balance_recon": rowcheck.ACCOUNT_BALANCE_RECON_SQL,
     "daily_count_recon": rowcheck.DAILY_COUNT_RECON_SQL,
+    "target_repair": repair.TARGET_REPAIR_SQL,
+    "load_stream_recon": load_stream.LOAD_STREAM_RECON_SQL,
+    "mapping_preflight": preflight.MAPPING_PREFLIGHT_SQL,
+    "sql_pair_recon": sql_recon.SQL_PAIR_RECON_SQL,
+    "mapping_schema_diff": catalog.MAPPING_SCHEMA_DIFF_SQL,
+    "verdict_changes": history.VERDICT_CHANGES_SQL,
 }

@@ -72,8 +72,8 @@ def run_and_store(spark: SparkSession, source: DataFrame, target: DataFrame,
     run_date = started.date()
     verdicts = compare_sides(source, target, checks)
     stored = sinks.write_verdicts(verdicts, store, run_id, run_date)
-    run_row = sinks.write_run_row(spark, store, run_id, run_date, mapping_id, workflow_id,
-                                  trigger_type, stored, started, parameters)
+    counters = sinks.check_counters(stored).withColumn("mapping_id", F.lit(mapping_id).cast("bigint"))
+    run_row = sinks.write_history(counters, store, run_id, started, trigger_type, workflow_id, parameters)
     return run_id, stored, run_row
 
 
