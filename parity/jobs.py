@@ -393,7 +393,9 @@ def run_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     from the stored verdicts into it by run_id (twice: the merge is
     idempotent), and return the merged counters."""
     path = fresh_work_path(spark, "run-history")
-    sinks.write_version(_t(spark, base_dir, "check_runs"), path)
+    recorded = _t(spark, base_dir, "check_runs")
+    rate = history.pass_rate(F.col("passed_checks"), F.col("total_checks"))
+    sinks.write_version(recorded.withColumn("pass_rate", rate), path)
     results = _t(spark, base_dir, "check_results")
     sinks.upsert_run_totals(spark, path, results)
     sinks.upsert_run_totals(spark, path, results)

@@ -157,12 +157,15 @@ def _digit_check(op: str, c: Column, dtype: T.DataType) -> Column:
     """precision_check: the largest total digit count, integer digits without
     leading zeros plus decimals (a decimal column's declared scale), at least
     1; scale_check: the largest number of decimals without trailing zeros.
-    Values are read as plain decimal text; NaN and infinities are skipped."""
+    Digits are counted in the number's text, so no size or scale is cut; NaN
+    and infinities are skipped."""
     finite = c if not isinstance(dtype, (T.FloatType, T.DoubleType)) else \
         F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-    plain = F.abs(finite.cast("decimal(38,10)")).cast("string")
-    int_digits = F.length(F.regexp_replace(F.regexp_extract(plain, r"^(\d*)", 1), "^0+", ""))
-    frac_digits = F.length(F.regexp_replace(F.regexp_extract(plain, r"\.(\d*)$", 1), "0+$", ""))
+    text = F.when(finite == 0, "0").otherwise(F.abs(finite).cast("string"))
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    whole = F.length(F.regexp_replace(F.regexp_extract(text, r"^(\d*)", 1), "^0+", ""))
+    decimals = F.length(F.regexp_replace(F.regexp_extract(text, r"\.(\d*)", 1), "0+$", ""))
+    int_digits, frac_digits = F.greatest(F.lit(0), whole + exponent), F.greatest(F.lit(0), decimals - exponent)
     if op == "scale_check":
         return F.max(F.when(finite.isNotNull(), frac_digits)).cast("string")
     scale = F.lit(dtype.scale) if isinstance(dtype, T.DecimalType) else frac_digits

@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parity.functions.dates import (
-    COMPARISON_OPS, as_timestamp, clean_date_param_py, compare, compare_column,
-    resolve_filter_columns,
+    COMPARISON_OPS, clean_date_param_py, compare, compare_column, resolve_filter_columns,
 )
-
-# Expressions per aggregate when counting many filters in one pass.
-MAX_FILTERS_PER_AGG = 100
+from parity.operators.rule_batch import filter_key, ledger_mappings, rows_kept, with_filters
 
 
 def _q(name: str) -> Column:
@@ -163,60 +160,14 @@ MAPPING_FILTERED_COUNTS_SQL = _filtered_counts_sql()
 def mapping_filtered_counts(mappings: DataFrame, source: DataFrame, target: DataFrame,
                             source_table: str = "ledger_src",
                             target_table: str = "ledger_tgt") -> DataFrame:
-    """Rows of each side kept by each active mapping's own date filter.
-
-    The mappings between the two tables are configuration (tens to hundreds
-    of rows); their resolved filters are collected and every filter becomes
-    one ``count_if`` column, so each side is scanned once for all mappings,
-    with no join between the ledger and the mappings."""
-    m = mappings.where(F.col("is_active") & (F.col("source_table") == source_table)
-                       & (F.col("target_table") == target_table))
-    resolved = m.select("mapping_id",
-                        resolve_filter_columns("source").alias("s"),
-                        resolve_filter_columns("target").alias("t")).collect()
-    spark = mappings.sparkSession
-    out = []
-    for side, df, key in (("source", source, "s"), ("target", target, "t")):
-        conds = []
-        for r in resolved:
-            f = r[key]
-            conds.append((r["mapping_id"], _literal_filter(
-                f, df.columns, {fld.name: fld.dataType for fld in df.schema.fields})))
-        for start in range(0, len(conds), MAX_FILTERS_PER_AGG):
-            chunk = conds[start:start + MAX_FILTERS_PER_AGG]
-            row = df.agg(*[F.count_if(c).alias(f"m{i}") for i, (_, c) in enumerate(chunk)])
-            out.append(row.select(F.inline(F.array(*[
-                F.struct(F.lit(mid).cast("bigint").alias("mapping_id"), F.lit(side).alias("side"),
-                         F.col(f"m{i}").alias("rows")) for i, (mid, _) in enumerate(chunk)]))))
-    if not out:
-        return spark.createDataFrame([], "mapping_id bigint, side string, rows bigint")
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
-
-
-def _filterable(dtype) -> bool:
-    """Date filters apply to date, timestamp and text columns only."""
-    from pyspark.sql import types as T
-    return isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType, T.StringType))
-
-
-def _literal_filter(f, columns: list[str], df_types: dict) -> Column:
-    """Predicate of one collected filter (a Row) over a table; a filter on a
-    column the table lacks, or on a non-date column, keeps every row."""
-    if f is None or f["filter_type"] == "none" or not f["filter_column"]:
-        return F.lit(True)
-    by_lower = {c.lower(): c for c in columns}
-    name = by_lower.get(f["filter_column"].lower())
-    if name is None:
-        return F.lit(True)
-    if not _filterable(df_types.get(name)):
-        return F.lit(True)
-    col_ts = _q(name).try_cast("timestamp_ntz")
-    cond = F.lit(True)
-    if f["value_start"] is not None:
-        cond = cond & compare(col_ts, f["op_start"], as_timestamp(F.lit(f["value_start"])))
-    if f["value_end"] is not None:
-        cond = cond & compare(col_ts, f["op_end"], as_timestamp(F.lit(f["value_end"])))
-    return F.coalesce(cond, F.lit(False))
+    """Rows of each side kept by each active mapping's own date filter.  Each
+    side is read once; mappings with equal filters share one count."""
+    own = with_filters(ledger_mappings(mappings, source_table, target_table))
+
+    def counted(side: str, df: DataFrame) -> DataFrame:
+        kept = rows_kept(df, own.select(F.col(f"{side}_filter").alias("filter")))
+        keyed = own.select("mapping_id", filter_key(F.col(f"{side}_filter")).alias("filter"))
+        return keyed.join(kept, "filter", "left").select("mapping_id", F.lit(side).alias("side"),
+                                                         F.coalesce("rows", F.lit(0)).alias("rows"))
+
+    return counted("source", source).union(counted("target", target))

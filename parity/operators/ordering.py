@@ -27,6 +27,11 @@ def with_row_index(df: DataFrame, order: list[Column], index_col: str = "row_ind
                    num_partitions: int | None = None) -> DataFrame:
     """``df`` plus a 1-based ``index_col`` following ``order`` (a total order
     up to rows that are equal in every order key)."""
+    return _indexed(df, order, index_col, num_partitions).drop("_pid")
+
+
+def _indexed(df: DataFrame, order: list[Column], index_col: str, num_partitions: int | None = None) -> DataFrame:
+    """:func:`with_row_index` with the number ``_pid`` of each row's range."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,7 +49,7 @@ def with_row_index(df: DataFrame, order: list[Column], index_col: str = "row_ind
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(index_col, F.col("_off") + F.col("_pos") + F.lit(1))
-            .drop("_pid", "_pos", "_off", "_tb"))
+            .drop("_pos", "_off", "_tb"))
 
 
 def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column],
@@ -53,16 +58,16 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
 
     Unlike ``row_number().over(Window.partitionBy(group))``, one group may hold
     any share of the rows: the global index is computed by range partitioning
-    over (group, order), which splits a hot group over many tasks, and the
-    group's first index comes from a plain (partially aggregated) min."""
-    keys = [F.col(f"`{g}`") for g in group_cols]
-    indexed = with_row_index(df, keys + list(order), "_gidx")
-    firsts = indexed.groupBy(*[F.col(f"`{g}`").alias(f"_g{i}") for i, g in enumerate(group_cols)]) \
-        .agg(F.min("_gidx").alias("_first"))
-    cond = None
-    for i, g in enumerate(group_cols):
-        c = indexed[f"`{g}`"].eqNullSafe(firsts[f"_g{i}"])
-        cond = c if cond is None else cond & c
-    return (indexed.join(firsts, cond, "inner")
+    over (group, order), which splits a hot group over many ranges.  Rows then
+    meet their group's first index by group and range, so a hot group stays
+    split."""
+    indexed = _indexed(df, [F.col(f"`{g}`") for g in group_cols] + list(order), "_gidx")
+    names = [f"_g{i}" for i in range(len(group_cols))]
+    # one row per group and range
+    parts = indexed.groupBy(F.col("_pid").alias("_part"), *[F.col(f"`{g}`").alias(n) for g, n in zip(group_cols, names)]).agg(
+        F.min("_gidx").alias("_first"))
+    firsts = parts.withColumn("_first", F.min("_first").over(Window.partitionBy(*names)))
+    on = [F.col("_pid") == F.col("_part"), *[indexed[f"`{g}`"].eqNullSafe(firsts[n]) for g, n in zip(group_cols, names)]]
+    return (indexed.join(firsts, on)
             .withColumn(rank_col, F.col("_gidx") - F.col("_first") + F.lit(1))
-            .drop("_gidx", "_first", *[f"_g{i}" for i in range(len(group_cols))]))
+            .drop("_gidx", "_first", "_pid", "_part", *names))

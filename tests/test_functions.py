@@ -88,7 +88,7 @@ def test_exact_verdict_has_no_tolerance(spark):
 
 def test_clean_date_param(spark):
     cases = [("2026-01-01T00:00", "2026-01-01"), ("2026-01-10T14:30", "2026-01-10 14:30"),
-             ("2026-01-01 00:00", "2026-01-01 00:00"), ("2026-01-01", "2026-01-01"),
+             ("2026-01-01 00:00", "2026-01-01"), ("2026-01-01T00:00:00", "2026-01-01 00:00:00"), ("2026-01-01", "2026-01-01"),
              ("T00:00", "T00:00"), ("2026-01-01T00:00 00:00", "2026-01-01 00:00")]
     df = spark.createDataFrame(cases, "a string, b string")
     for r in df.select("b", clean_date_param(F.col("a")).alias("c")).collect():
