@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SECRET = r"[A-Za-z0-9+/_\-]{20,}={0,2}"
-# Up to two words, an opening quote or assignment, then the candidate itself.
-_FINDING = (r"(?:[^\s]{1,24}\s{1,3}){0,2}(?:[A-Za-z0-9_.\-]{1,24}[=:])?[\"'(=:\[]{0,2}"
-            r"(?<![A-Za-z0-9+/_\-])" + _SECRET)
+# The end of the text before a candidate: up to two words, then an opening quote or assignment.
+_BEFORE = r"(?:[^\s]{1,24}\s{1,3}){0,2}(?:[A-Za-z0-9_.\-]{1,24}[=:])?[\"'(=:\[]{0,2}\z"
 
 # Words that name credentials, and words that name other long strings or samples.
 _CREDENTIAL = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
@@ -111,12 +110,27 @@ def _votes(model: RandomForestClassificationModel, features: list[Column]) -> Co
     return sum((_tree(iter(t.splitlines()), features) for t in trees), F.lit(0.0)) / len(trees)
 
 
+def _masked(secret: Column) -> Column:
+    return F.concat(F.substring(secret, 1, 4), F.lit("..."))
+
+
+def _before(parts: Column, i: Column) -> Column:
+    """The words before candidate ``i`` of a line.  Candidates among them are
+    masked: they are findings of their own."""
+    earlier = [F.coalesce(F.concat(F.substring(part["gap"], -90, 90), _masked(part["secret"])), F.lit(""))
+               for part in (F.get(parts, i - 2), F.get(parts, i - 1))]
+    return F.regexp_extract(F.substring(F.concat(*earlier, F.substring(F.get(parts, i)["gap"], -90, 90)), -90, 90), _BEFORE, 0)
+
+
 def _findings(text: Column, source: Column, model: RandomForestClassificationModel) -> Column:
     """All candidates of a text with their scores, in text order."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_SECRET))
-    found = F.flatten(F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(_FINDING), F.lit(0))))
-    split = F.transform(found, lambda m: F.struct(F.regexp_extract(m, f"{_SECRET}$", 0).alias("secret"),
-                                                  F.regexp_replace(m, f"{_SECRET}$", "").alias("before")))
+    # Each candidate with the text since the one before it; the text after the last has none.
+    parts = F.transform(lines, lambda line: F.arrays_zip(F.split(line, _SECRET).alias("gap"),
+                                                         F.regexp_extract_all(line, F.lit(_SECRET), F.lit(0)).alias("secret")))
+    split = F.flatten(F.transform(parts, lambda own: F.transform(
+        F.filter(own, lambda part: part["secret"].isNotNull()),
+        lambda part, i: F.struct(part["secret"].alias("secret"), _before(own, i).alias("before")))))
     # The trees read computed numbers by name instead of repeating each regular expression.
     measured = F.transform(split, lambda f: F.struct(f["secret"].alias("secret"), f["before"].alias("before"),
                                                      *[c.alias(n) for n, c in _features(f, source).items()]))
@@ -131,8 +145,8 @@ def _source(docs: DataFrame) -> Column:
 
 def list_findings(docs: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
     """Every candidate in ``docs(doc_id, text[, source])``: doc_id, finding
-    (its number in the text), before (the words before it), masked (first
-    four characters), secret_sha256, length, score and is_secret.  The secret
+    (its number in the text), before (the words before it, candidates among
+    them masked), masked (first four characters), secret_sha256, length, score and is_secret.  The secret
     itself is not returned.
 
     Null and empty texts have no findings; a secret that occurs twice is two
@@ -140,7 +154,7 @@ def list_findings(docs: DataFrame, model: RandomForestClassificationModel, thres
     rows = docs.select("doc_id", F.posexplode(_findings(F.col("text"), _source(docs), model)).alias("finding", "f"))
     secret = F.col("f")["secret"]
     return rows.select("doc_id", "finding", F.trim(F.col("f")["before"]).alias("before"),
-                       F.concat(F.substring(secret, 1, 4), F.lit("...")).alias("masked"),
+                       _masked(secret).alias("masked"),
                        F.sha2(secret.cast("binary"), 256).alias("secret_sha256"), F.length(secret).alias("length"),
                        F.col("f")["score"].alias("score"), (F.col("f")["score"] >= threshold).alias("is_secret"))
 
@@ -150,8 +164,10 @@ def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel, thre
     """``docs`` with every secret in ``text`` replaced by ``mark``, and
     ``n_chars``, where there is such a column, counted anew for changed texts.
     All other text, all rows and all columns stay as they are."""
-    secrets = F.array_distinct(F.transform(F.filter(_findings(F.col("text"), _source(docs), model), lambda f: f["score"] >= threshold),
-                                           lambda f: f["secret"]))
+    found = F.filter(_findings(F.col("text"), _source(docs), model), lambda f: f["score"] >= threshold)
+    # Longest first: a secret may begin with a shorter one.
+    secrets = F.transform(F.sort_array(F.array_distinct(F.transform(found, lambda f: F.struct(F.length(f["secret"]).alias("length"), f["secret"].alias("secret")))),
+                                       asc=False), lambda f: f["secret"])
     clean = F.aggregate(secrets, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
     out = docs.withColumn("text", F.when(F.col("text").rlike(_SECRET), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -42,3 +42,14 @@ def test_findings_and_redaction(spark, forest):
         want.append((str(doc_id), new, n_chars if new == text else len(new)))
     assert texts == sorted(want, key=str)
     assert list_findings(docs.limit(0), forest).count() == 0 == redact_secrets(docs.limit(0), forest).count()
+
+
+def test_neighbouring_candidates_are_all_found(spark, forest):
+    # Made-up keys of 22, 20 and 40 characters.
+    keys = [KEY[i:i + 22] for i in range(7)]
+    pair = ["AKQ7" + KEY[:16].upper(), KEY]
+    docs = spark.createDataFrame([(1, " ".join(keys), "src1"), (2, "access_key: " + " ".join(pair), "src1")], "doc_id long, text string, source string")
+    got = list_findings(docs, forest).orderBy("doc_id", "finding").collect()
+    assert [(r.doc_id, r.masked, r.length) for r in got] == [(1, k[:4] + "...", 22) for k in keys] + [(2, k[:4] + "...", len(k)) for k in pair]
+    assert not any(k in r.before for r in got for k in keys + pair)
+    assert redact_secrets(docs.where("doc_id = 2"), forest).first().text == "access_key: [secret] [secret]"
