@@ -1,8 +1,8 @@
 """Secrets in texts, told from look-alikes by a random forest.
 
-Long unbroken strings are candidates.  Most are no secrets: digests, ids,
-placeholders, long words.  A random forest trained on labelled findings
-decides by length, changes between kinds of characters, how much of the
+Candidates are long unbroken strings, and shorter or wider ones assigned to
+the name of a credential.  Most are no secrets: digests, ids, placeholders,
+long words, code.  A random forest trained on labelled findings decides by length, changes between kinds of characters, how much of the
 string common words cover, the source it comes from and the words before it.
 
 The trees become one SQL expression, so extraction, scoring and redaction
@@ -19,14 +19,22 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SECRET = r"[A-Za-z0-9+/_\-]{20,}={0,2}"
+_LONG = r"[A-Za-z0-9+/_\-]{20,}={0,2}"
+# The name of a credential and an assignment, with quotes around either side.
+_ASSIGNED = (r"(?i:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth)[\w. \-]{0,16}[\\\"'`\]]{0,3}"
+             r"\s{0,3}(?::=|=>|==?|:)\s{0,3}[\\\"'`]{0,2}(?i:bearer\s|basic\s)?")
+# What is assigned: eight characters or more up to white space, a quote or the next assignment, without closing punctuation.
+_VALUE = r"(?:(?![&;,?({\[|][\w.\-]{1,40}[=:])[^\s\"'`<>]){8,}(?<![&;,.:)\]}\\])"
+_SECRET = rf"(?<=[=:>\s\"'`])(?<=[=:>]\s{{0,3}}[\\\"'`]{{0,2}}|(?i:bearer|basic)\s)(?<={_ASSIGNED}){_VALUE}|{_LONG}"
 # The end of the text before a candidate: up to two words, then an opening quote or assignment.
 _BEFORE = r"(?:[^\s]{1,24}\s{1,3}){0,2}(?:[A-Za-z0-9_.\-]{1,24}[=:])?[\"'(=:\[]{0,2}\z"
 
 # Words that name credentials, and words that name other long strings or samples.
-_CREDENTIAL = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
+_CREDENTIAL = r"(?i)token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
 _HARMLESS = r"(?i)sha\d*|md5|digest|checksum|commit|hash|uuid|guid|revision|build|etag|example|sample|dummy|changeme|your"
 _TEST_SOURCE = r"(?i)test|example|sample|fixture|mock|demo|docs?\b"
+# Variables, calls, attributes and addresses that stand where a value could.
+_CODE = r"^\$[{(A-Z_]|^%\(|^\{|\w\(|\w\[|://|^[A-Za-z_]+(?:(?:\.|::|->)[A-Za-z_]+)+$"
 # Frequent letter groups of everyday words.
 _WORDS = (r"(?i)the|and|ing|ion|ent|tion|for|ter|est|ers|ati|ate|all|ver|her|con|res|com|pro|sta|ment|able|key|your|"
           r"here|user|name|test|data|file|page|item|ein|ich|sch|der|ung|que|les|ado|cion|mente")
@@ -44,18 +52,20 @@ def _features(found: Column, source: Column) -> dict[str, Column]:
         "upper": share("[A-Z]"),
         "transitions": share("(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[a-z])[A-Z]"),
         "separators": share(r"[/_\-]"),
+        "symbols": share(r"[^A-Za-z0-9/_\-]"),
+        "code": text.rlike(_CODE).cast("double"),
         "dictionary": 1 - F.length(F.regexp_replace(text, _WORDS, "")) / size,
         "credential": before.rlike(_CREDENTIAL).cast("double"),
         "harmless": (before.rlike(_HARMLESS) | text.rlike(_HARMLESS)).cast("double"),
-        "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
+        "assigned": before.rlike(r"[=:]>?\s*[\"']?$").cast("double"),
         "test_source": F.coalesce(source.rlike(_TEST_SOURCE), F.lit(False)).cast("double"),
     }
 
 
 def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """A labelled training set (before, secret, source, label), made up by
-    rule: random keys in assignments to credentials, and digests, ids,
-    placeholders and long words where such things stand."""
+    rule: random keys and passwords in assignments to credentials, and digests,
+    ids, placeholders, words and code where such things stand."""
     pick = lambda words, salt: F.element_at(F.array(*map(F.lit, words)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(words))) + 1).cast("int"))
     hexa = F.sha2(F.concat(F.lit("finding"), F.col("id").cast("string")), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(hexa)), "=", "")
@@ -63,7 +73,20 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     key = F.when(F.col("id") % 3 == 0, F.substring(hexa, F.lit(1), length)).otherwise(F.substring(mixed, F.lit(1), length))
     uuid = F.regexp_replace(F.substring(hexa, 1, 32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     word = F.concat(*[pick(["schein", "lichkeit", "ational", "ement", "heit", "ingly", "cion", "keiten", "under", "ation"], s) for s in range(2, 6)])
+    short = F.substring(mixed, F.lit(1), (F.pmod(F.xxhash64("id", F.lit(20)), F.lit(11)) + 8).cast("int"))
+    symbol = lambda salt: pick(["!", "@", "$", ".", "#", "%", "*", "-", "_", "&", ""], salt)
+    name = F.concat(pick(["password", "DB_PASSWORD", "token", "secret", "pwd", "api_key", "auth_token", "passwd"], 21), pick([' = "', "=", ": ", " = ", ': "', "='", " => '"], 22))
+    memorable = F.concat(pick(["Falcon", "blue", "winter", "Tr0ub", "dragon", "P@ss", "maria", "Sommer", "s3cure", "lluvia", "hunter", "Kaffee"], 23), symbol(24),
+                         pick(["tiger", "Word", "stone", "m0nd", "", "", "River", "x9", "katze"], 25), pick(["2024", "77", "123", "1987", "4", "08"], 26), symbol(27), F.substring(hexa, 1, 2))
+    plain = F.concat(pick(["required", "optional", "undefined", "mandatory", "forgotten", "something", "mindestens", "erforderlich", "siguiente", "disabled", "unlimited", "Authentication"], 28),
+                     pick(["", "", "/", "-", "_"], 29), pick(["", "", "field", "string", "value", "Wort", "number"], 30))
+    code = F.concat(pick(["os.environ.", "self.", "config.", "${", "settings.", "get_", "request.form[", "https://login.", "$", "process.env."], 31),
+                    pick(["password", "PASSWORD", "secret_key", "token_value", "credentials"], 32), pick(["", "()", "}", "]", ".get(name)", ""], 33))
     lines = [
+        (1, name, F.concat(F.substring(short, 1, 4), symbol(34), F.substring(short, 5, 20))),
+        (1, name, memorable),
+        (0, name, plain),
+        (0, name, code),
         (1, F.concat(pick(["token", "secret", "password", "api_key", "access_key", "client secret", "auth token", "private_key"], 7),
                      pick([' = "', "=", ": ", " = ", ': "', "='"], 8)), key),
         (1, F.concat(pick(["set the", "use this", "Authorization: Bearer", "my password", "the api key"], 9), F.lit(" ")), key),
@@ -168,7 +191,11 @@ def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel, thre
     # Longest first: a secret may begin with a shorter one.
     secrets = F.transform(F.sort_array(F.array_distinct(F.transform(found, lambda f: F.struct(F.length(f["secret"]).alias("length"), f["secret"].alias("secret")))),
                                        asc=False), lambda f: f["secret"])
-    clean = F.aggregate(secrets, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    # Short ones could be part of other words, so they are replaced as whole words only.
+    quoted = lambda secret: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    plain_mark = mark.replace("\\", r"\\").replace("$", r"\$")
+    clean = F.aggregate(secrets, F.col("text"), lambda text, secret: F.when(F.length(secret) >= 20, F.replace(text, secret, F.lit(mark)))
+                        .otherwise(F.regexp_replace(text, quoted(secret), F.lit(plain_mark))))
     out = docs.withColumn("text", F.when(F.col("text").rlike(_SECRET), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("text").contains(mark), F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -53,3 +53,15 @@ def test_neighbouring_candidates_are_all_found(spark, forest):
     assert [(r.doc_id, r.masked, r.length) for r in got] == [(1, k[:4] + "...", 22) for k in keys] + [(2, k[:4] + "...", len(k)) for k in pair]
     assert not any(k in r.before for r in got for k in keys + pair)
     assert redact_secrets(docs.where("doc_id = 2"), forest).first().text == "access_key: [secret] [secret]"
+
+
+def test_short_and_wide_values_of_credentials(spark, forest):
+    # Made-up passwords, and words and code in their place.
+    secret = ["password = Xk7!pq2Z", 'db_password: "gT5.wq@91$Lm"', "{\"api_key\": \"q8Zr4Lw1Tn\"}", "user=joe;pwd=R4v$nn01x;port=1", "auth_token => 'm3Kd.92!xPq.77Lz@a4.Vb8$'"]
+    harmless = ["password: required", "token = os.environ.get(name)", "password = settings.password", "the word Xk7!pq2Z alone"]
+    docs = spark.createDataFrame(list(enumerate(secret + harmless)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in redact_secrets(docs, forest).collect()}
+    assert [got[i] for i in range(len(secret))] == ["password = [secret]", 'db_password: "[secret]"', '{"api_key": "[secret]"}', "user=joe;pwd=[secret];port=1", "auth_token => '[secret]'"]
+    assert [got[len(secret) + i] for i in range(len(harmless))] == harmless
+    again = spark.createDataFrame([(1, "password = Xk7!pq2Z, so Xk7!pq2Z but not Xk7!pq2Zoo " + "token=" + "(a)" * 1_000_000)], "doc_id long, text string")
+    assert redact_secrets(again, forest).first().text.startswith("password = [secret], so [secret] but not Xk7!pq2Zoo token=")
