@@ -103,15 +103,46 @@ def blocks(page: str) -> tuple[list[str], list[np.ndarray]]:
 _WORD_TABLE = np.random.default_rng(5).normal(0, _WORDS ** -0.5, (4096, _WORDS)).astype(np.float32)
 
 
+def _word_sums(texts: list[str], part: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the vectors of all words of every text, and their number.
+    About ``part`` characters are hashed at once, so memory does not grow with
+    the texts."""
+    sums, sizes = np.zeros((len(texts), _WORDS), np.float32), np.zeros(len(texts), np.int64)
+    owners: list[int] = []
+    words: list[list[bytes]] = []
+    held = 0
+
+    def add() -> None:
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        row = np.fromiter((crc32(w) & 4095 for own in words for w in own), np.int64, int(size.sum()))
+        np.add.at(sums, owners, np.add.reduceat(_WORD_TABLE[row], np.cumsum(size) - size, axis=0))
+        np.add.at(sizes, owners, size)
+        owners.clear()
+        words.clear()
+
+    for k, text in enumerate(texts):
+        at = 0
+        while at < len(text):
+            end = text.find(" ", at + part) if len(text) - at > part else -1
+            end = len(text) if end < 0 else end
+            owners.append(k)
+            words.append(text[at:end].lower().encode("utf-8", "replace").split(b" "))
+            held += end - at
+            at = end + 1
+            if held >= part:
+                add()
+                held = 0
+    if words:
+        add()
+    return sums, sizes
+
+
 def _inputs(texts: list[str], paths: list[np.ndarray]) -> np.ndarray:
-    """One input row per block: tag path, words, length and a constant.  The
-    first words tell the kind of a block."""
+    """One input row per block: tag path, all words, length and a constant."""
     out = np.ones((len(texts), _PATH + _WORDS + 2), np.float32)
     out[:, :_PATH] = paths
-    words = [t[:200].lower().encode("utf-8", "replace").split(b" ", 12)[:12] for t in texts]
-    size = np.fromiter(map(len, words), np.int64, len(words))
-    row = np.fromiter((crc32(w) & 4095 for own in words for w in own), np.int64, int(size.sum()))
-    out[:, _PATH:-2] = np.add.reduceat(_WORD_TABLE[row], np.cumsum(size) - size, axis=0) / np.sqrt(size)[:, None]
+    sums, sizes = _word_sums(texts)
+    out[:, _PATH:-2] = sums / np.sqrt(sizes)[:, None]
     out[:, -2] = np.log1p(np.fromiter(map(len, texts), np.int64, len(texts))) / 5
     return out
 

@@ -2,7 +2,9 @@ import html
 import re
 from random import Random
 
-from parity.llm.html_text import _made_page, blocks, extract_text, main_texts, train_labeller
+import numpy as np
+
+from parity.llm.html_text import _inputs, _made_page, _word_sums, blocks, extract_text, main_texts, train_labeller
 
 
 def test_blocks():
@@ -11,6 +13,14 @@ def test_blocks():
     assert blocks(page)[0] == ["ab c d &< é", "one", "two 2", "x", "y", "tail end"]
 
 
+def test_every_word_of_a_block_counts():
+    start, path = "word " * 300, [np.zeros(48, np.float32)]
+    assert not np.allclose(_inputs([start + "newsletter"], path), _inputs([start + "afternoons"], path))
+    texts = [start + "end", "a", start * 3 + "tail"]
+    for got, want in zip(_word_sums(texts, 40), _word_sums(texts)):
+        assert np.allclose(got, want, rtol=1e-3)
+
+
 def test_labels_unseen_layouts():
     weights, rng, right, total = train_labeller(), Random(77), 0, 0
     for _ in range(100):
