@@ -22,13 +22,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _PATH, _WORDS, _HIDDEN = 48, 16, 12
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|$)"
-                    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)>?", re.S | re.I)
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*"
+
+
+def _unseen(levels: int = 4) -> str:
+    """Elements that are no text, up to their own end tags, also with such
+    elements inside.  One without an end tag does not match."""
+    start = rf"(?=[\s/>]){_ATTRIBUTES}>"
+    inside = rf"[^<]++|<(?!/?(?P=unseen)[\s/>])|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    content = f"(?:{inside})*+"
+    for _ in range(levels - 1):
+        content = rf"(?:{inside}|<(?P=unseen){start}{content}</(?P=unseen)\s*>)*+"
+    return rf"<(?P<unseen>svg|template|noscript|iframe|select){start}{content}</(?P=unseen)\s*>"
+
+
+# Only script, style, textarea and title reach to the end of a page that does not end them.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+                    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>|{_unseen()}"
+                    rf"|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>?", re.S | re.I)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Elements that belong to the text around them; all others begin and end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Without their end tags, these hold nothing of what follows.
+_UNENDED = frozenset("svg template noscript iframe select".split())
 # An opening tag closes these open elements before it.
 _CLOSES = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
            "th": ("td", "th"), "option": ("option",)}
@@ -73,14 +91,14 @@ def blocks(page: str) -> tuple[list[str], list[np.ndarray]]:
                 path = open_[-1][1]
             parts.append(piece)
         at = token.end()
-        if not token[3]:
+        if not token["tag"]:
             continue
-        tag = token[3].lower()
+        tag = token["tag"].lower()
         if tag not in _INLINE:
             finish()
         elif tag == "br":
             parts.append(" ")
-        if token[2]:
+        if token["end"]:
             if any(t == tag for t, _ in open_):
                 while open_.pop()[0] != tag:
                     pass
@@ -91,8 +109,8 @@ def blocks(page: str) -> tuple[list[str], list[np.ndarray]]:
                     del open_[k:]
                 elif open_[k][0] in _HOLDS:
                     break
-            if tag not in _EMPTY:
-                open_.append((tag, open_[-1][1] + _tag_vector(tag, token[4])))
+            if tag not in _EMPTY and tag not in _UNENDED:
+                open_.append((tag, open_[-1][1] + _tag_vector(tag, token["attributes"])))
     if at < len(page):
         path = path if parts else open_[-1][1]
         parts.append(page[at:])

@@ -13,6 +13,20 @@ def test_blocks():
     assert blocks(page)[0] == ["ab c d &< é", "one", "two 2", "x", "y", "tail end"]
 
 
+def test_elements_without_text_end_where_they_should():
+    for page, want in [
+        ("<p>a <svg class='i' viewBox='0 0 1 1'/>b</p><p>c</p><svg><path/></svg><p>d", ["a b", "c", "d"]),
+        ("<p>a</p><select name=x><p>b</p><select><option>no</select><p>c", ["a", "b", "c"]),
+        ("<select-menu>a</select-menu><title-bar>b</title-bar><p>c", ["a", "b", "c"]),
+        ("<p>a</p><noscript><p>b</p><iframe src=x><p>c", ["a", "b", "c"]),
+        ("<template>no<template>no</template>no</template><svg><title/><svg x='/'/><text>no</text></svg><p>a", ["a"]),
+        ("<p>a</p><style>no<p>no", ["a"]), ("<select/><option>no</select><p>a", ["a"]), ("<p>a</p><SVG>no</svg ><p>b", ["a", "b"]),
+    ]:
+        assert blocks(page)[0] == want, page
+    assert blocks("<svg>" * 20_000 + "<p>a")[0] == ["a"]
+    assert blocks("<select><svg a='/'>b</svg><svg>" * 5_000 + "<p>a")[0] == ["a"]
+
+
 def test_every_word_of_a_block_counts():
     start, path = "word " * 300, [np.zeros(48, np.float32)]
     assert not np.allclose(_inputs([start + "newsletter"], path), _inputs([start + "afternoons"], path))
