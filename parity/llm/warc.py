@@ -24,6 +24,8 @@ from parity.session import fresh_work_path
 
 _MAGIC = b"WARC/1.1\r\n"
 _HEADER = re.compile(rb"WARC/1\.1\r\n((?:[!-9;-~]+:[^\r\n]*\r\n)+)\r\n")
+# More than the headers of a record take without its address.
+_HEADER_BYTES = 1000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -47,9 +49,10 @@ def _record(page_id: Column, url: Column, payload: Column, digest: Column, refer
 
 
 def write_archives(pages: DataFrame, path: str, records_per_file: int = 2000, least_bytes: int = 100,
-                   date: str = "2024-01-01T00:00:00Z") -> None:
+                   date: str = "2024-01-01T00:00:00Z", file_bytes: int = 64 << 20) -> None:
     """Write one record for each row of ``pages(page_id, url, html)`` to
-    archives of at most ``records_per_file`` records below ``path``.
+    archives of at most ``records_per_file`` records and ``file_bytes`` bytes
+    below ``path``.  A record that is larger has an archive of its own.
 
     Of pages with equal html of at least ``least_bytes`` bytes the one with
     the smallest page_id is a response (all of them, if several rows have
@@ -64,7 +67,14 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 2000, le
     rows = rows.join(copies, "digest", "left")
     refers_to = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
     text = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("digest"), refers_to, date)
-    rows.select(text).write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(path)
+    # Spark limits files by records only, so larger pages go to archives of fewer records.
+    size = F.octet_length("html") + F.coalesce(F.octet_length("url"), F.lit(0)) + _HEADER_BYTES
+    least = -1
+    for count in sorted({records_per_file, min(records_per_file, 64), 1}, reverse=True):
+        most = file_bytes // count
+        own = rows.where((size > least) & (size <= most) if count > 1 else size > least)
+        own.select(text).write.mode("error" if least < 0 else "append").option("lineSep", "\n").option("maxRecordsPerFile", count).text(path)
+        least = most
 
 
 def _reachable(follow: np.ndarray) -> np.ndarray:
@@ -115,7 +125,7 @@ def read_archives(spark, path: str) -> DataFrame:
     payload_bytes, payload_digest, record_type, refers_to and payload (null
     for revisits).  A response whose payload does not have the digest in its
     header raises an error.  Each archive is read by one task, so memory
-    depends on the size limit of the writer."""
+    depends on the writer's limit of bytes a file."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):

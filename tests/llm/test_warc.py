@@ -1,8 +1,9 @@
 import hashlib
+from pathlib import Path
 
 import pytest
 
-from parity.llm.warc import archive_round_trip, records
+from parity.llm.warc import archive_round_trip, read_archives, records, write_archives
 
 BIG = "<p>" + "same page é " * 20
 # A whole record inside a page must not be taken for one.
@@ -26,6 +27,16 @@ def test_round_trip(spark):
     assert archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_archives_are_limited_by_bytes(spark, scratch):
+    sizes = [10] * 50 + [9_000] * 30 + [70_000] * 3
+    pages = spark.createDataFrame([(i, "u", chr(97 + i % 26) * (n + i)) for i, n in enumerate(sizes)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/archives", file_bytes=100_000, records_per_file=50)
+    files = [f.read_bytes() for f in Path(scratch, "archives").glob("part-*")]
+    assert max(map(len, files)) <= 100_000 and sum(len(list(records(f))) for f in files) == len(sizes)
+    got = {r.page_id: r.payload_bytes for r in read_archives(spark, f"{scratch}/archives").collect()}
+    assert got == {i: n + i for i, n in enumerate(sizes)}
+
+
 def test_damaged_archives_raise():
     good = INNER.encode() * 3
     assert len(list(records(good))) == 3
