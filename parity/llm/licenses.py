@@ -24,30 +24,31 @@ _MATCH = "array<struct<label:string,notice:string,first_word:long,last_word:long
 @dataclass(frozen=True)
 class Notice:
     """A wording to look for: lower-case words with single spaces.  ``names``
-    are the words that tell the licence from others and must stand unchanged."""
+    are the words that a few edits turn into those of another licence, such as
+    version numbers; they must stand unchanged."""
 
     label: str
     words: str
-    names: tuple[str, ...]
+    names: tuple[str, ...] = ()
 
 
 # Short notices that name a licence without doubt when found exactly.
 PLAIN_NOTICES = (
     Notice("mit", "under the mit license", ("mit",)),
-    Notice("apache-2", "apache license version 2", ("apache", "2")),
+    Notice("apache-2", "apache license version 2", ("2",)),
     Notice("cc-by-nc", "cc by nc", ("cc", "by", "nc")),
 )
 NOTICES = (
     *PLAIN_NOTICES,
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", ("permission", "granted")),
-    Notice("apache-2", "licensed under the apache license version 2 0", ("apache", "2")),
-    Notice("gpl-3", "gnu general public license version 3", ("gnu", "3")),
-    Notice("gpl-2", "gnu general public license version 2", ("gnu", "2")),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    Notice("apache-2", "licensed under the apache license version 2 0", ("2",)),
+    Notice("gpl-3", "gnu general public license version 3", ("3",)),
+    Notice("gpl-2", "gnu general public license version 2", ("2",)),
     Notice("lgpl-3", "gnu lesser general public license version 3", ("lesser", "3")),
-    Notice("mpl-2", "mozilla public license version 2 0", ("mozilla", "2")),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification", ("binary", "forms")),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", ("noncommercial",)),
-    Notice("cc-by-sa", "creative commons attribution sharealike", ("sharealike",)),
+    Notice("mpl-2", "mozilla public license version 2 0", ("2",)),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification"),
+    Notice("cc-by-nc", "creative commons attribution noncommercial"),
+    Notice("cc-by-sa", "creative commons attribution sharealike"),
 )
 
 

@@ -35,3 +35,16 @@ def test_misspelt_notices_are_found_and_other_licences_are_not(spark):
     assert (one.first_word, one.last_word) == (1, 4) and 0 < one.edits <= 2
     assert find_notices(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
     assert all(re.fullmatch("[a-z0-9 ]+", n.words) for n in NOTICES)
+
+
+def test_only_words_that_tell_licences_apart_must_be_exact(spark):
+    # Spellings made up for the test, with the labels they should get.
+    rows = [("Permision is hereby granted, free of charge, to any person obtaining a copy", ["mit"]),
+            ("Creative Commons Attribution Non-Commercial", ["cc-by-nc"]), ("Creative Commons Attribution Share-Alike", ["cc-by-sa"]),
+            ("Redistribution and use in source and binery form, with or without modification", ["bsd"]),
+            ("Mozila Public License, version 2.0", ["mpl-2"]), ("Mozilla Public License, version 1.1", []),
+            ("Creative Commons Attribution NoDerivatives", []), ("under the MPL license", []), ("Apache License, version 1", []),
+            ("GNU Lesser General Public License version 3", ["lgpl-3"]), ("GNU Affero General Public License version 3", []),
+            ("Eclipse Public License version 2.0", [])]
+    got = find_notices(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert {rows[r.doc_id][0]: sorted({m.label for m in r.matches}) for r in got} == dict(rows)
