@@ -26,8 +26,9 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every document with a model learned from six sevenths of them."""
-    return score_texts(read_table(spark, base_dir, "documents"), id_remainder(7) == 2)
+    """Score every document with a model of three-word sequences learned from
+    six sevenths of them; it predicts the others better than word pairs do."""
+    return score_texts(read_table(spark, base_dir, "documents"), id_remainder(7) == 2, order=3)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parity.llm.language_model import score_texts
+from parity.llm.queries import id_remainder, language_model_scores
 
 SCHEMA = "doc_id long, text string, held boolean, n_tokens long"
 ROWS = [
@@ -66,3 +67,9 @@ def test_context_helps_on_held_out_texts(spark, sf01):
     total = score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2).where("held_out").agg(
         F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
     assert total.score > total.base
+
+
+def test_documents_are_scored_better_than_by_word_pairs(spark, sf01):
+    total = lambda scores: scores.where("held_out").agg({"score": "sum"}).first()[0]
+    pairs = score_texts(spark.read.parquet(f"{sf01}/documents.parquet"), id_remainder(7) == 2, order=2)
+    assert total(language_model_scores(spark, sf01)) > total(pairs)
