@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parity.functions.dates import (
-    COMPARISON_OPS, clean_date_param_py, compare, compare_column, resolve_filter_columns,
+    COMPARISON_OPS, as_timestamp, clean_date_param_py, compare, compare_column, resolve_filter_columns,
 )
 from parity.operators.rule_batch import filter_key, ledger_mappings, rows_kept, with_filters
 
