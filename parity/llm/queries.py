@@ -12,6 +12,8 @@ from parity.llm.html_text import extract_text, train_labeller
 from parity.llm.language_model import score_texts
 from parity.llm.licenses import PLAIN_NOTICES, find_notices
 from parity.llm.neighbours import nearest
+from parity.llm.personal import find_personal_data
+from parity.llm.resample import resample
 from parity.llm.secret_scan import labelled_findings, list_findings, train_forest
 from parity.llm.sentencepiece import PieceModel, decode_ids, encode_texts
 from parity.llm.simhash import near_duplicates
@@ -96,3 +98,19 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, base_dir, "pages"), train_labeller())
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's wording."""
+    return resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each plain kind, a
+    digest of those, and all spans."""
+    found = find_personal_data(read_table(spark, base_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["plain"])
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ["email", "ip", "card", "phone"]),
+                        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
