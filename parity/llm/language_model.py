@@ -52,6 +52,18 @@ def _unpack(blob: bytes, dtype: type, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(blob, n * np.dtype(dtype).itemsize, codec="zstd"), dtype)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes, byte by byte from the lowest.  They
+    tell the n-grams of one bucket apart, however many buckets there are."""
+    return _pack((keys >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].T)
+
+
+def _unpack_keys(blob: bytes, n: int) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :5] = _unpack(blob, np.uint8, 5 * n).reshape(5, n).T
+    return out.view("<u8")[:, 0]
+
+
 def _extend(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hash of an n-gram from that of all but its last word, and the last word."""
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
@@ -101,10 +113,10 @@ class _Grams:
 
     def __init__(self, words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, order: int) -> None:
         first = np.cumsum(sizes) - sizes
-        self.key, self.at, self.seen = [np.array([_START])], [np.zeros(len(tokens), np.int64)], [np.zeros(1, np.int64)]
+        self.key, self.at, self.seen = [np.array([_START])], [np.zeros(1, np.int32)], [np.zeros(1, np.int32)]
         self.key.append(words)
-        self.at.append(tokens.astype(np.int64))
-        self.seen.append(np.unique(tokens, return_index=True)[1])
+        self.at.append(tokens.astype(np.int32))
+        self.seen.append(np.unique(tokens, return_index=True)[1].astype(np.int32))
         offset = np.arange(len(tokens)) - np.repeat(first, sizes)
         last = words[tokens]
         before = np.roll(last, 1)
@@ -113,10 +125,10 @@ class _Grams:
             full = offset >= n - 2
             grams = _extend(before, last)
             key, seen, at = np.unique(grams[full], return_index=True, return_inverse=True)
-            where = np.flatnonzero(full)
+            where = np.flatnonzero(full).astype(np.int32)
             self.key.append(key)
             self.seen.append(where[seen])
-            self.at.append(np.full(len(tokens), -1, np.int64))
+            self.at.append(np.full(len(tokens), -1, np.int32))
             self.at[n][where] = at
             before = np.roll(grams, 1)
             # One word longer than the text so far: no such n-gram at its first token.
@@ -146,9 +158,10 @@ def _to_requests(order: int, buckets: int):
                     yield pa.record_batch([
                         pa.array(np.full(len(some), row["chunk"])), pa.array(some.astype(np.int32)),
                         pa.array(np.full(len(some), n, np.int32)),
-                        pa.array([grams.key[n][by[cut[b]:cut[b + 1]]].tobytes() for b in some], pa.binary()),
+                        pa.array(np.diff(cut)[some]),
+                        pa.array([_pack_keys(grams.key[n][by[cut[b]:cut[b + 1]]]) for b in some], pa.binary()),
                         pa.array([_pack(count[by[cut[b]:cut[b + 1]]]) for b in some], pa.binary()),
-                    ], names=["chunk", "bucket", "gram", "keys", "counts"])
+                    ], names=["chunk", "bucket", "gram", "size", "keys", "counts"])
     return requests
 
 
@@ -159,7 +172,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     out = []
     for n in sorted({r["gram"] for r in rows}):
         own = [r for r in rows if r["gram"] == n]
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in own]
+        keys = [_unpack_keys(r["keys"], r["size"]) for r in own]
         counts = [_unpack(r["counts"], np.uint32, len(k)) for r, k in zip(own, keys)]
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, np.concatenate(counts)).astype(np.int64)
@@ -299,7 +312,7 @@ def _score(order: int, buckets: int, train_tokens: int, vocabulary: int, train_d
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = 2, prior: float = 500.0,
-                chunk_tokens: int = 2_000_000) -> DataFrame:
+                chunk_tokens: int = 500_000) -> DataFrame:
     """Log10-probability of every text of ``docs(doc_id, text)`` under a model
     learned from the rows where ``held_out`` is not true.
 
@@ -321,7 +334,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, prior: float
     n_chunks, train_tokens, train_docs = chunks.agg(
         F.count("*"), F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum("train_docs"), F.lit(0))).first()
     buckets = max(1, n_chunks)
-    requests = chunks.mapInArrow(_to_requests(order, buckets), "chunk long, bucket int, gram int, keys binary, counts binary")
+    requests = chunks.mapInArrow(_to_requests(order, buckets), "chunk long, bucket int, gram int, size long, keys binary, counts binary")
     totals = stored(requests.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_add_up, _COUNTS), "ngram-counts")
     vocabulary = totals.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     parts = chunks.unionByName(totals, allowMissingColumns=True)

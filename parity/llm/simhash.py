@@ -217,6 +217,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_
     """One document of every near-duplicate group, the one with the smallest
     doc_id, with all its columns.  Of rows that repeat a doc_id one stays;
     rows without a doc_id cannot be told apart and all stay."""
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    kept = stored(near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "kept-ids")
+    # Only rows that repeat an id are compared with each other; whole texts are large.
+    once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.select(docs.columns).union(repeated.select(docs.columns)).union(docs.where("doc_id is null"))

@@ -26,7 +26,7 @@ LETTERS = bytes(c if c in _LETTERS else 0x20 for c in _FOLD)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices holding at most ``limit`` bytes of
     text (one longer text is a slice of its own), which bounds the memory of
     the arrays made from them."""
