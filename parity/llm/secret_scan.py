@@ -145,21 +145,24 @@ def _before(parts: Column, i: Column) -> Column:
     return F.regexp_extract(F.substring(F.concat(*earlier, F.substring(F.get(parts, i)["gap"], -90, 90)), -90, 90), _BEFORE, 0)
 
 
+def _pieces(line: Column, source: Column, model: RandomForestClassificationModel) -> Column:
+    """A line in pieces: each candidate with its score, the words before it and
+    the text since the one before; the text after the last has no candidate."""
+    parts = F.arrays_zip(F.split(line, _SECRET).alias("gap"), F.regexp_extract_all(line, F.lit(_SECRET), F.lit(0)).alias("secret"))
+    # Lambdas bind what they read once: the line's parts, then each candidate's numbers, which the trees read by name.
+    split = F.flatten(F.transform(F.array(parts), lambda own: F.transform(
+        own, lambda part, i: F.struct(part["gap"].alias("gap"), part["secret"].alias("secret"), _before(own, i).alias("before")))))
+    measured = F.transform(split, lambda f: F.struct(f["gap"].alias("gap"), f["secret"].alias("secret"), f["before"].alias("before"),
+                                                     *[c.alias(n) for n, c in _features(f, source).items()]))
+    names = list(_features(F.struct(F.lit("").alias("secret"), F.lit("").alias("before")), source))
+    return F.transform(measured, lambda f: F.struct(f["gap"].alias("gap"), f["secret"].alias("secret"), f["before"].alias("before"),
+                                                    F.when(f["secret"].isNotNull(), _votes(model, [f[n] for n in names])).alias("score")))
+
+
 def _findings(text: Column, source: Column, model: RandomForestClassificationModel) -> Column:
     """All candidates of a text with their scores, in text order."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_SECRET))
-    # Each candidate with the text since the one before it; the text after the last has none.
-    parts = F.transform(lines, lambda line: F.arrays_zip(F.split(line, _SECRET).alias("gap"),
-                                                         F.regexp_extract_all(line, F.lit(_SECRET), F.lit(0)).alias("secret")))
-    split = F.flatten(F.transform(parts, lambda own: F.transform(
-        F.filter(own, lambda part: part["secret"].isNotNull()),
-        lambda part, i: F.struct(part["secret"].alias("secret"), _before(own, i).alias("before")))))
-    # The trees read computed numbers by name instead of repeating each regular expression.
-    measured = F.transform(split, lambda f: F.struct(f["secret"].alias("secret"), f["before"].alias("before"),
-                                                     *[c.alias(n) for n, c in _features(f, source).items()]))
-    names = list(_features(F.struct(F.lit("").alias("secret"), F.lit("").alias("before")), source))
-    return F.transform(measured, lambda f: F.struct(f["secret"].alias("secret"), f["before"].alias("before"),
-                                                    _votes(model, [f[n] for n in names]).alias("score")))
+    return F.filter(F.flatten(F.transform(lines, lambda line: _pieces(line, source, model))), lambda part: part["secret"].isNotNull())
 
 
 def _source(docs: DataFrame) -> Column:
@@ -184,19 +187,25 @@ def list_findings(docs: DataFrame, model: RandomForestClassificationModel, thres
 
 def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5,
                    mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``, and
-    ``n_chars``, where there is such a column, counted anew for changed texts.
-    All other text, all rows and all columns stay as they are."""
-    found = F.filter(_findings(F.col("text"), _source(docs), model), lambda f: f["score"] >= threshold)
-    # Longest first: a secret may begin with a shorter one.
-    secrets = F.transform(F.sort_array(F.array_distinct(F.transform(found, lambda f: F.struct(F.length(f["secret"]).alias("length"), f["secret"].alias("secret")))),
-                                       asc=False), lambda f: f["secret"])
-    # Short ones could be part of other words, so they are replaced as whole words only.
-    quoted = lambda secret: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    """``docs`` with every secret in ``text`` replaced by ``mark`` where it
+    stands and wherever it is repeated as a whole word, and ``n_chars``, where
+    there is such a column, counted anew for changed texts.  All other text,
+    all rows and all columns stay as they are; null and empty texts too."""
+    plain = lambda line: F.array(F.struct(line.alias("gap"), F.lit(None).cast("string").alias("secret"), F.lit("").alias("before"),
+                                          F.lit(None).cast("double").alias("score")))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.when(line.rlike(_SECRET), _pieces(line, _source(docs), model)).otherwise(plain(line)))
+    is_secret = lambda part: F.coalesce(part["score"] >= threshold, F.lit(False))
+    clean = lambda line: F.array_join(F.transform(line, lambda part: F.concat(part["gap"], F.when(
+        is_secret(part), F.lit(mark)).otherwise(F.coalesce(part["secret"], F.lit(""))))), "")
+    # An array of one element binds what is used more than once.
+    once = F.transform(F.array(lines), lambda own: F.struct(
+        F.array_join(F.transform(own, clean), "\n").alias("text"),
+        F.array_distinct(F.transform(F.filter(F.flatten(own), is_secret), lambda part: part["secret"])).alias("secrets")))
+    word = lambda secret: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
     plain_mark = mark.replace("\\", r"\\").replace("$", r"\$")
-    clean = F.aggregate(secrets, F.col("text"), lambda text, secret: F.when(F.length(secret) >= 20, F.replace(text, secret, F.lit(mark)))
-                        .otherwise(F.regexp_replace(text, quoted(secret), F.lit(plain_mark))))
-    out = docs.withColumn("text", F.when(F.col("text").rlike(_SECRET), clean).otherwise(F.col("text")))
+    repeats = F.transform(once, lambda t: F.aggregate(F.filter(t["secrets"], lambda secret: t["text"].contains(secret)), t["text"],
+                                                      lambda text, secret: F.regexp_replace(text, word(secret), F.lit(plain_mark))))
+    out = docs.withColumn("text", F.when(F.col("text").rlike(_SECRET), F.get(repeats, F.lit(0))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("text").contains(mark), F.length("text").cast(docs.schema["n_chars"].dataType))
                              .otherwise(F.col("n_chars")))

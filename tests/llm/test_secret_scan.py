@@ -65,3 +65,21 @@ def test_short_and_wide_values_of_credentials(spark, forest):
     assert [got[len(secret) + i] for i in range(len(harmless))] == harmless
     again = spark.createDataFrame([(1, "password = Xk7!pq2Z, so Xk7!pq2Z but not Xk7!pq2Zoo " + "token=" + "(a)" * 1_000_000)], "doc_id long, text string")
     assert redact_secrets(again, forest).first().text.startswith("password = [secret], so [secret] but not Xk7!pq2Zoo token=")
+
+
+def test_a_secret_inside_a_longer_string_stays_and_many_are_replaced(spark, forest):
+    # Made-up keys; the digest begins with the first of them.
+    key = "4b825dc642cb6eb9a060e54bf8d69288fbee4904"
+    digest = "sha256 " + key + "0a1b2c3d4e5f60718293a4b5"
+    many = "\n".join(f"token = {hash_}" for hash_ in _made_up_keys(3000))
+    docs = spark.createDataFrame([(1, f"token = {key}\n{digest}\nagain {key}."), (2, many), (3, None), (4, "")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in redact_secrets(docs, forest).collect()}
+    assert got[1] == f"token = [secret]\n{digest}\nagain [secret]."
+    assert set(got[2].split("\n")) == {"token = [secret]"}
+    assert got[3] is None and got[4] == ""
+
+
+def _made_up_keys(n):
+    import base64
+    import hashlib
+    return [base64.b64encode(hashlib.sha256(str(i).encode()).digest()).decode().replace("=", "").replace("/", "a").replace("+", "b")[:32] for i in range(n)]
