@@ -100,9 +100,10 @@ def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if match:
             field = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in match[1].decode("utf-8", "replace").splitlines())}
             size = field.get("content-length", "")
-            if size.isdecimal() and data[match.end() + int(size):][:4] == b"\r\n\r\n":
+            end = match.end() + int(size) if size.isdecimal() and len(size) < 19 else len(data)
+            if data[end:end + 4] == b"\r\n\r\n":
                 start.append(at)
-                stop.append(match.end() + int(size) + 4)
+                stop.append(end + 4)
                 fields.append((field, match.end()))
         at = data.find(_MAGIC, at + 1)
     if not data:
