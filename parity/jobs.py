@@ -592,13 +592,18 @@ def folder_file_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest every landed file (raw text, typed cells, quarantine) and
-    return each file's detected shape."""
+    """Ingest every landed file (under its own name, as a typed table, or in
+    quarantine) and return each file's detected shape."""
     out = fresh_work_path(spark, "landed")
     paths = files.ingest_landed_files(_t(spark, base_dir, "landed_files"), out)
     return spark.read.parquet(paths["shapes"])
 
 
+def landed_file_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled, empty and distinct values and totals of every landed column."""
+    return files.landed_file_checks(_t(spark, base_dir, "landed_files"))
+
+
 def jdbc_source_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """URL, driver and parallel-read options of every database connection."""
     return jdbc.jdbc_scan_plans(_t(spark, base_dir, "data_links"))

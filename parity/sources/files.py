@@ -10,9 +10,20 @@ task either.
 
 from __future__ import annotations
 
+import re
+import sys
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Functions that run in tasks travel with the job: executors need pyarrow, not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # File extensions a file connection lists, by connection type; any other
 # type lists .csv files.
 EXTENSIONS_BY_TYPE = {
@@ -72,13 +83,14 @@ FROM j
 
 
 def _split_fields(line: Column, delim: str) -> Column:
-    """Fields of one delimited line, double-quote aware: split on the
-    delimiter only where an even number of quotes follows, then unquote."""
-    d = "\\t" if delim == "\t" else ("\\" + delim if delim in "|." else delim)
-    parts = F.split(line, d + '(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    """Fields of one delimited line: a delimiter inside double quotes is text,
+    and a field's enclosing quotes are taken off.  Possessive repetition keeps
+    the matcher from recursing on lines of many fields."""
+    field = rf'{re.escape(delim)}((?:[^"{delim}]++|"[^"]*+(?:"|\z))*+)'
+    parts = F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(field), F.lit(1))
     return F.transform(parts, lambda x: F.when(
-        x.rlike(r'^\s*".*"\s*$'),
-        F.regexp_replace(F.regexp_extract(x, r'^\s*"(.*)"\s*$', 1), '""', '"')).otherwise(x))
+        x.rlike(r'(?s)^\s*".*"\s*$'),
+        F.regexp_replace(F.regexp_extract(x, r'(?s)^\s*"(.*)"\s*$', 1), '""', '"')).otherwise(x))
 
 
 def _count_char(line: Column, ch: str) -> Column:
@@ -96,9 +108,9 @@ def _equals(value: Column):
 def parsed_files(files: DataFrame) -> DataFrame:
     """Per file: its non-blank lines, detected delimiter and header fields.
 
-    Columns: file_id, file_name, folder, lines (array), delimiter, header."""
+    Columns: file_id, file_name, folder, body, lines (array), delimiter, header."""
     lines = F.filter(F.split(F.col("body"), r"\r?\n|\r"), lambda x: x.rlike(r"\S"))
-    f = files.select("file_id", "file_name", "folder", lines.alias("lines"))
+    f = files.select("file_id", "file_name", "folder", "body", lines.alias("lines"))
     judged = F.slice(F.col("lines"), 1, JUDGED_LINES)
     scores = []
     for i, d in enumerate(DELIMITERS):
@@ -145,6 +157,34 @@ def _as_number(value: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
+def landed_file_checks(files: DataFrame) -> DataFrame:
+    """Column checks of every landed file: filled, empty and distinct values
+    and, for numeric columns, the total.
+
+    Returns file_id, position (from 1), column_name, filled, empty,
+    distinct_values, is_numeric and total.  Here a field in double quotes may
+    also hold line breaks and blank lines.  Missing fields count as empty,
+    fields beyond the header are ignored, and files without lines or with an
+    unclosed quote give no rows."""
+    whole = parsed_files(files).where((F.size("lines") > 0) & (_count_char(F.col("body"), '"') % 2 == 0))
+    record = r'(?:[^"\r\n]++|"[^"]*+")++'
+    records = F.filter(F.regexp_extract_all("body", F.lit(record), F.lit(0)), lambda x: x.rlike(r"\S"))
+    own = whole.select("file_id", "delimiter", records.alias("records")).withColumn("header", _fields(F.get("records", F.lit(0)), F.col("delimiter")))
+    cells = own.select("file_id", "delimiter", F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record")).select(
+        "file_id", F.posexplode(_fields(F.col("record"), F.col("delimiter"))).alias("at", "value")).where("value != ''")
+    # Equal values first: the checks then see each text once.
+    values = cells.groupBy("file_id", "at", "value").agg(F.count("*").alias("n")).withColumn("number", _as_number(F.col("value")))
+    stats = values.groupBy("file_id", "at").agg(
+        F.sum("n").alias("filled"), F.count("*").alias("texts"), F.count_distinct("number").alias("numbers"),
+        F.count_if(F.col("number").isNull()).alias("bad"), F.sum(F.col("number") * F.col("n")).alias("sum"))
+    columns = own.select("file_id", (F.size("records") - 1).cast("long").alias("rows"), F.posexplode("header").alias("at", "column_name"))
+    filled, numeric = F.coalesce("filled", F.lit(0)).cast("long"), F.coalesce(F.col("bad") == 0, F.lit(False))
+    return columns.join(stats, ["file_id", "at"], "left").select(
+        "file_id", (F.col("at") + 1).alias("position"), "column_name", filled.alias("filled"), (F.col("rows") - filled).alias("empty"),
+        F.coalesce(F.when(numeric, F.col("numbers")).otherwise(F.col("texts")), F.lit(0)).cast("long").alias("distinct_values"),
+        numeric.alias("is_numeric"), F.when(numeric, F.col("sum")).alias("total"))
+
+
 def landed_file_shapes(files: DataFrame) -> DataFrame:
     """Shape of every landed file: delimiter, header field count, data line
     count and the header names of numeric columns (every non-empty value
@@ -170,46 +210,122 @@ def landed_file_shapes(files: DataFrame) -> DataFrame:
         F.filter(names, lambda x: x.isNotNull()).alias("numeric_columns"))
 
 
+def _folder_name(text: str) -> str:
+    """A folder or file name as one path part; different names stay different."""
+    return text.replace("%", "%25").replace("/", "%2F") if text not in ("", ".", "..") else "%" + text.encode().hex()
+
+
+def _place(out: str, *parts: str) -> tuple[FileSystem, str]:
+    target, path = FileSystem.from_uri(out)
+    return target, "/".join([path.rstrip("/"), *parts])
+
+
+def _put(target: FileSystem, path: str, write) -> None:
+    """Write a file under another name first, so that a task that is repeated
+    or runs twice never leaves half of it."""
+    target.create_dir(path.rpartition("/")[0])
+    draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+    with target.open_output_stream(draft) as stream:
+        write(stream)
+    target.move(draft, path)
+
+
+def write_named_files(files: DataFrame, out: str) -> None:
+    """Write each body, as UTF-8, to a file named ``file_name`` in a directory
+    standing for its ``folder`` below ``out``.  Of rows with the same folder and
+    name the one with the largest file_id is written, as in a real folder."""
+    newest = files.groupBy("folder", "file_name").agg(F.max("file_id").alias("file_id")).select("file_id")
+    rows = files.join(newest, "file_id", "left_semi").select("folder", "file_name", "body")
+
+    def write(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                target, path = _place(out, _folder_name(row["folder"] or ""), _folder_name(row["file_name"] or ""))
+                _put(target, path, lambda stream: stream.write((row["body"] or "").encode()))
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["written"])
+
+    rows.mapInArrow(write, "written long").agg(F.sum("written")).collect()
+
+
+def _column_names(header: list[str]) -> list[str]:
+    """Header names, blank ones by position and repeated ones (ignoring case)
+    with their position added."""
+    names, taken = [], set()
+    for i, name in enumerate(header, 1):
+        name = name if name.strip() else f"column_{i}"
+        while name.lower() in taken:
+            name = f"{name}_{i}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def write_typed_tables(rows: DataFrame, out: str) -> None:
+    """Write every landed file as a Parquet table of its own below ``out``, in
+    a folder named after folder and file.
+
+    ``rows`` has folder, file_name, header, numeric (positions of numeric
+    columns, from 0), line_no and fields, one row a data line; null fields
+    stand for a file with a header only.  Numeric columns are doubles, all
+    others text; missing fields are null and fields beyond the header left
+    out.  Rows arrive in ranges, so that a large file is written by many tasks."""
+    def write(batches):
+        part = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            groups: dict[tuple, list] = {}
+            for row in batch.to_pylist():
+                groups.setdefault((row["folder"], row["file_name"]), []).append(row)
+            for (folder, name), own in groups.items():
+                lines = [r["fields"] for r in own if r["fields"] is not None]
+                columns = []
+                for i in range(len(own[0]["header"])):
+                    cells = [f[i] if i < len(f) else None for f in lines]
+                    if i in own[0]["numeric"]:
+                        columns.append(pa.array([float(c.replace(",", ".")) if c and c.strip() else None for c in cells], pa.float64()))
+                    else:
+                        columns.append(pa.array(cells, pa.string()))
+                table = pa.table(columns, names=_column_names(own[0]["header"]))
+                target, path = _place(out, _folder_name(folder or ""), _folder_name(name or ""), f"part-{part:05}-{number:05}.parquet")
+                _put(target, path, lambda stream: parquet.write_table(table, stream))
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["written"])
+
+    rows.mapInArrow(write, "written long").agg(F.sum("written")).collect()
+
+
 def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
     """Land every file and write its contents as typed tables.
 
-    * ``raw``: each body written as text under folder/file name partitions
-      (the folder a file connection would read);
-    * ``cells``: every data cell with its column name, text value and, for
-      numeric columns, the parsed number, partitioned by file_id; a column
-      stays text when any value fails to parse;
-    * ``quarantine``: files without any non-blank line, with the reason.
+    * ``raw``: each body in a file of its own name, in a directory standing for
+      its folder (what a file connection would read);
+    * ``tables``: a Parquet table for each file, numeric columns as doubles; a
+      column stays text when any value fails to parse;
+    * ``quarantine``: files without any non-blank line, with the reason;
+    * ``shapes``: what :func:`landed_file_shapes` returns.
 
     Returns the paths.  ``out_dir`` must be a new folder: nothing stored is
     ever overwritten."""
-    paths = {k: f"{out_dir}/{k}" for k in ("raw", "cells", "quarantine", "shapes")}
-    (files.select(F.regexp_replace("folder", "/", "_").alias("folder_key"), "file_name", "body")
-     .write.mode("errorifexists").partitionBy("folder_key", "file_name").text(paths["raw"]))
+    paths = {k: f"{out_dir}/{k}" for k in ("raw", "tables", "quarantine", "shapes")}
     parsed = parsed_files(files)
-    shapes = landed_file_shapes(files)
-    shapes.write.mode("errorifexists").parquet(paths["shapes"])
-    cells = landed_cells(parsed)
-    names = parsed.select(F.col("file_id").alias("_f"), "header")
-    numeric = shapes.select(F.col("file_id").alias("_n"), "numeric_columns")
-    typed = (cells.join(names, cells["file_id"] == names["_f"])
-             .join(numeric, cells["file_id"] == numeric["_n"])
-             .select("file_id", "line_no", "col_idx",
-                     F.try_element_at(F.col("header"), F.col("col_idx") + 1).alias("column_name"),
-                     "value",
-                     F.when(F.array_contains("numeric_columns",
-                                             F.try_element_at(F.col("header"), F.col("col_idx") + 1)),
-                            _as_number(F.col("value"))).alias("number")))
-    # range partitioning on (file_id, line_no): one output file per landed
-    # file, while a very large file is still split over several tasks
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (typed.repartitionByRange(n, "file_id", "line_no", "col_idx")
-     .write.mode("errorifexists").partitionBy("file_id").parquet(paths["cells"]))
+    landed_file_shapes(files).write.mode("errorifexists").parquet(paths["shapes"])
+    write_named_files(files, paths["raw"])
+    shapes = files.sparkSession.read.parquet(paths["shapes"]).select("file_id", "numeric_columns")
+    lines = parsed.where(F.size("lines") > 0).join(shapes, "file_id")
+    numeric = F.filter(F.sequence(F.lit(0), F.size("header") - 1), lambda i: F.array_contains("numeric_columns", F.get("header", i)))
+    rows = lines.select("file_id", "folder", "file_name", "header", numeric.alias("numeric"), "delimiter",
+                        F.posexplode_outer(F.slice("lines", F.lit(2), F.size("lines"))).alias("line_no", "line"))
+    fields = rows.select("file_id", "folder", "file_name", "header", "numeric", "line_no", _fields(F.col("line"), F.col("delimiter")).alias("fields"))
+    write_typed_tables(fields.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no"), paths["tables"])
     (parsed.where(F.size("lines") == 0)
      .select("file_id", "folder", "file_name", F.lit("file has no lines").alias("reason"))
      .write.mode("errorifexists").parquet(paths["quarantine"]))
     return paths
 
 
+def landed_table(spark, paths: dict[str, str], folder: str, file_name: str) -> DataFrame:
+    """One ingested file as a table with its inferred column types."""
+    return spark.read.parquet("/".join([paths["tables"], _folder_name(folder), _folder_name(file_name)]))
+
+
 def detect_delimiter(spark, path: str) -> str:
     """Delimiter of a delimited text file, judged on its first ten non-blank
     lines by the same rule as the landed files.  Only those lines are read:
@@ -263,17 +379,3 @@ def list_folder(spark, folder: str, connection_type: str) -> DataFrame:
     w = Window.orderBy("file_name")  # one folder's listing: bounded by the folder size
     return listed.select("file_name", "path", "length", "modificationTime",
                          F.row_number().over(w).alias("rank")).withColumn("is_default", F.col("rank") == 1)
-
-
-def landed_table(spark, paths: dict[str, str], file_id: int) -> DataFrame:
-    """One ingested file as a table with its inferred column types: numeric
-    columns as double, the others as text, one row per data line.  Reads only
-    that file's partition of the cells table."""
-    cells = spark.read.parquet(paths["cells"]).where(F.col("file_id") == F.lit(file_id))
-    shape = spark.read.parquet(paths["shapes"]).where(F.col("file_id") == F.lit(file_id)).first()
-    numeric = set(shape["numeric_columns"] or []) if shape else set()
-    names = [r["column_name"] for r in cells.select("column_name", "col_idx").distinct()
-             .where(F.col("column_name").isNotNull()).orderBy("col_idx").collect()]
-    wide = cells.groupBy("line_no").pivot("column_name", names).agg(F.first("value"))
-    return wide.orderBy("line_no").select(*[
-        _as_number(F.col(f"`{n}`")).alias(n) if n in numeric else F.col(f"`{n}`") for n in names])

@@ -33,19 +33,44 @@ def test_shapes(spark):
     assert got[7] == (",", 2, 2, ["k"])
 
 
-def test_ingest_writes_typed_cells_and_quarantine(spark, scratch):
+def test_ingest_writes_named_files_typed_tables_and_quarantine(spark, scratch):
     paths = files.ingest_landed_files(_df(spark), os.path.join(scratch, "landed"))
-    cells = spark.read.parquet(paths["cells"])
-    two = {(r["line_no"], r["column_name"]): (r["value"], r["number"])
-           for r in cells.where("file_id = 2").collect()}
-    assert two[(1, "amount")] == ("3,75", 3.75)
-    assert two[(0, "name")] == ("x", None)
-    quoted = {r["line_no"]: r["value"] for r in cells.where("file_id = 7 AND col_idx = 1").collect()}
-    assert quoted == {0: "hello, world", 1: 'say "hi"'}
+    two = files.landed_table(spark, paths, "/in/", "b.txt")
+    assert dict(two.dtypes) == {"id": "double", "amount": "double", "name": "string"}
+    assert [tuple(r) for r in two.orderBy("id").collect()] == [(1.0, 2.5, "x"), (2.0, 3.75, "y")]
+    quoted = files.landed_table(spark, paths, "/in/", "g.dat")
+    assert [tuple(r) for r in quoted.orderBy("k").collect()] == [(1.0, "hello, world"), (2.0, 'say "hi"')]
+    assert files.landed_table(spark, paths, "/in/", "e.csv").columns == ["only", "header"]
     q = [r["file_id"] for r in spark.read.parquet(paths["quarantine"]).collect()]
     assert q == [6]
-    raw = spark.read.text(paths["raw"], wholetext=True).where("file_name = 'a.csv'").first()[0]
-    assert raw.startswith("id,amount,name\n1,2.5,x")
+    with open(os.path.join(paths["raw"], "%2Fin%2F", "a.csv")) as f:
+        assert f.read() == BODIES[0][2]
+
+
+def test_folders_with_similar_names_stay_apart(spark, scratch):
+    rows = [(1, "a/b", "x.csv", "x\n1\n"), (2, "a_b", "x.csv", "x\n2\n"), (3, "a_b", "x.csv", "x\n3\n")]
+    df = spark.createDataFrame(rows, "file_id bigint, folder string, file_name string, body string")
+    files.write_named_files(df, scratch)
+    read = lambda *p: open(os.path.join(scratch, *p)).read()
+    assert read("a%2Fb", "x.csv") == "x\n1\n" and read("a_b", "x.csv") == "x\n3\n"
+
+
+def test_a_line_of_very_many_quoted_fields(spark):
+    n = 100_000
+    body = ",".join(f"c{i}" for i in range(n)) + "\n" + ",".join(f'"{i},x"' for i in range(n)) + "\n"
+    df = spark.createDataFrame([(1, "/in/", "wide.csv", body)], "file_id bigint, folder string, file_name string, body string")
+    row = files.landed_file_shapes(df).first()
+    assert (row["n_columns"], row["n_rows"], row["numeric_columns"]) == (n, 1, [])
+    assert files.landed_cells(files.parsed_files(df)).where(f"value = '{n - 1},x'").first()["col_idx"] == n - 1
+
+
+def test_column_checks_of_landed_files(spark):
+    bodies = [(1, 'id,amount,note\n1,"2,5","a\n\nb"\n2,2.50,\n3,,"say ""hi"""\n4,1e1,x,beyond\n5\n'), (2, 'a,b\n"open,1\n'), (3, " \n"), (4, "only,header\n")]
+    df = spark.createDataFrame([(i, "/in/", "f", b) for i, b in bodies], "file_id bigint, folder string, file_name string, body string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in files.landed_file_checks(df).collect()}
+    assert got == {
+        (1, 1): ("id", 5, 0, 5, True, 15.0), (1, 2): ("amount", 3, 2, 2, True, 15.0), (1, 3): ("note", 3, 2, 3, False, None),
+        (4, 1): ("only", 0, 0, 0, False, None), (4, 2): ("header", 0, 0, 0, False, None)}
 
 
 def _python_shape(body):
@@ -91,6 +116,6 @@ def test_shapes_match_brute_force_on_landed_table(spark, sf01):
 
 def test_landed_table_is_typed(spark, scratch):
     paths = files.ingest_landed_files(_df(spark), os.path.join(scratch, "landed2"))
-    t = files.landed_table(spark, paths, 3)
+    t = files.landed_table(spark, paths, "/in/", "c.tsv")
     assert dict(t.dtypes) == {"id": "double", "amount": "string", "note": "string"}
-    assert [r["amount"] for r in t.collect()] == ["1,5", "bad"]
+    assert [r["amount"] for r in t.orderBy("id").collect()] == ["1,5", "bad"]
