@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, filters, history, loads, preflight, profile, repair, reports, rowcheck, rules as rule_ops, sql_recon, triggers,
+    catalog, column_match, filters, history, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
+    rules as rule_ops, sql_recon, triggers,
 )
 from parity.plans import batches, runs, sinks
 from parity.session import fresh_work_path
@@ -604,6 +605,33 @@ def landed_file_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.landed_file_checks(_t(spark, base_dir, "landed_files"))
 
 
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every column of the warehouse ledger stood after each load, from
+    stored summaries of the single loads."""
+    path = fresh_work_path(spark, "load-summaries")
+    load_profile.add_new_loads(_t(spark, base_dir, LEDGER_TARGET), path)
+    return load_profile.profile_history(load_profile.read_summaries(spark, path))
+
+
+def load_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amounts and rates of each warehouse load outside the range that earlier
+    loads make usual."""
+    path = fresh_work_path(spark, "load-summaries")
+    target = _t(spark, base_dir, LEDGER_TARGET)
+    load_profile.add_new_loads(target, path)
+    return load_profile.load_range_check(target, load_profile.read_summaries(spark, path), ["amount", "fx_rate"])
+
+
+def located_row_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed difference of the ledgers, read only where checksums differ."""
+    return range_diff.located_row_diff(*ledgers(spark, base_dir))
+
+
+def match_columns_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledgers' columns paired by the values they hold."""
+    return column_match.match_columns_by_value(*ledgers(spark, base_dir))
+
+
 def jdbc_source_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """URL, driver and parallel-read options of every database connection."""
     return jdbc.jdbc_scan_plans(_t(spark, base_dir, "data_links"))
