@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, column_match, filters, history, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
+    catalog, column_match, filters, history, hotspots, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
     rules as rule_ops, sql_recon, triggers,
 )
 from parity.plans import batches, runs, sinks
@@ -23,6 +23,7 @@ from parity.sources import browse, files, jdbc
 from parity.sources.tables import ledgers, read_table
 from parity.streaming import flags as flag_stream
 from parity.streaming import loads as load_stream
+from parity.streaming import outcomes
 
 LEDGER_SOURCE = "ledger_src"
 LEDGER_TARGET = "ledger_tgt"
@@ -605,6 +606,30 @@ def landed_file_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.landed_file_checks(_t(spark, base_dir, "landed_files"))
 
 
+def trigger_outcomes(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Follow the flag table as a stream and tell for every flag-triggered
+    workflow and awaited date whether it was triggered in time.  ``store`` as
+    in flag_stream_trigger."""
+    store = store or fresh_work_path(spark, "trigger-outcomes")
+    flows = _t(spark, base_dir, "flow_defs")
+    outcomes.start_outcome_stream(spark, base_dir, store, f"{store}/_checkpoint", flows, glob="hwm_flags.parquet").awaitTermination()
+    return outcomes.trigger_outcomes(spark, store, flows)
+
+
+def mismatch_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads, accounts, currencies, statuses and branches, alone or in pairs,
+    with at least twice the usual share of wrong warehouse rows."""
+    return hotspots.mismatch_hotspots(*ledgers(spark, base_dir))
+
+
+def ledger_page(spark: SparkSession, base_dir: str, page: int = 100) -> DataFrame:
+    """A page far down the source ledger, by posting time, read from a sorted
+    copy without touching the pages before it."""
+    path = fresh_work_path(spark, "paged-ledger")
+    browse.write_paged_copy(_t(spark, base_dir, LEDGER_SOURCE), ["posted_at", "txn_id"], path)
+    return browse.read_page(spark, path, page)
+
+
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How every column of the warehouse ledger stood after each load, from
     stored summaries of the single loads."""

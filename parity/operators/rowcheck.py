@@ -191,10 +191,15 @@ def row_first_failures(source: DataFrame, target: DataFrame, n: int = 10, key: s
     failing = (j.where(differs)
                .groupBy("k").agg(F.first("sv").alias("sv"), F.min("tv").alias("tv")))
     top = failing.orderBy("k").limit(n)
-    indexed = with_row_index(s.select("k"), [F.col("k")], "row_number")
-    out = top.join(indexed, "k")
-    return out.select(F.col("k").alias(key), F.col("row_number").cast("bigint"),
-                      F.col("sv").alias("source_amount"), F.col("tv").alias("target_amount"))
+    found = top.collect()
+    keys = F.array(*[F.lit(r["k"]) for r in found]).cast(T.ArrayType(s.schema["k"].dataType))
+    # Row numbers follow from how many source rows lie between the failing keys: one count, no sort of the source.
+    between = dict(s.groupBy(F.size(F.filter(keys, lambda x: x <= F.col("k")))).count().collect()) if found else {}
+    rows = [(r["k"], 1 + sum(between.get(b, 0) for b in range(i + 1)), r["sv"], r["tv"]) for i, r in enumerate(found)]
+    kinds = [top.schema[c].dataType for c in ("k", "sv", "tv")]
+    return source.sparkSession.createDataFrame(rows, T.StructType([
+        T.StructField(key, kinds[0]), T.StructField("row_number", T.LongType()),
+        T.StructField("source_amount", kinds[1]), T.StructField("target_amount", kinds[2])]))
 
 
 ROW_FIRST_FAILURES_SQL = """
