@@ -101,6 +101,10 @@ def _pattern_error(spark: SparkSession, check: Check) -> str | None:
     return None
 
 
+#: Parameter of ``avg`` that gives exact columns of any type the same text for the same mean.
+MEAN_AS_DOUBLE = "double"
+
+
 def hash_text(op: str, c: Column, dtype: T.DataType) -> Column:
     """The text a checksum check hashes: lower-cased for the case-insensitive
     check, canonical otherwise.  All checksum checks of a side are evaluated
@@ -127,6 +131,9 @@ def plain_aggregate(check: Check, c: Column, dtype: T.DataType) -> Column:
             return F.sum(c.cast("decimal(38,0)")).cast("string")
         return F.sum(_not_nan(c, dtype)).cast("string")
     if op == "avg":
+        if check.param == MEAN_AS_DOUBLE:
+            scale = dtype.scale if isinstance(dtype, T.DecimalType) else 0
+            return (F.sum(c.cast(f"decimal(38,{scale})")).cast("double") / F.count(c)).cast("string")
         return F.avg(_not_nan(c, dtype)).cast("string")
     if op in ("length_sum_check", "sum_length"):
         return F.coalesce(F.sum(F.length(c.cast("string"))), F.lit(0)).cast("string")

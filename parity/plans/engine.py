@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from parity.functions.types import normalized_type
 from parity.functions.verdict import exact_verdict, recompute_verdict
-from parity.operators.checks import EXACT_NUMERIC_TYPES, Check, side_values
+from parity.operators.checks import MEAN_AS_DOUBLE, EXACT_NUMERIC_TYPES, Check, side_values
 
 ROW_LEVEL_OPS = {"pattern_match", "contains_check"}
 COUNT_OPS = {"count", "row_count", "null_check", "distinct_count", "duplicate_check",
@@ -57,6 +57,14 @@ def _kind(pc: PairCheck, src: DataFrame, tgt: DataFrame) -> str:
     return "exact"
 
 
+def _mixed_mean(pc: PairCheck, src: DataFrame, tgt: DataFrame) -> bool:
+    """Whether a mean is asked for of two exact columns of different types,
+    whose plain averages would be rounded differently."""
+    kinds = [{f.name.lower(): f.dataType for f in df.schema.fields}.get(name.lower())
+             for df, name in ((src, pc.source_column), (tgt, pc.target_column))]
+    return pc.operation == "avg" and all(isinstance(t, EXACT_NUMERIC_TYPES) for t in kinds) and len({(type(t), getattr(t, "scale", 0)) for t in kinds}) > 1
+
+
 def compare_sides(source: DataFrame, target: DataFrame, checks: list[PairCheck]) -> DataFrame:
     """Evaluate every pair check on both sides and return one verdict row per
     check: VERDICT_COLUMNS."""
@@ -64,8 +72,9 @@ def compare_sides(source: DataFrame, target: DataFrame, checks: list[PairCheck])
     src_checks, tgt_checks, meta = [], [], []
     for i, pc in enumerate(checks):
         key = str(i)
-        src_checks.append(Check(key, pc.source_column, pc.operation, pc.param))
-        tgt_checks.append(Check(key, pc.target_column, pc.operation, pc.param))
+        param = MEAN_AS_DOUBLE if _mixed_mean(pc, source, target) else pc.param
+        src_checks.append(Check(key, pc.source_column, pc.operation, param))
+        tgt_checks.append(Check(key, pc.target_column, pc.operation, param))
         meta.append((key, pc.cm_id, pc.source_column, pc.target_column, pc.operation,
                      _kind(pc, source, target)))
     needs_rows = any(pc.operation in ROW_LEVEL_OPS for pc in checks)

@@ -37,3 +37,12 @@ def test_one_invalid_pattern_leaves_other_checks_alone(spark):
     got = {r.check_key: r for r in side_values(df, checks).collect()}
     assert got["a"].value == "ERROR" and "invalid pattern" in got["a"].error
     assert (got["b"].value, got["c"].value) == ("2", "1")
+
+
+def test_equal_means_match_whatever_the_column_types(spark):
+    from parity.plans.engine import PairCheck, compare_sides
+    ints = spark.createDataFrame([(1,), (1,), (2,)], "v int")
+    got = [compare_sides(ints, ints.selectExpr(f"cast(v as {kind}) as v"), [PairCheck("v", "v", "avg")]).first() for kind in ("decimal(12,2)", "bigint")]
+    assert [(r["is_match"], r["source_value"], r["target_value"]) for r in got] == [(True, "1.3333333333333333", "1.3333333333333333")] * 2
+    other = spark.createDataFrame([(1,), (2,), (2,)], "v int").selectExpr("cast(v as decimal(12,2)) as v")
+    assert not compare_sides(ints, other, [PairCheck("v", "v", "avg")]).first()["is_match"]
