@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, column_match, filters, history, hotspots, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
+    catalog, column_match, filters, history, hotspots, landed_recon, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
     rules as rule_ops, sql_recon, triggers,
 )
 from parity.plans import batches, runs, sinks
@@ -606,6 +606,13 @@ def landed_file_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.landed_file_checks(_t(spark, base_dir, "landed_files"))
 
 
+def landed_ledger_recon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file and ledger column, the records compared and those that
+    the source ledger lacks or holds with another value."""
+    return landed_recon.landed_ledger_recon(_t(spark, base_dir, "landed_files"), _t(spark, base_dir, LEDGER_SOURCE),
+                                            fresh_work_path(spark, "landed-recon"))
+
+
 def trigger_outcomes(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Follow the flag table as a stream and tell for every flag-triggered
     workflow and awaited date whether it was triggered in time.  ``store`` as

@@ -21,6 +21,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.sources.records import file_lines, whole_records
+
 # Functions that run in tasks travel with the job: executors need pyarrow, not this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -135,7 +137,8 @@ def parsed_files(files: DataFrame) -> DataFrame:
     return f.withColumn("header", header)
 
 
-def _fields(line: Column, delimiter: Column) -> Column:
+def split_record(line: Column, delimiter: Column) -> Column:
+    """Fields of one record under the file's own delimiter."""
     out = F.lit(None).cast("array<string>")
     for d in DELIMITERS:
         out = F.when(delimiter == d, _split_fields(line, d)).otherwise(out)
@@ -147,14 +150,18 @@ def landed_cells(parsed: DataFrame) -> DataFrame:
     rows = parsed.where(F.size("lines") > 1).select(
         "file_id", "delimiter", F.posexplode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line_no", "line"))
     return rows.select("file_id", "line_no",
-                       F.posexplode(_fields(F.col("line"), F.col("delimiter"))).alias("col_idx", "value"))
+                       F.posexplode(split_record(F.col("line"), F.col("delimiter"))).alias("col_idx", "value"))
 
 
-def _as_number(value: Column) -> Column:
-    """The value as a number once ',' becomes '.'; null for anything else, also
-    for codes such as 12D that a plain cast would accept."""
+def as_number_text(value: Column) -> Column:
+    """The trimmed text of a number, with ',' as '.'; null for anything else,
+    also for codes such as 12D that a plain cast would accept."""
     text = F.replace(F.trim(value), F.lit(","), F.lit("."))
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text)
+
+
+def _as_number(value: Column) -> Column:
+    return as_number_text(value).try_cast("double")
 
 
 def landed_file_checks(files: DataFrame) -> DataFrame:
@@ -169,9 +176,9 @@ def landed_file_checks(files: DataFrame) -> DataFrame:
     whole = parsed_files(files).where((F.size("lines") > 0) & (_count_char(F.col("body"), '"') % 2 == 0))
     record = r'(?:[^"\r\n]++|"[^"]*+")++'
     records = F.filter(F.regexp_extract_all("body", F.lit(record), F.lit(0)), lambda x: x.rlike(r"\S"))
-    own = whole.select("file_id", "delimiter", records.alias("records")).withColumn("header", _fields(F.get("records", F.lit(0)), F.col("delimiter")))
+    own = whole.select("file_id", "delimiter", records.alias("records")).withColumn("header", split_record(F.get("records", F.lit(0)), F.col("delimiter")))
     cells = own.select("file_id", "delimiter", F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record")).select(
-        "file_id", F.posexplode(_fields(F.col("record"), F.col("delimiter"))).alias("at", "value")).where("value != ''")
+        "file_id", F.posexplode(split_record(F.col("record"), F.col("delimiter"))).alias("at", "value")).where("value != ''")
     # Equal values first: the checks then see each text once.
     values = cells.groupBy("file_id", "at", "value").agg(F.count("*").alias("n")).withColumn("number", _as_number(F.col("value")))
     stats = values.groupBy("file_id", "at").agg(
@@ -313,7 +320,7 @@ def ingest_landed_files(files: DataFrame, out_dir: str) -> dict[str, str]:
     numeric = F.filter(F.sequence(F.lit(0), F.size("header") - 1), lambda i: F.array_contains("numeric_columns", F.get("header", i)))
     rows = lines.select("file_id", "folder", "file_name", "header", numeric.alias("numeric"), "delimiter",
                         F.posexplode_outer(F.slice("lines", F.lit(2), F.size("lines"))).alias("line_no", "line"))
-    fields = rows.select("file_id", "folder", "file_name", "header", "numeric", "line_no", _fields(F.col("line"), F.col("delimiter")).alias("fields"))
+    fields = rows.select("file_id", "folder", "file_name", "header", "numeric", "line_no", split_record(F.col("line"), F.col("delimiter")).alias("fields"))
     write_typed_tables(fields.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no"), paths["tables"])
     (parsed.where(F.size("lines") == 0)
      .select("file_id", "folder", "file_name", F.lit("file has no lines").alias("reason"))
@@ -345,14 +352,19 @@ def detect_delimiter(spark, path: str) -> str:
 def read_delimited(spark, path: str, sep: str | None = None) -> DataFrame:
     """Read a delimited text file (.csv, .txt or any other extension) with a
     header line: the delimiter is detected when not given, blank lines are
-    skipped, and each column whose every non-empty value parses as a number
+    skipped, quoted fields may hold line breaks, a large file is read by many
+    tasks, and each column whose every non-empty value parses as a number
     once ',' becomes '.' is turned into a double.  The numeric test is one
     aggregate over all columns (two counts per column)."""
     delim = sep or detect_delimiter(spark, path)
-    df = (spark.read.option("header", True).option("sep", delim).option("quote", '"')
-          .option("escape", '"').option("ignoreLeadingWhiteSpace", False).csv(path))
-    if not df.columns:
-        return df
+    records = whole_records(file_lines(spark, path))
+    top = records.orderBy("file", "piece", "line").limit(1).select("file", "piece", "line", _split_fields(F.col("record"), delim).alias("header")).first()
+    if top is None:
+        return spark.createDataFrame([], "value string").drop("value")
+    first = records.groupBy("file").agg(F.min(F.struct("piece", "line")).alias("top"))
+    rows = records.join(F.broadcast(first), "file").where(F.struct("piece", "line") != F.col("top"))  # a row for each file
+    rows = rows.select(_split_fields(F.col("record"), delim).alias("fields"))
+    df = rows.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(_column_names(top["header"]))])
     stats = df.agg(*[
         F.count_if(F.trim(F.col(f"`{c}`")) != "").alias(f"n{i}") for i, c in enumerate(df.columns)
     ], *[
