@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, column_match, filters, history, hotspots, landed_recon, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
+    catalog, column_match, filters, history, hotspots, id_free_match, impact, landed_recon, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
     rules as rule_ops, sql_recon, triggers,
 )
 from parity.plans import batches, runs, sinks
@@ -613,6 +613,17 @@ def landed_ledger_recon(spark: SparkSession, base_dir: str) -> DataFrame:
                                             fresh_work_path(spark, "landed-recon"))
 
 
+def match_without_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, ledger rows that find a counterpart of equal amount within
+    two days, whatever their ids."""
+    return id_free_match.match_without_ids(*ledgers(spark, base_dir), fresh_work_path(spark, "id-free-match"))
+
+
+def failure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per failing mapping, the tables fed from its target."""
+    return impact.failure_impact(_t(spark, base_dir, "recon_mappings"), _t(spark, base_dir, "check_runs"))
+
+
 def trigger_outcomes(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Follow the flag table as a stream and tell for every flag-triggered
     workflow and awaited date whether it was triggered in time.  ``store`` as
