@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators import (
-    catalog, column_match, filters, history, hotspots, id_free_match, impact, landed_recon, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
+    alignment, catalog, column_match, filters, history, hotspots, id_free_match, impact, landed_recon, load_profile, loads, preflight, profile, range_diff, repair, reports, rowcheck,
     rules as rule_ops, sql_recon, triggers,
 )
 from parity.plans import batches, runs, sinks
@@ -670,6 +670,12 @@ def located_row_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return range_diff.located_row_diff(*ledgers(spark, base_dir))
 
 
+def aligned_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the two ordered ledgers that stay without an equal partner, so
+    that a missing row counts once; stores them with their positions."""
+    return alignment.aligned_compare(*ledgers(spark, base_dir), fresh_work_path(spark, "unaligned"))
+
+
 def match_columns_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledgers' columns paired by the values they hold."""
     return column_match.match_columns_by_value(*ledgers(spark, base_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from parity.operators.rowcheck import DIFF_PAIRS, keyed_row_diff
 
 
-def _comparable(df: DataFrame, name: str) -> Column:
+def comparable(df: DataFrame, name: str) -> Column:
     """A column in a form that hashes alike for equal values on both sides."""
     value = F.col(f"`{name}`")
     if isinstance(df.schema[name].dataType, T.DecimalType):
@@ -26,7 +26,7 @@ def _comparable(df: DataFrame, name: str) -> Column:
 
 def _range_sums(df: DataFrame, key: str, columns: list[str], start: int, width: int) -> DataFrame:
     """Row count and order-free checksum of each range of ``width`` keys."""
-    row = F.xxhash64(F.col(f"`{key}`"), *[_comparable(df, c) for c in columns])
+    row = F.xxhash64(F.col(f"`{key}`"), *[comparable(df, c) for c in columns])
     part = F.floor((F.col(f"`{key}`").cast("decimal(20,0)") - start) / width).cast("long")
     return df.where(F.col(f"`{key}`").isNotNull()).groupBy(part.alias("part")).agg(
         F.count("*").alias("n"), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(row, 32)).alias("high"))
