@@ -370,15 +370,17 @@ def run_duration_stats(runs: DataFrame, mappings: DataFrame, accuracy: int = 100
 
 def verdict_changes(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Verdicts that differ from the one before of the same check (column pair
-    and operation), in the order of their runs: 'broke' or 'recovered'.  A
-    check has one verdict a run; its history is sorted in one task and read
-    with one row of memory."""
+    and operation), in the order of their runs: 'broke' or 'recovered'.
+
+    Each check's verdicts are numbered and joined with the number before, so
+    that a check with a very long history is shared out between tasks."""
     verdicts = latest_verdicts(results.select("result_id", "run_id", "cm_id", "operation", "is_match", "source_value", "target_value"))
     dated = verdicts.join(runs.select("run_id", F.col("created_at").alias("run_at")), "run_id")
-    before = Window.partitionBy("cm_id", "operation").orderBy("run_at", "run_id")
-    return (dated.withColumns({"previous_run_id": F.lag("run_id").over(before), "was_match": F.lag("is_match").over(before)})
-            .where("is_match != was_match")
-            .select("cm_id", "operation", "run_id", "previous_run_id", "run_at",
+    check = ["cm_id", "operation"]
+    numbered = rank_within_groups(dated, check, [F.col("run_at"), F.col("run_id")])
+    before = numbered.select(*check, (F.col("seq") + 1).alias("seq"), F.col("run_id").alias("previous_run_id"), F.col("is_match").alias("was_match"))
+    return (numbered.join(before, [*check, "seq"]).where("is_match != was_match")
+            .select(*check, "run_id", "previous_run_id", "run_at",
                     F.when(F.col("is_match"), "recovered").otherwise("broke").alias("change"), "source_value", "target_value"))
 
 
