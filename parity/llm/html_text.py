@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from random import Random
@@ -73,22 +75,30 @@ def blocks(page: str) -> tuple[list[str], list[np.ndarray]]:
     texts: list[str] = []
     paths: list[np.ndarray] = []
     open_: list[tuple[str, np.ndarray]] = [("", np.zeros(_PATH, np.float32))]
+    levels: defaultdict[str, list[int]] = defaultdict(list)  # where in open_ each tag stands
     parts: list[str] = []
-    path = open_[0][1]
+    path, begun = open_[0][1], False
 
     def finish() -> None:
+        nonlocal begun
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
+        begun = False
         if text:
             texts.append(text)
             paths.append(path)
 
+    def close(level: int) -> None:
+        while len(open_) > level:
+            levels[open_.pop()[0]].pop()
+
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             piece = page[at:token.start()]
-            if not parts or not "".join(parts).strip():
+            if not begun:
                 path = open_[-1][1]
+            begun = begun or not piece.isspace()
             parts.append(piece)
         at = token.end()
         if not token["tag"]:
@@ -99,17 +109,16 @@ def blocks(page: str) -> tuple[list[str], list[np.ndarray]]:
         elif tag == "br":
             parts.append(" ")
         if token["end"]:
-            if any(t == tag for t, _ in open_):
-                while open_.pop()[0] != tag:
-                    pass
+            if levels[tag]:
+                close(levels[tag][-1])
         else:
             closes = _CLOSES.get(tag, () if tag in _INLINE else ("p",))
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k][0] in closes:
-                    del open_[k:]
-                elif open_[k][0] in _HOLDS:
-                    break
+            if any(levels[t] for t in closes):
+                held = max((levels[t][-1] for t in _HOLDS if levels[t]), default=0)
+                inner = [levels[t][k] for t in closes if (k := bisect_right(levels[t], held)) < len(levels[t])]
+                close(min(inner, default=len(open_)))
             if tag not in _EMPTY and tag not in _UNENDED:
+                levels[tag].append(len(open_))
                 open_.append((tag, open_[-1][1] + _tag_vector(tag, token["attributes"])))
     if at < len(page):
         path = path if parts else open_[-1][1]

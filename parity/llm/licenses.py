@@ -49,6 +49,21 @@ NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms with or without modification"),
     Notice("cc-by-nc", "creative commons attribution noncommercial"),
     Notice("cc-by-sa", "creative commons attribution sharealike"),
+    Notice("cc-by", "creative commons attribution 4 0 international", ("4",)),
+    Notice("cc0", "cc0 1 0 universal", ("cc0",)),
+    Notice("agpl-3", "gnu affero general public license version 3", ("affero", "3")),
+    Notice("lgpl-2.1", "gnu lesser general public license version 2 1", ("lesser", "2", "1")),
+    Notice("epl-2", "eclipse public license version 2 0", ("eclipse", "2")),
+    Notice("epl-2", "eclipse public license 2 0", ("eclipse", "2")),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
+    # These two begin alike and differ in what follows the grant.
+    Notice("isc", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright", ("above",)),
+    Notice("0bsd", "distribute this software for any purpose with or without fee is hereby granted the software is provided as is", ("as",)),
+    # SPDX-License-Identifier lines; the identifier itself must be exact.
+    *(Notice(label, f"spdx license identifier {name}", tuple(name.split())) for label, name in (
+        ("mit", "mit"), ("apache-2", "apache 2 0"), ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"), ("agpl-3", "agpl 3 0"),
+        ("lgpl-2.1", "lgpl 2 1"), ("lgpl-3", "lgpl 3 0"), ("mpl-2", "mpl 2 0"), ("epl-2", "epl 2 0"), ("bsd", "bsd 2 clause"),
+        ("bsd", "bsd 3 clause"), ("isc", "isc"), ("0bsd", "0bsd"), ("unlicense", "unlicense"), ("cc0", "cc0 1 0"))),
 )
 
 

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 from random import Random
 
 import numpy as np
@@ -27,6 +28,17 @@ def test_elements_without_text_end_where_they_should():
     assert blocks("<select><svg a='/'>b</svg><svg>" * 5_000 + "<p>a")[0] == ["a"]
 
 
+def test_time_grows_with_the_page():
+    def seconds(page):
+        start = time.process_time()
+        blocks(page)
+        return time.process_time() - start
+
+    for part in ("<a href=x>word</a> and ", "<font>word ", "<p><font>word "):
+        seconds(part * 1000)
+        assert seconds(part * 40_000) < 8 * seconds(part * 10_000) + 0.2
+
+
 def test_every_word_of_a_block_counts():
     start, path = "word " * 300, [np.zeros(48, np.float32)]
     assert not np.allclose(_inputs([start + "newsletter"], path), _inputs([start + "afternoons"], path))

@@ -44,7 +44,18 @@ def test_only_words_that_tell_licences_apart_must_be_exact(spark):
             ("Redistribution and use in source and binery form, with or without modification", ["bsd"]),
             ("Mozila Public License, version 2.0", ["mpl-2"]), ("Mozilla Public License, version 1.1", []),
             ("Creative Commons Attribution NoDerivatives", []), ("under the MPL license", []), ("Apache License, version 1", []),
-            ("GNU Lesser General Public License version 3", ["lgpl-3"]), ("GNU Affero General Public License version 3", []),
-            ("Eclipse Public License version 2.0", [])]
+            ("GNU Lesser General Public License version 3", ["lgpl-3"]), ("GNU Affero General Public License version 3", ["agpl-3"]),
+            ("GNU Lesser General Public License, version 2.1", ["lgpl-2.1"]), ("Eclipse Public License - v 2.0", ["epl-2"]),
+            ("Eclipse Public License version 2.0", ["epl-2"]), ("Eclipse Public License version 1.0", []),
+            ("Creative Commons Attribution 4.0 International", ["cc-by"]), ("CC0 1.0 Universal", ["cc0"]),
+            ("Creative Commons Attribution-ShareAlike 4.0 International", ["cc-by-sa"]),
+            ("This is free and unencumbred software released into the public domain.", ["unlicense"]),
+            ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice and this permission notice appear in all copies.", ["isc"]),
+            ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted. THE SOFTWARE IS PROVIDED \"AS IS\"", ["0bsd"]),
+            ("// SPDX-License-Identifier: GPL-2.0-only", ["gpl-2"]), ("# SPDX-License-Identifier: LGPL-3.0-or-later", ["lgpl-3"]),
+            ("SPDX-License-Identifier: BSD-3-Clause", ["bsd"]), ("SPDX-License-Identifer: MIT", ["mit"]),
+            ("SPDX-License-Identifier: Zlib", [])]
     got = find_notices(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")).collect()
     assert {rows[r.doc_id][0]: sorted({m.label for m in r.matches}) for r in got} == dict(rows)
