@@ -15,7 +15,7 @@ from parity.llm.neighbours import nearest
 from parity.llm.personal import find_personal_data
 from parity.llm.resample import resample
 from parity.llm.secret_scan import labelled_findings, list_findings, train_forest
-from parity.llm.sentencepiece import PieceModel, decode_ids, encode_texts
+from parity.llm.sentencepiece import PieceModel, encode_and_decode
 from parity.llm.simhash import near_duplicates
 from parity.llm.toxicity import score_toxicity, train_on
 from parity.llm.warc import archive_round_trip
@@ -78,7 +78,7 @@ def tokenized_documents(spark: SparkSession, base_dir: str, model_path: str | No
     """Piece ids of every document and the text they decode to, as digests.
     The model is ``piece_bpe_32k.model`` in $TOKENIZER_DIR unless given."""
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_ids(encode_texts(read_table(spark, base_dir, "documents"), model), model)
+    decoded = encode_and_decode(read_table(spark, base_dir, "documents"), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

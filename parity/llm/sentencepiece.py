@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -225,12 +226,7 @@ class _Encoder:
         return ids, np.diff(np.concatenate([[0], end_at])[words])
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """doc_id and ids, the piece ids of every whole text of ``docs(doc_id,
-    text)`` without begin or end marks.  Null and empty texts have no ids;
-    repeated rows and null doc_ids stay, other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
+def _encoding(shared: Broadcast):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(PieceModel(**shared.value))
         for batch in text_slices(batches, limit=2 << 20):
@@ -238,17 +234,10 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
             offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
             yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))],
                                   names=["doc_id", "ids"])
-
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    id_type = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(scan, f"doc_id {id_type}, ids array<int>")
+    return scan
 
 
-def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``encoded(doc_id, ids)`` with the decoded text as column ``text``.
-    No ids (null or none) give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
-
+def _decoding(shared: Broadcast):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codecs.register_error("each-byte", _each_byte)
         own = PieceModel(**shared.value)
@@ -259,6 +248,34 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 size = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
                 texts = own.decode(ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64), size)
                 yield pa.record_batch([part.column("doc_id"), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+    return scan
+
+
+def _id_type(df: DataFrame) -> str:
+    return dict(df.dtypes)["doc_id"]
+
 
+def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """doc_id and ids, the piece ids of every whole text of ``docs(doc_id,
+    text)`` without begin or end marks.  Null and empty texts have no ids;
+    repeated rows and null doc_ids stay, other columns are ignored."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(_encoding(shared), f"doc_id {_id_type(rows)}, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """``encoded(doc_id, ids)`` with the decoded text as column ``text``.
+    No ids (null or none) give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
     rows = encoded.select("doc_id", "ids")
-    return rows.mapInArrow(scan, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>, text string")
+    return rows.mapInArrow(_decoding(shared), f"doc_id {_id_type(rows)}, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_ids(encode_texts(docs, model), model)`` with one Python worker
+    a task instead of two, which takes less memory."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    encode, decode = _encoding(shared), _decoding(shared)
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), f"doc_id {_id_type(rows)}, ids array<int>, text string")

@@ -5,7 +5,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parity.llm.sentencepiece import PieceModel, _Encoder, decode_ids, encode_texts
+from parity.llm.sentencepiece import PieceModel, _Encoder, decode_ids, encode_and_decode, encode_texts
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="needs the model file in $TOKENIZER_DIR")
@@ -34,9 +34,10 @@ def test_tables_equal_the_library(spark, sf01, model, library):
     odd = spark.createDataFrame([(None, None), (-1, ""), (-2, "a" * 50_000), (-2, "a" * 50_000), (-3, "\n\n  x ▁ ")], docs.schema)
     docs = docs.union(odd)
     texts = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=str)
-    got = sorted(((r.doc_id, r.text, r.ids) for r in decode_ids(encode_texts(docs, model), model).collect()), key=lambda r: str(r[:2]))
     want = [(i, library.decode(library.encode(t)), library.encode(t)) for i, t in texts]
-    assert got == sorted(want, key=lambda r: str(r[:2]))
+    for result in (decode_ids(encode_texts(docs, model), model), encode_and_decode(docs, model)):
+        got = [(r.doc_id, r.text, r.ids) for r in result.collect()]
+        assert sorted(got, key=lambda r: str(r[:2])) == sorted(want, key=lambda r: str(r[:2]))
     assert decode_ids(encode_texts(docs.limit(0), model), model).count() == 0
 
 
