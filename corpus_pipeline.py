@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parity.llm.decontaminate import drop_leaked
 from parity.llm.queries import id_remainder
 from parity.llm.secret_scan import labelled_findings, redact_secrets, train_forest
-from parity.llm.sentencepiece import PieceModel, decode_ids, encode_texts
+from parity.llm.sentencepiece import PieceModel, encode_and_decode
 from parity.llm.simhash import drop_near_duplicates
 from parity.llm.storage import stored
 from parity.llm.toxicity import drop_toxic, train_on
@@ -43,7 +43,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, SentencePiece ids and the text they decode to."""
     model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return decode_ids(encode_texts(docs, model), model)
+    return encode_and_decode(docs, model)
 
 
 STAGES = [
