@@ -56,9 +56,6 @@ NOTICES = (
     Notice("epl-2", "eclipse public license version 2 0", ("eclipse", "2")),
     Notice("epl-2", "eclipse public license 2 0", ("eclipse", "2")),
     Notice("unlicense", "this is free and unencumbered software released into the public domain"),
-    # These two begin alike and differ in what follows the grant.
-    Notice("isc", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright", ("above",)),
-    Notice("0bsd", "distribute this software for any purpose with or without fee is hereby granted the software is provided as is", ("as",)),
     # SPDX-License-Identifier lines; the identifier itself must be exact.
     *(Notice(label, f"spdx license identifier {name}", tuple(name.split())) for label, name in (
         ("mit", "mit"), ("apache-2", "apache 2 0"), ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"), ("agpl-3", "agpl 3 0"),

@@ -51,9 +51,9 @@ def test_only_words_that_tell_licences_apart_must_be_exact(spark):
             ("Creative Commons Attribution-ShareAlike 4.0 International", ["cc-by-sa"]),
             ("This is free and unencumbred software released into the public domain.", ["unlicense"]),
             ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-             "granted, provided that the above copyright notice and this permission notice appear in all copies.", ["isc"]),
+             "granted, provided that the above copyright notice and this permission notice appear in all copies.", []),
             ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-             "granted. THE SOFTWARE IS PROVIDED \"AS IS\"", ["0bsd"]),
+             "granted. THE SOFTWARE IS PROVIDED \"AS IS\"", []), ("SPDX-License-Identifier: 0BSD", ["0bsd"]),
             ("// SPDX-License-Identifier: GPL-2.0-only", ["gpl-2"]), ("# SPDX-License-Identifier: LGPL-3.0-or-later", ["lgpl-3"]),
             ("SPDX-License-Identifier: BSD-3-Clause", ["bsd"]), ("SPDX-License-Identifer: MIT", ["mit"]),
             ("SPDX-License-Identifier: Zlib", [])]
