@@ -1,6 +1,9 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from parity.llm.neighbours import nearest
+from parity.llm.neighbours import _to_blocks, _to_nearest, nearest
 
 
 def by_hand(rows, asked, k):
@@ -30,3 +33,16 @@ def test_ties_copies_and_odd_vectors(spark):
         assert all(abs(r.score - 1) < 1e-12 for r in got)
     assert len(nearest(vectors, vectors.where("vec_id = 0"), k=50).collect()) == 14
     assert nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_memory_of_a_task_stays_small_when_many_vectors_are_close():
+    # Made-up vectors in one narrow cone: the bounds of most pairs overlap.
+    size, rng = 64, np.random.default_rng(1)
+    table = pa.table({"vec_id": np.arange(6000), "embedding": pa.array(list(rng.normal(size=(6000, size)) + 1), pa.list_(pa.float32()))})
+    index, asked = (pa.Table.from_batches(_to_blocks(n)(iter(table.slice(0, rows).to_batches()))) for n, rows in ((2000, 6000), (1000, 1000)))
+    met = pa.concat_tables([t.append_column("asked", pa.array([a] * len(t))) for t, a in ((index, False), (asked, True))])
+    tracemalloc.start()
+    found = _to_nearest(5, 4.0)(met)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5000 and peak < 150e6
