@@ -92,7 +92,7 @@ KINDS = [
     Kind("email", r"@|(?i)[({\[]at", _EMAIL, None, _SPELT_EMAIL, r"^[A-Za-z0-9]", r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|eu|ch|at)$"),
     Kind("ip", r"[0-9]\.[0-9]", _IP, lambda text: text.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), None,
          r"^(?!0)[0-9.]+$", r"^(?!0\.|10\.|127\.|192\.168\.|255\.)"),
-    Kind("card", "[0-9]{4}", _CARD, lambda text: _has_digits(13, 19)(text) & _luhn(text), _NEAT_CARD,
+    Kind("card", "[0-9](?:[ -]?[0-9]){12}", _CARD, lambda text: _has_digits(13, 19)(text) & _luhn(text), _NEAT_CARD,
          r"^(?:[0-9]+|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]+)$", "^(?:4|5[1-5]|2[2-7]|3[47]|6)", _luhn),
     Kind("phone", r"\+[0-9]", _PHONE, _has_digits(9, 15), _NEAT_PHONE,
          r"^\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){1,4}$", r"^\+(?:1|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])"),

@@ -29,6 +29,7 @@ TEXTS = [
     "card 4111 1111 1111 1111 or 4111-1111-1111-1112, 12 34",
     "call +1 (212) 555-0100 or +44 20 7946 0958 or +1 (212) 555-0101 4111111111111111",
     "write to ann (at) example (dot) com", None, "", "1 " * 30_000 + "4111111111111111", "x" * 200_000 + " a@b.c" * 3000, "+" * 5000 + "+12345678901",
+    "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "card 411-111-111-111-111-1",
 ]
 
 
