mismatch_hotspots: join the ledgers once for all groups

Symptom: mismatch_hotspots joined source and target three times, once each for the overall share, the single values and the pairs, and read the shuffled rows every time.
Evidence: with 1.2 million rows a side, 389 MB were shuffled and 877 MB read back; three stages each read the same 239 MB of ledger rows.
Fix: one pass counts all rows, single values and pairs as grouping sets; groups large enough to matter are checkpointed and compared from there. The join carries only the columns that are compared or grouped.
Effect: at 1 GB of input CPU 724 -> 432 s, shuffle 3.92 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 3519 -> 1887 s, shuffle 24.53 -> 21.47 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 4.43 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 655 -> 444 s, shuffle 3.82 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.73 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,20 +5,16 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parity.operators.repair import same_values
 from parity.operators.rowcheck import DIFF_PAIRS
+from parity.session import ensure_checkpoint_dir
 
 ATTRIBUTES = ["batch_id", "acct_id", "currency_code", "status", "branch_code"]
 
 
-def _group(a: str, b: str | None = None) -> Column:
-    part = lambda c: [F.lit(c).cast("string"), F.col(f"t.`{c}`").cast("string") if c else F.lit(None).cast("string")]
-    return F.struct(*[v.alias(n) for n, v in zip(("attribute", "value", "attribute2", "value2"), part(a) + part(b))])
-
-
 def mismatch_hotspots(source: DataFrame, target: DataFrame, attributes: list[str] | None = None, min_rows: int = 50,
                       factor: int = 2, key: str = "txn_id") -> DataFrame:
     """Groups of target rows that share the value of one attribute, or of two,
@@ -27,18 +23,27 @@ def mismatch_hotspots(source: DataFrame, target: DataFrame, attributes: list[str
     A row is wrong if the source lacks its key or any paired column differs.
     Groups have at least ``min_rows`` rows; null is a value of its own.  A pair
     is only reported if neither of its values stands out alone.  Every row
-    counts in all its groups, which are summed up before they are shuffled."""
+    counts in all its groups, which are summed up before they are shuffled.
+    The ledgers are joined once: groups that are large enough, far fewer than
+    the rows, are checkpointed for the comparisons that follow."""
     attributes = attributes or ATTRIBUTES
-    judged = target.select(key, F.struct(*target.columns).alias("t")).join(source.select(key, F.struct(*source.columns).alias("s")), key, "left")
-    wrong = F.col("s").isNull() | ~same_values(F.col("s"), F.col("t"), DIFF_PAIRS)
-    groups = [_group(a) for a in attributes] + [_group(a, b) for a, b in combinations(attributes, 2)]
-    counted = judged.select(F.coalesce(wrong, F.lit(True)).alias("wrong"), F.explode(F.array(*groups)).alias("g")).groupBy("g").agg(
-        F.count("*").alias("rows"), F.count_if("wrong").alias("wrong_rows")).select("g.*", "rows", "wrong_rows")
-    # The groups of the first attribute cover every row once.
-    total = counted.where((F.col("attribute") == attributes[0]) & F.col("attribute2").isNull()).agg(
-        F.sum("rows").alias("all_rows"), F.sum("wrong_rows").alias("all_wrong"))
+    ensure_checkpoint_dir(target.sparkSession)
+    judged = target.alias("t").join(source.alias("s"), F.col(f"t.`{key}`") == F.col(f"s.`{key}`"), "left")
+    wrong = F.col(f"s.`{key}`").isNull() | ~same_values(F.struct("s.*"), F.struct("t.*"), DIFF_PAIRS)
+    values = [F.col(f"`value_{a}`") for a in attributes]
+    rows = judged.select(*[F.col(f"t.`{a}`").cast("string").alias(f"value_{a}") for a in attributes], wrong.alias("wrong"))
+    # No attribute (all rows), one, or two.
+    sets = [list(g) for n in range(3) for g in combinations(values, n)]
+    shared = F.array_compact(F.array(*[F.when(F.grouping(v) == 0, F.struct(F.lit(a).alias("attribute"), v.alias("value")))
+                                       for a, v in zip(attributes, values)]))
+    counted = rows.groupingSets(sets, *values).agg(shared.alias("shared"), F.count("*").alias("rows"), F.count_if("wrong").alias("wrong_rows")).where(
+        (F.col("rows") >= min_rows) & (F.col("wrong_rows") > 0)).select("shared", "rows", "wrong_rows").checkpoint()
+    total = counted.where(F.size("shared") == 0).select(F.col("rows").alias("all_rows"), F.col("wrong_rows").alias("all_wrong"))
     share = F.col("wrong_rows").cast("decimal(38,0)") * F.col("all_rows") >= F.col("all_wrong").cast("decimal(38,0)") * F.col("rows") * factor
-    hot = counted.join(F.broadcast(total), F.lit(True)).where((F.col("rows") >= min_rows) & (F.col("wrong_rows") > 0) & share).drop("all_rows", "all_wrong")
+    first, second = F.get("shared", F.lit(0)), F.get("shared", F.lit(1))
+    hot = counted.where(F.size("shared") > 0).join(F.broadcast(total), F.lit(True)).where(share).select(
+        first["attribute"].alias("attribute"), first["value"].alias("value"),
+        second["attribute"].alias("attribute2"), second["value"].alias("value2"), "rows", "wrong_rows")
     single, pairs = hot.where("attribute2 is null"), hot.where("attribute2 is not null")
     for a, v in (("attribute", "value"), ("attribute2", "value2")):
         alone = single.select(F.col("attribute").alias("a"), F.col("value").alias("v"))

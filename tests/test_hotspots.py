@@ -28,6 +28,21 @@ def _plain(source, target, min_rows, factor):
     return {g: (rows[g], wrong[g]) for g in hot if len(g) == 1 or not any((x,) in hot for x in g)}
 
 
+def _odd_ledgers(spark):
+    """Small made-up ledgers: null keys and values, repeated rows, NaN rates."""
+    source = spark.range(1, 81).selectExpr(
+        "id as txn_id", "id % 7 as account_id", "cast(id as decimal(12,2)) as amount", "if(id % 3 = 0, 'EUR', 'USD') as currency",
+        "if(id % 4 = 0, 'OPEN', 'POSTED') as status", "date'2024-01-01' as txn_date", "timestamp_ntz'2024-01-01 10:00:00' as posted_at",
+        "if(id % 5 = 0, double('NaN'), 1.5D) as fx_rate", "if(id % 8 = 0, null, concat('B', id % 3)) as branch_code",
+        "if(id % 2 = 0, null, 'rent') as memo", "string(id) as ref_code")
+    copy = source.selectExpr(
+        "if(txn_id % 40 = 0, null, txn_id) as txn_id", "account_id as acct_id", "cast(amount as decimal(14,2)) as amount", "currency as currency_code",
+        "status", "txn_date", "posted_at", "fx_rate", "branch_code",
+        "if(branch_code is null or (account_id = 2 and status = 'OPEN'), 'changed', memo) as narrative", "ref_code",
+        "posted_at as load_ts", "txn_id div 20 as batch_id")
+    return source, copy.union(copy.where("txn_id % 10 = 1"))
+
+
 def test_hotspots_equal_plain_counting(spark, data_root):
     source, target = ledgers(spark, os.path.join(data_root, "sf0.01"))
     for min_rows, factor in ((50, 2), (5, 3)):
@@ -38,6 +53,18 @@ def test_hotspots_equal_plain_counting(spark, data_root):
         assert got == _plain(source, target, min_rows, factor)
 
 
+def test_hotspots_of_odd_rows(spark):
+    source, target = _odd_ledgers(spark)
+    got = mismatch_hotspots(source, target, min_rows=3, factor=2)
+    # The ledgers are joined once, for all groups; what is left to do reads the counted groups.
+    assert "txn_id" not in got._jdf.queryExecution().optimizedPlan().toString()
+    found = {((r["attribute"], r["value"]),) + (((r["attribute2"], r["value2"]),) if r["attribute2"] else ()): (r["rows"], r["wrong_rows"])
+             for r in got.collect()}
+    assert found == _plain(source, target, 3, 2)
+    assert (("branch_code", None),) in found and any(len(g) == 2 for g in found)
+    assert mismatch_hotspots(source, target.limit(0), min_rows=1).count() == 0
+
+
 def test_pages_equal_those_of_a_full_sort(spark, scratch):
     df = spark.range(950).selectExpr("(id * 37) % 950 as v", "id")
     path = os.path.join(scratch, "pages")
