op2_license_notices: match misspellings only where a notice can lie

Symptom: op2_license_notices spent most of its time on texts that hold no licence notice at all.
Evidence: in a profile, three quarters of the time went into misspelt matching of one long notice (the Unlicense), at places that shared a single common piece such as "are rele" with it.
Fix: each edit can change only one of a notice's three-letter parts, so places where too many parts are missing are left out before the slow matching. The matches found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 314 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2702 -> 638 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 214 -> 129 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,8 +2,9 @@
 
 A notice that may hold up to k edits is cut into k + 1 pieces; at least one
 of them stands unchanged in every such occurrence.  These exact seeds are
-cheap to find and say where a notice may lie; there, the regex library's
-bounded-error matching decides and gives the span and its edits.
+cheap to find and say where a notice may lie.  Where enough of its short
+parts stand there too, the regex library's bounded-error matching, which is
+slow, decides and gives the span and its edits.
 """
 
 from __future__ import annotations
@@ -74,8 +75,15 @@ class _Search:
         cut = [len(self.text) * i // (self.edits + 1) for i in range(self.edits + 2)]
         self.seeds = [(self.text[a:b], a) for a, b in zip(cut, cut[1:])]
         self.names = [b" " + n.encode() + b" " for n in notice.names]
+        whole = b" " + self.text + b" "
+        self.parts = [whole[i:i + 3] for i in range(0, len(whole) - 2, 3)]
         self.fuzzy = regex.compile(b"(?b)(?: %s ){e<=%d}" % (regex.escape(self.text, special_only=True), self.edits))
 
+    def may_lie_in(self, window: bytes) -> bool:
+        """False if no misspelling of the notice can: each edit changes at
+        most one of its parts, so all others must be in ``window``."""
+        return sum(p in window for p in self.parts) >= len(self.parts) - self.edits
+
     def spans(self, text: bytes) -> dict[tuple[int, int], int]:
         """(start, end) -> edits of all occurrences in ``text``, whose words
         have single spaces between, before and after them."""
@@ -93,8 +101,8 @@ class _Search:
                 if start > 0 and text[start - 1:start + size + 1] == b" " + self.text + b" ":
                     found[start, start + size] = 0
                 elif self.edits:
-                    lo = max(0, start - 1 - self.edits)
-                    match = self.fuzzy.search(text, lo, start + size + 1 + self.edits)
+                    lo, hi = max(0, start - 1 - self.edits), start + size + 1 + self.edits
+                    match = self.fuzzy.search(text, lo, hi) if self.may_lie_in(text[lo:hi]) else None
                     if match and all(n in b" " + match[0] + b" " for n in self.names):
                         a, b = match.span()
                         a, b = a + (text[a] == 0x20), b - (text[b - 1] == 0x20)

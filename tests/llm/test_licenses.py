@@ -1,6 +1,7 @@
+import random
 import re
 
-from parity.llm.licenses import NOTICES, PLAIN_NOTICES, find_notices
+from parity.llm.licenses import NOTICES, PLAIN_NOTICES, _Search, find_notices
 
 
 def plain_places(text):
@@ -59,3 +60,18 @@ def test_only_words_that_tell_licences_apart_must_be_exact(spark):
             ("SPDX-License-Identifier: Zlib", [])]
     got = find_notices(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")).collect()
     assert {rows[r.doc_id][0]: sorted({m.label for m in r.matches}) for r in got} == dict(rows)
+
+
+def test_misspelt_notices_are_only_matched_where_they_can_lie():
+    rng = random.Random(3)
+    for search in [_Search(n, 10) for n in NOTICES]:
+        for _ in range(50):
+            text = list(f" {search.notice.words} ")
+            for _ in range(search.edits):  # misspellings made up for the test
+                at = rng.randrange(len(text))
+                text[at:at + rng.randrange(2)] = rng.choice(["", "e", " "])
+            assert search.may_lie_in("".join(text).encode())
+    search = next(_Search(n, 10) for n in NOTICES if n.label == "unlicense")
+    search.fuzzy = None  # not to be used: the text shares a seed with the notice, but little else
+    text = b" the figures are released each spring by the office "
+    assert any(seed in text for seed, _ in search.seeds) and search.spans(text) == {}
