op2_license_notices: look for the pieces of all notices in one pass

Symptom: op2_license_notices read every text more than a hundred times, once for each piece of each notice.
Evidence: 34 notices have 143 pieces; in a sample of 4,000 texts only 237 held any of them, and the searches were the largest part of the time that was left.
Fix: one regular expression over a batch of texts tells which hold a piece at all; only those are searched notice by notice. Texts are kept as joined words, not as lists of words besides.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 314 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2702 -> 638 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 214 -> 129 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,10 +9,12 @@ slow, decides and gives the span and its edits.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +127,13 @@ def _matches(text: bytes, searches: list[_Search]) -> list[dict]:
     return out
 
 
+def _with_seeds(texts: list[bytes], searches: list[_Search]) -> list[bool]:
+    """Whether each text holds a seed of any notice, which few texts do: one
+    pass for all seeds instead of one for each."""
+    seeds = {re.escape(seed) for s in searches for seed, _ in s.seeds}
+    return pc.match_substring_regex(pa.array(texts, pa.large_binary()), b"|".join(sorted(seeds))).to_pylist()
+
+
 def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, letters_per_edit: int = 10) -> DataFrame:
     """Licence notices in every text of ``docs(doc_id, text)``.
 
@@ -142,10 +151,11 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, letters
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches = [_Search(n, letters_per_edit) for n in notices]
         for batch in text_slices(batches):
-            words = [t.translate(LETTERS).split() for t in text_bytes(batch.column("text"))]
-            found = [_matches(b" ".join([b"", *w, b""]), searches) if w else [] for w in words]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(list(map(len, words)), pa.int64()),
-                                   pa.array(found, match_type)], names=["doc_id", "n_words", "matches"])
+            texts = [b" ".join([b"", *t.translate(LETTERS).split(), b""]) for t in text_bytes(batch.column("text"))]
+            sizes = [t.count(b" ") - 1 for t in texts]
+            found = [_matches(t, searches) if n and held else [] for t, n, held in zip(texts, sizes, _with_seeds(texts, searches))]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(found, match_type)],
+                                  names=["doc_id", "n_words", "matches"])
 
     match_type = pa.list_(pa.struct([("label", pa.string()), ("notice", pa.string()), ("first_word", pa.int64()),
                                      ("last_word", pa.int64()), ("edits", pa.int32())]))

@@ -1,7 +1,7 @@
 import random
 import re
 
-from parity.llm.licenses import NOTICES, PLAIN_NOTICES, _Search, find_notices
+from parity.llm.licenses import NOTICES, PLAIN_NOTICES, _Search, _with_seeds, find_notices
 
 
 def plain_places(text):
@@ -75,3 +75,12 @@ def test_misspelt_notices_are_only_matched_where_they_can_lie():
     search.fuzzy = None  # not to be used: the text shares a seed with the notice, but little else
     text = b" the figures are released each spring by the office "
     assert any(seed in text for seed, _ in search.seeds) and search.spans(text) == {}
+
+
+def test_texts_with_seeds_are_told_from_the_others(spark, sf01):
+    searches = [_Search(n, 10) for n in NOTICES]
+    seeds = {seed for s in searches for seed, _ in s.seeds}
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("text is not null").select("text").collect()
+    texts = [b" ", "é under thé é license".encode(), *(b" x%sx " % seed for seed in seeds), *(r.text.lower().encode() for r in docs)]
+    held = _with_seeds(texts, searches)
+    assert held == [any(seed in t for seed in seeds) for t in texts] and not all(held)
