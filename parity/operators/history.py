@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from parity.functions.dates import clean_date_param
 from parity.functions.verdict import recompute_verdict
 from parity.operators.ordering import rank_within_groups, with_row_index
+from parity.session import ensure_checkpoint_dir
 
 PAGE_SIZE = 100
 
@@ -368,18 +369,28 @@ def run_duration_stats(runs: DataFrame, mappings: DataFrame, accuracy: int = 100
         F.col("q")[0].alias("median_seconds"), F.col("q")[1].alias("p90_seconds"), "max_seconds")
 
 
-def verdict_changes(results: DataFrame, runs: DataFrame) -> DataFrame:
+def verdict_changes(results: DataFrame, runs: DataFrame, long_history: int = 100_000) -> DataFrame:
     """Verdicts that differ from the one before of the same check (column pair
     and operation), in the order of their runs: 'broke' or 'recovered'.
 
-    Each check's verdicts are numbered and joined with the number before, so
-    that a check with a very long history is shared out between tasks."""
-    verdicts = latest_verdicts(results.select("result_id", "run_id", "cm_id", "operation", "is_match", "source_value", "target_value"))
-    dated = verdicts.join(runs.select("run_id", F.col("created_at").alias("run_at")), "run_id")
-    check = ["cm_id", "operation"]
-    numbered = rank_within_groups(dated, check, [F.col("run_at"), F.col("run_id")])
+    Verdicts are shuffled once, by check: one task drops the retries of a check
+    and reads its history in order.  Checks with more than ``long_history``
+    stored verdicts would be too much for one task.  Theirs are numbered and
+    joined with the number before, so that each is shared out between tasks."""
+    ensure_checkpoint_dir(results.sparkSession)
+    check, order = ["cm_id", "operation"], [F.col("run_at"), F.col("run_id")]
+    known = results.select("result_id", "run_id", *check, "is_match", "source_value", "target_value").dropna(subset=check)
+    dates = runs.select("run_id", F.col("created_at").alias("run_at"))
+    # At most one check for every ``long_history`` verdicts, so small enough to broadcast.
+    long = known.groupBy(*check).count().where(F.col("count") > long_history).select(*check).checkpoint()
+
+    history = Window.partitionBy(*check).orderBy(*order)
+    usual = latest_verdicts(known.join(F.broadcast(long), check, "left_anti").repartition(*check)).join(dates, "run_id").withColumns(
+        {"previous_run_id": F.lag("run_id").over(history), "was_match": F.lag("is_match").over(history)})
+
+    numbered = rank_within_groups(latest_verdicts(known.join(F.broadcast(long), check, "left_semi")).join(dates, "run_id"), check, order)
     before = numbered.select(*check, (F.col("seq") + 1).alias("seq"), F.col("run_id").alias("previous_run_id"), F.col("is_match").alias("was_match"))
-    return (numbered.join(before, [*check, "seq"]).where("is_match != was_match")
+    return (usual.unionByName(numbered.join(before, [*check, "seq"]).drop("seq")).where("is_match != was_match")
             .select(*check, "run_id", "previous_run_id", "run_at",
                     F.when(F.col("is_match"), "recovered").otherwise("broke").alias("change"), "source_value", "target_value"))
 
