op2_license_notices: space the words of a text without listing them

Symptom: op2_license_notices needed many times a long text's size in memory, and much of its time, to put single spaces between words.
Evidence: the words of each text became a list of small objects that was joined again at once; after the search itself had become cheap, this was a third of the Python time.
Fix: runs of spaces are replaced in the text itself, and no list is made.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 314 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2702 -> 638 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 214 -> 129 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -117,6 +117,15 @@ class _Search:
         return dict(best)
 
 
+def _spaced_words(text: bytes) -> bytes:
+    """The words of ``text`` with single spaces between, before and after
+    them.  No list of words is made, which would take many times the memory."""
+    text = b" " + text.translate(LETTERS) + b" "
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
+
+
 def _matches(text: bytes, searches: list[_Search]) -> list[dict]:
     found = [(a, b, edits, s.notice) for s in searches for (a, b), edits in s.spans(text).items()]
     out, at, word = [], 1, 0
@@ -151,7 +160,7 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, letters
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches = [_Search(n, letters_per_edit) for n in notices]
         for batch in text_slices(batches):
-            texts = [b" ".join([b"", *t.translate(LETTERS).split(), b""]) for t in text_bytes(batch.column("text"))]
+            texts = [_spaced_words(t) for t in text_bytes(batch.column("text"))]
             sizes = [t.count(b" ") - 1 for t in texts]
             found = [_matches(t, searches) if n and held else [] for t, n, held in zip(texts, sizes, _with_seeds(texts, searches))]
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(found, match_type)],

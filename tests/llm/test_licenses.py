@@ -1,7 +1,7 @@
 import random
 import re
 
-from parity.llm.licenses import NOTICES, PLAIN_NOTICES, _Search, _with_seeds, find_notices
+from parity.llm.licenses import NOTICES, PLAIN_NOTICES, _Search, _spaced_words, _with_seeds, find_notices
 
 
 def plain_places(text):
@@ -84,3 +84,9 @@ def test_texts_with_seeds_are_told_from_the_others(spark, sf01):
     texts = [b" ", "é under thé é license".encode(), *(b" x%sx " % seed for seed in seeds), *(r.text.lower().encode() for r in docs)]
     held = _with_seeds(texts, searches)
     assert held == [any(seed in t for seed in seeds) for t in texts] and not all(held)
+
+
+def test_words_are_spaced_singly():
+    for text, words in (("", b" "), (" \n\t ", b" "), ("MIT", b" mit "), ("  Under,  the--MIT\r\n\r\n\r\n(Licence)é! ", " under the mit licence é ".encode())):
+        assert _spaced_words(text.encode()) == words
+    assert _spaced_words(b"a" + b" " * 100_001 + b"b") == b" a b "
